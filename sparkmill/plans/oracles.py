@@ -1,0 +1,7 @@
+"""DuckDB statements of what the report queries return, for tests.
+
+Each constant states one report in SQL over the input tables registered as
+views under their names.  Tests compare the Spark query with it.
+"""
+
+ORACLES: dict[str, str] = {}
