@@ -88,8 +88,8 @@ def concurrent_calls_peak(calls: DataFrame) -> DataFrame:
     A call is in progress on ``[start, end)``.  Each call adds +1 at its start
     and -1 at its end; the level after an instant is the running sum of all
     changes up to it.  The running sum is computed over range-partitioned
-    instants (partial sums per task plus offsets from a small table), never
-    in one task.  Each day from the first to the last start date gets a
+    instants cut into day blocks (partial sums per day plus offsets from the
+    small table of day totals), never in one task.  Each day from the first to the last start date gets a
     zero-change instant at midnight so that calls carried over from earlier
     days are counted and a quiet day reports its midnight.
     """
@@ -102,9 +102,9 @@ def concurrent_calls_peak(calls: DataFrame) -> DataFrame:
         F.explode(F.sequence("lo", "hi")).alias("day")).select(
         F.col("day").cast("timestamp_ntz").alias("t"), F.lit(0).alias("d"))
     per_instant = (changes.unionByName(midnights)
-                   .groupBy("t").agg(F.sum("d").cast("bigint").alias("d"))
-                   .withColumn("_all", F.lit(0)))
-    levels = running_before(per_instant, "_all", ["t"], F.col("d"), "before")
+                   .groupBy("t").agg(F.sum("d").cast("bigint").alias("d")))
+    # Blocks are calendar days: at most 86,400 distinct instants each.
+    levels = running_before(per_instant, [], F.to_date("t"), ["t"], F.col("d"), "before")
     levels = levels.withColumn("level", F.col("before") + F.col("d"))
     days = midnights.select(F.to_date("t").alias("call_date"))
     per_day = (levels.withColumn("call_date", F.to_date("t"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkmill.operators.positions import running_before
+from sparkmill.operators.positions import BLOCK_BYTES, running_before
 
 LINE_SCHEMA = T.StructType([
     T.StructField("src_file", T.StringType(), False),
@@ -35,7 +35,8 @@ def read_text_files(spark: SparkSession, path: str, root: str | None = None) ->
     line's byte offset is the sum of the UTF-8 sizes (plus one terminator
     byte) of the lines before it in its file.  Line order inside a file is
     (split start, scan order within the split); the running sum is computed
-    by :func:`running_before`, so one large file is still spread over tasks.
+    per split by :func:`running_before`, so one large file is still spread
+    over tasks.
     """
     raw = (spark.read.option("lineSep", "\n").text(path)
            .select("value",
@@ -47,7 +48,7 @@ def read_text_files(spark: SparkSession, path: str, root: str | None = None) ->
         raw = raw.withColumn(
             "src_file", F.regexp_replace("src_file", r"^(file:)?/*" + re.escape(prefix), ""))
     sizes = F.octet_length(F.encode("value", "UTF-8")) + 1
-    out = running_before(raw, "src_file", ["_block", "_seq"], sizes, "byte_pos")
+    out = running_before(raw, ["src_file"], F.col("_block"), ["_block", "_seq"], sizes, "byte_pos")
     return out.select("src_file", "byte_pos", "value")
 
 
@@ -57,7 +58,8 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     Returns ``src_file, line_no, value, n_bytes``.  Blank lines are kept and
     numbered; ``line_no`` is 1-based and gap-free within a file.
     """
-    numbered = running_before(lines, "src_file", ["byte_pos"], F.lit(1), "_before")
+    block = F.floor(F.col("byte_pos") / F.lit(BLOCK_BYTES))
+    numbered = running_before(lines, ["src_file"], block, ["byte_pos"], F.lit(1), "_before")
     return numbered.select(
         "src_file",
         (F.col("_before") + 1).cast("bigint").alias("line_no"),

@@ -56,8 +56,8 @@ def parse_station_days(lines: DataFrame, strict: bool = True) -> Parsed:
     only has to be eight digits, as the hot and cold day report reads it.
     """
     v = F.col("value")
-    station = strip_blanks(P.slice_chars(v, *STATION_RANGE))
-    date_text = strip_blanks(P.slice_chars(v, *DATE_RANGE))
+    station = P.slice_chars(v, *STATION_RANGE)
+    date_text = P.slice_chars(v, *DATE_RANGE)
     tmax_raw = P.to_decimal_double(strip_blanks(P.slice_chars(v, *TMAX_RANGE)))
     tmin_raw = P.to_decimal_double(strip_blanks(P.slice_chars(v, *TMIN_RANGE)))
     df = lines.select(*KEYS, "value",
