@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's Python helpers to executors by value, so that Python
 # workers need not have the package installed.
@@ -60,7 +61,7 @@ def _normalize_one(word: str) -> str:
     return composed[start:end]
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_word(words: pd.Series) -> pd.Series:
     """NFC composition, full lower-case mapping, then leading and trailing
     punctuation (Unicode category P) removed.
