@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmill.functions.parse import to_long
@@ -129,9 +129,22 @@ def propagate_labels(state: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- components
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, obs: Observation) -> DataFrame:
+    """Large-star step: every neighbour larger than ``u`` links to the
+    smallest id around ``u``.
+
+    The per-vertex aggregation also counts, into ``obs``, the vertices that
+    show the edge set is not yet a star forest: a vertex with more than one
+    smaller neighbour, or with both smaller and larger neighbours.  When
+    that count is zero the input was already converged.
+    """
     both = e.select("hi", "lo").unionByName(e.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
-    low = both.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
+    low = both.groupBy(F.col("hi").alias("u")).agg(
+        F.min("lo").alias("m"),
+        F.count_if(F.col("lo") < F.col("hi")).alias("n_smaller"),
+        F.count_if(F.col("lo") > F.col("hi")).alias("n_bigger"))
+    low = low.observe(obs, F.count_if((F.col("n_smaller") > 1)
+                                      | ((F.col("n_smaller") > 0) & (F.col("n_bigger") > 0))).alias("unsettled"))
     low = low.select("u", F.least("u", "m").alias("m"))
     bigger = both.filter(F.col("lo") > F.col("hi")).select(F.col("hi").alias("u"), F.col("lo").alias("v"))
     return bigger.join(low, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
@@ -145,15 +158,13 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.select(F.greatest("hi", "lo").alias("hi"), F.least("hi", "lo").alias("lo")).distinct()
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    """True when every edge joins a leaf to a centre smaller than it and each
-    leaf has one edge, so every component is a star around its minimum."""
-    per_leaf = e.groupBy("hi").agg(F.count(F.lit(1)).alias("c"))
-    multi = per_leaf.filter(F.col("c") > 1).limit(1).count()
-    if multi:
-        return False
-    chained = e.join(per_leaf.select(F.col("hi").alias("lo")), "lo", "left_semi").limit(1).count()
-    return chained == 0
+def _unsettled(obs: Observation, edges: DataFrame) -> int:
+    """The observed unsettled-vertex count; an empty edge set reports no
+    metrics row and is settled."""
+    try:
+        return int(obs.get["unsettled"])
+    except Exception:
+        return 0 if edges.limit(1).count() == 0 else 1
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -166,7 +177,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def _last_round(spark: SparkSession, state_dir: str) -> int | None:
     try:
-        found = spark.read.parquet(state_dir).agg(F.max("round")).first()[0]
+        found = spark.read.parquet(f"{state_dir}/rounds").agg(F.max("round")).first()[0]
     except Exception:
         return None
     return None if found is None else int(found)
@@ -178,7 +189,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, state_dir: str |
 
     ``edges`` may list a pair in either or both directions.  Ids may be any
     ordered type (integers or text).  The working edge set is snapshotted
-    after each round under ``state_dir/round=N`` (default: a fresh folder in
+    after each round under ``state_dir/rounds/round=N`` (default: a fresh folder in
     the checkpoint directory); a rerun with the same ``state_dir`` resumes
     from the last completed round.  Raises :class:`NotConverged` after
     ``max_rounds`` rounds instead of returning unfinished labels.
@@ -187,19 +198,26 @@ def connected_components(vertices: DataFrame, edges: DataFrame, state_dir: str |
     state_dir = state_dir or f"{checkpoint_root(spark)}/components-{uuid.uuid4().hex}"
     done = _last_round(spark, state_dir)
     if done is None:
+        done = 0
         current = (edges.filter(F.col("src") != F.col("dst"))
                    .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
                    .distinct())
-        done = 0
-        current.write.mode("overwrite").parquet(f"{state_dir}/round={done}")
-    current = spark.read.parquet(f"{state_dir}/round={done}")
-    while not _is_star_forest(current):
+    else:
+        current = spark.read.parquet(f"{state_dir}/rounds/round={done}")
+    while True:
+        obs = Observation(f"large-star-{uuid.uuid4().hex}")
+        large_dir = f"{state_dir}/large/round={done + 1}"
+        _large_star(current, obs).write.mode("overwrite").parquet(large_dir)
+        if _unsettled(obs, current) == 0:
+            break
         if done >= max_rounds:
             raise NotConverged(f"components still changing after {max_rounds} rounds")
-        nxt = _small_star(_large_star(current))
         done += 1
-        nxt.write.mode("overwrite").parquet(f"{state_dir}/round={done}")
-        current = spark.read.parquet(f"{state_dir}/round={done}")
+        # Small-star reads the large-star result three times, so it is
+        # materialised next to the round's snapshot instead of recomputed.
+        _small_star(spark.read.parquet(large_dir)).write.mode("overwrite").parquet(
+            f"{state_dir}/rounds/round={done}")
+        current = spark.read.parquet(f"{state_dir}/rounds/round={done}")
     leaves = current.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     return (vertices.select("id").join(leaves, "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))

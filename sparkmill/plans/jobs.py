@@ -9,6 +9,8 @@ Inputs are Parquet line tables (``src_file, byte_pos, value``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def _open(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
 
 
 def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
+    obs = Observation(f"{name}-{uuid.uuid4().hex}")
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
