@@ -237,17 +237,24 @@ def run_merge_patient_exports(spark: SparkSession, input_path: str, table_path:
                               quarantine_path: str | None = None) -> dict:
     """Upsert patient exports into the versioned patient table at ``table_path``.
 
-    Rows already merged are recognised by their ``src_file`` and
-    ``byte_pos`` and not counted again, so re-applying exports is harmless.
+    The export files already merged are listed next to each version
+    (``_applied/version=<n>``); their lines are skipped, so re-applying the
+    same exports leaves the rows and version counts unchanged.
     """
     lines = _open(spark, input_path, table_path)
     parsed = REC.parse_patient_csv(lines)
     current, version = _latest_version(spark, table_path)
     records = parsed.accepted
+    applied = None
     if current is not None:
-        records = records.join(current.select("src_file", "byte_pos"), ["src_file", "byte_pos"], "left_anti")
+        applied = spark.read.parquet(f"{table_path}/_applied/version={version}")
+        records = records.join(applied, "src_file", "left_anti")
     merged, obs = _counted(PV.merge_patient_exports(records, current), "patients")
     write_table(merged, f"{table_path}/version={version + 1}")
+    files = records.select("src_file").distinct()
+    if applied is not None:
+        files = files.unionByName(applied).distinct()
+    write_table(files, f"{table_path}/_applied/version={version + 1}")
     return {"rows": obs.get["rows"], "version": version + 1,
             "rejected": _quarantine(parsed.rejected, table_path, quarantine_path)}
 
