@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmill.functions.parse import to_long
@@ -129,27 +129,31 @@ def propagate_labels(state: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- components
-def _large_star(e: DataFrame, obs: Observation) -> DataFrame:
+def _large_star(e: DataFrame) -> DataFrame:
     """Large-star step: every neighbour larger than ``u`` links to the
-    smallest id around ``u``.
-
-    The per-vertex aggregation also counts, into ``obs``, the vertices that
-    show the edge set is not yet a star forest: a vertex with more than one
-    smaller neighbour, or with both smaller and larger neighbours.  When
-    that count is zero the input was already converged.
-    """
-    both = e.select("hi", "lo").unionByName(e.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
-    low = both.groupBy(F.col("hi").alias("u")).agg(
-        F.min("lo").alias("m"),
-        F.count_if(F.col("lo") < F.col("hi")).alias("n_smaller"),
-        F.count_if(F.col("lo") > F.col("hi")).alias("n_bigger"))
-    low = low.observe(obs, F.count_if((F.col("n_smaller") > 1)
-                                      | ((F.col("n_smaller") > 0) & (F.col("n_bigger") > 0))).alias("unsettled"))
+    smallest id around ``u``."""
+    both = _both_ways(e)
+    low = both.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
     low = low.select("u", F.least("u", "m").alias("m"))
     bigger = both.filter(F.col("lo") > F.col("hi")).select(F.col("hi").alias("u"), F.col("lo").alias("v"))
     return bigger.join(low, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
 
 
+def _both_ways(e: DataFrame) -> DataFrame:
+    return e.select("hi", "lo").unionByName(e.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+
+
+def _unsettled(e: DataFrame) -> int:
+    """Vertices showing the edge set is not yet a star forest: more than one
+    smaller neighbour, or both smaller and larger neighbours.  Zero means
+    every component is a star around its minimum.  One aggregation job."""
+    per_vertex = _both_ways(e).groupBy("hi").agg(
+        F.count_if(F.col("lo") < F.col("hi")).alias("n_smaller"),
+        F.count_if(F.col("lo") > F.col("hi")).alias("n_bigger"))
+    bad = (F.col("n_smaller") > 1) | ((F.col("n_smaller") > 0) & (F.col("n_bigger") > 0))
+    return per_vertex.agg(F.count_if(bad)).first()[0]
+
+
 def _small_star(e: DataFrame) -> DataFrame:
     low = e.groupBy("hi").agg(F.min("lo").alias("m"))
     moved = e.join(low, "hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
@@ -158,15 +162,6 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.select(F.greatest("hi", "lo").alias("hi"), F.least("hi", "lo").alias("lo")).distinct()
 
 
-def _unsettled(obs: Observation, edges: DataFrame) -> int:
-    """The observed unsettled-vertex count; an empty edge set reports no
-    metrics row and is settled."""
-    try:
-        return int(obs.get["unsettled"])
-    except Exception:
-        return 0 if edges.limit(1).count() == 0 else 1
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -204,17 +199,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, state_dir: str |
                    .distinct())
     else:
         current = spark.read.parquet(f"{state_dir}/rounds/round={done}")
-    while True:
-        obs = Observation(f"large-star-{uuid.uuid4().hex}")
-        large_dir = f"{state_dir}/large/round={done + 1}"
-        _large_star(current, obs).write.mode("overwrite").parquet(large_dir)
-        if _unsettled(obs, current) == 0:
-            break
+    while _unsettled(current) > 0:
         if done >= max_rounds:
             raise NotConverged(f"components still changing after {max_rounds} rounds")
         done += 1
         # Small-star reads the large-star result three times, so it is
         # materialised next to the round's snapshot instead of recomputed.
+        large_dir = f"{state_dir}/large/round={done}"
+        _large_star(current).write.mode("overwrite").parquet(large_dir)
         _small_star(spark.read.parquet(large_dir)).write.mode("overwrite").parquet(
             f"{state_dir}/rounds/round={done}")
         current = spark.read.parquet(f"{state_dir}/rounds/round={done}")

@@ -3,15 +3,14 @@
 Every job checks that its input exists and that the output does not overlap
 it before anything is written, writes rejected lines to a quarantine folder
 (``<output>.quarantine`` unless given), and returns a small summary of row
-counts gathered with ``Observation`` during the writes, without extra scans.
+counts read back from what was written (Parquet counts come from file
+metadata).
 Inputs are Parquet line tables (``src_file, byte_pos, value``).
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmill.operators import calls as C
@@ -33,31 +32,31 @@ def _open(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     return read_line_table(spark, input_path)
 
 
-def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(f"{name}-{uuid.uuid4().hex}")
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+def _quarantine(rejected: DataFrame, output_path: str, quarantine_path: str | None) -> int:
+    """Write rejected lines and return their number (read from Parquet metadata)."""
+    path = quarantine_path or f"{output_path}.quarantine"
+    write_table(rejected, path)
+    return rejected.sparkSession.read.parquet(path).count()
 
 
-def _quarantine(rejected: DataFrame, output_path: str, quarantine_path: str | None) -> int:
-    counted, obs = _counted(rejected, "rejected")
-    write_table(counted, quarantine_path or f"{output_path}.quarantine")
-    return obs.get["rows"]
+def _rows(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
+    return spark.read.format(fmt).load(path).count()
 
 
 def run_word_count(spark: SparkSession, input_path: str, output_path: str) -> dict:
     """Sorted ``word<TAB>n`` lines."""
     lines = _open(spark, input_path, output_path)
-    out, obs = _counted(T.word_count(lines), "words")
+    out = T.word_count(lines)
     write_key_value(out, output_path, "word", "n")
-    return {"rows": obs.get["rows"]}
+    return {"rows": _rows(spark, output_path, "text")}
 
 
 def run_word_length_histogram(spark: SparkSession, input_path: str, output_path: str) -> dict:
     """``word_length<TAB>n`` lines ascending by length."""
     lines = _open(spark, input_path, output_path)
-    out, obs = _counted(T.word_length_histogram(lines), "lengths")
+    out = T.word_length_histogram(lines)
     write_key_value(out, output_path, "word_length", "n")
-    return {"rows": obs.get["rows"]}
+    return {"rows": _rows(spark, output_path, "text")}
 
 
 def run_hot_cold_days(spark: SparkSession, input_path: str, output_path: str,
@@ -66,9 +65,10 @@ def run_hot_cold_days(spark: SparkSession, input_path: str, output_path: str,
     lines = _open(spark, input_path, output_path)
     parsed = REC.parse_station_days(lines, strict=False)
     days = W.hot_cold_from_readings(parsed.accepted)
-    out, obs = _counted(days.withColumn("k", F.concat_ws(" ", "label", "date")), "days")
+    out = days.withColumn("k", F.concat_ws(" ", "label", "date"))
     write_key_value(out, output_path, "k", "temp")
-    return {"rows": obs.get["rows"], "rejected": _quarantine(parsed.rejected, output_path, quarantine_path)}
+    return {"rows": _rows(spark, output_path, "text"),
+            "rejected": _quarantine(parsed.rejected, output_path, quarantine_path)}
 
 
 def run_patent_count(spark: SparkSession, input_path: str, output_path: str,
@@ -76,9 +76,10 @@ def run_patent_count(spark: SparkSession, input_path: str, output_path: str,
     """``key<TAB>n`` lines; odd lines are quarantined."""
     lines = _open(spark, input_path, output_path)
     parsed = REC.parse_key_value_pairs(lines, " ")
-    out, obs = _counted(PR.entries_per_key(parsed.accepted, "key"), "keys")
+    out = PR.entries_per_key(parsed.accepted, "key")
     write_key_value(out, output_path, "key", "n")
-    return {"rows": obs.get["rows"], "rejected": _quarantine(parsed.rejected, output_path, quarantine_path)}
+    return {"rows": _rows(spark, output_path, "text"),
+            "rejected": _quarantine(parsed.rejected, output_path, quarantine_path)}
 
 
 def run_max_temperature(spark: SparkSession, input_path: str, output_path: str,
@@ -86,19 +87,21 @@ def run_max_temperature(spark: SparkSession, input_path: str, output_path: str,
     """``year<TAB>max_temp`` lines; invalid lines are quarantined and counted."""
     lines = _open(spark, input_path, output_path)
     parsed = REC.parse_year_readings(lines)
-    out, obs = _counted(R.max_per_year(parsed.accepted, "year", "temp"), "years")
+    out = R.max_per_year(parsed.accepted, "year", "temp")
     write_key_value(out, output_path, "year", "max_temp")
-    return {"rows": obs.get["rows"], "rejected": _quarantine(parsed.rejected, output_path, quarantine_path)}
+    return {"rows": _rows(spark, output_path, "text"),
+            "rejected": _quarantine(parsed.rejected, output_path, quarantine_path)}
 
 
 def run_average_salary(spark: SparkSession, input_path: str, output_path: str,
                        quarantine_path: str | None = None) -> dict:
     """``key<TAB>avg_salary`` lines; rejected lines are quarantined."""
     lines = _open(spark, input_path, output_path)
-    out, obs = _counted(PR.average_salary(lines), "departments")
+    out = PR.average_salary(lines)
     write_key_value(out, output_path, "key", "avg_salary")
     rejected = REC.parse_salary_pairs(lines).rejected
-    return {"rows": obs.get["rows"], "rejected": _quarantine(rejected, output_path, quarantine_path)}
+    return {"rows": _rows(spark, output_path, "text"),
+            "rejected": _quarantine(rejected, output_path, quarantine_path)}
 
 
 def run_deidentify(spark: SparkSession, input_path: str, output_path: str, key: bytes | str,
@@ -110,9 +113,9 @@ def run_deidentify(spark: SparkSession, input_path: str, output_path: str, key:
     """
     raw = check_key(key)
     lines = _open(spark, input_path, output_path)
-    out, obs = _counted(PV.deidentify(lines, raw, mode=mode), "records")
+    out = PV.deidentify(lines, raw, mode=mode)
     write_lines(out, output_path, ["value"])
-    return {"rows": obs.get["rows"],
+    return {"rows": _rows(spark, output_path, "text"),
             "rejected": _quarantine(PV.rejected_arity(lines), output_path, quarantine_path)}
 
 
@@ -121,9 +124,10 @@ def run_unique_listeners(spark: SparkSession, input_path: str, output_path: str,
     """``track_id<TAB>listeners`` lines; returns the invalid record count."""
     lines = _open(spark, input_path, output_path)
     parsed = REC.parse_listen_log(lines)
-    out, obs = _counted(L.unique_listeners(parsed.accepted), "tracks")
+    out = L.unique_listeners(parsed.accepted)
     write_key_value(out, output_path, "track_id", "listeners")
-    return {"rows": obs.get["rows"], "invalid": _quarantine(parsed.rejected, output_path, quarantine_path)}
+    return {"rows": _rows(spark, output_path, "text"),
+            "invalid": _quarantine(parsed.rejected, output_path, quarantine_path)}
 
 
 def run_heavy_callers(spark: SparkSession, input_path: str, output_path: str,
@@ -131,10 +135,11 @@ def run_heavy_callers(spark: SparkSession, input_path: str, output_path: str,
     """One caller per line, ascending; flagged lines with bad times are quarantined."""
     lines = _open(spark, input_path, output_path)
     parsed = REC.parse_call_log(lines)
-    out, obs = _counted(C.heavy_callers(C.call_minutes(parsed.accepted)), "callers")
+    out = C.heavy_callers(C.call_minutes(parsed.accepted))
     write_lines(out, output_path, ["caller"], sort_by=["caller"])
     flagged = parsed.rejected.filter(F.col("is_std") & (F.col("reason") != "field_count"))
-    return {"rows": obs.get["rows"], "rejected": _quarantine(flagged, output_path, quarantine_path)}
+    return {"rows": _rows(spark, output_path, "text"),
+            "rejected": _quarantine(flagged, output_path, quarantine_path)}
 
 
 def run_component_count(spark: SparkSession, input_path: str, output_path: str,
@@ -158,15 +163,16 @@ def run_component_labels(spark: SparkSession, input_path: str, output_path: str,
     parsed = REC.parse_adjacency(lines)
     labels = G.connected_components(G.vertex_ids(parsed.accepted), G.adjacency_edges(parsed.accepted),
                                     state_dir=state_path or f"{output_path}.state", max_rounds=max_rounds)
-    out, obs = _counted(labels, "vertices")
+    out = labels
     write_table(out, output_path)
-    return {"rows": obs.get["rows"]}
+    return {"rows": _rows(spark, output_path)}
 
 
 def _ingest(parsed: REC.Parsed, output_path: str, quarantine_path: str | None, cols: list[str]) -> dict:
-    out, obs = _counted(parsed.accepted.select(*cols), "rows")
+    out = parsed.accepted.select(*cols)
     write_table(out, output_path)
-    return {"rows": obs.get["rows"], "rejected": _quarantine(parsed.rejected, output_path, quarantine_path)}
+    return {"rows": _rows(out.sparkSession, output_path),
+            "rejected": _quarantine(parsed.rejected, output_path, quarantine_path)}
 
 
 def run_ingest_station_days(spark: SparkSession, input_path: str, output_path: str,
@@ -227,9 +233,9 @@ def run_merge_station_revisions(spark: SparkSession, input_path: str, table_path
     parsed = REC.parse_station_days(lines)
     current, version = _latest_version(spark, table_path)
     candidates = parsed.accepted.withColumn("revision", W.revision_of(F.col("src_file")))
-    merged, obs = _counted(W.merge_station_days(candidates, current), "days")
+    merged = W.merge_station_days(candidates, current)
     write_table(merged, f"{table_path}/version={version + 1}")
-    return {"rows": obs.get["rows"], "version": version + 1,
+    return {"rows": _rows(spark, f"{table_path}/version={version + 1}"), "version": version + 1,
             "rejected": _quarantine(parsed.rejected, table_path, quarantine_path)}
 
 
@@ -249,27 +255,27 @@ def run_merge_patient_exports(spark: SparkSession, input_path: str, table_path:
     if current is not None:
         applied = spark.read.parquet(f"{table_path}/_applied/version={version}")
         records = records.join(applied, "src_file", "left_anti")
-    merged, obs = _counted(PV.merge_patient_exports(records, current), "patients")
+    merged = PV.merge_patient_exports(records, current)
     write_table(merged, f"{table_path}/version={version + 1}")
     files = records.select("src_file").distinct()
     if applied is not None:
         files = files.unionByName(applied).distinct()
     write_table(files, f"{table_path}/_applied/version={version + 1}")
-    return {"rows": obs.get["rows"], "version": version + 1,
+    return {"rows": _rows(spark, f"{table_path}/version={version + 1}"), "version": version + 1,
             "rejected": _quarantine(parsed.rejected, table_path, quarantine_path)}
 
 
 def run_dedup_call_records(spark: SparkSession, input_path: str, output_path: str) -> dict:
     """Write one row per distinct call from its earliest delivery."""
     lines = _open(spark, input_path, output_path)
-    out, obs = _counted(C.dedup_call_records(REC.parse_call_log(lines).accepted), "calls")
+    out = C.dedup_call_records(REC.parse_call_log(lines).accepted)
     write_table(out, output_path)
-    return {"rows": obs.get["rows"]}
+    return {"rows": _rows(spark, output_path)}
 
 
 def run_listen_log_dedup(spark: SparkSession, input_path: str, output_path: str) -> dict:
     """Write the first delivery of each exact listening-log line."""
     lines = _open(spark, input_path, output_path)
-    out, obs = _counted(L.listen_log_dedup(lines), "lines")
+    out = L.listen_log_dedup(lines)
     write_table(out, output_path)
-    return {"rows": obs.get["rows"]}
+    return {"rows": _rows(spark, output_path)}
