@@ -91,7 +91,10 @@ def track_co_listening(plays: DataFrame, min_shared: int = CO_LISTENING_MIN_SHAR
     about ``block^2`` pairs each; every pair is produced exactly once and
     counted with partial aggregation.
     """
-    listened = plays.select("user_id", "track_id").distinct()
+    # Every later step reads the distinct (user, track) table several times; a
+    # reliable checkpoint in the shared checkpoint folder computes it once
+    # instead of re-reading and re-parsing the whole log for each use.
+    listened = plays.select("user_id", "track_id").distinct().checkpoint()
     popular = (listened.groupBy("track_id").agg(F.count(F.lit(1)).alias("c"))
                .filter(F.col("c") >= min_shared).select("track_id"))
     kept = listened.join(popular, "track_id", "left_semi")
