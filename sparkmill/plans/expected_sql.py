@@ -625,3 +625,53 @@ BY_REPORT = {
     "component_size_histogram": COMPONENT_SIZE_HISTOGRAM,
     "largest_components": LARGEST_COMPONENTS,
 }
+
+# ----------------------------------------------------------------- floating-point reports
+# These reports average or spread floating-point values; the order of additions
+# differs between engines, so tests compare them within a relative 1e-9.
+
+MONTHLY_MEAN_TEMPERATURE = f"""
+SELECT station, CAST(date_trunc('month', obs_date) AS DATE) AS month, avg(tmax) AS mean_tmax,
+       avg(tmin) AS mean_tmin, count(tmax) AS n_tmax, count(tmin) AS n_tmin
+FROM ({_STATION_MERGED}) GROUP BY 1, 2
+"""
+
+ROLLING_7DAY_TMAX = f"""
+SELECT station, obs_date,
+       avg(tmax) OVER w AS mean7, CAST(count(tmax) OVER w AS INTEGER) AS n7
+FROM ({_STATION_MERGED})
+WINDOW w AS (PARTITION BY station ORDER BY obs_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+TEMPERATURE_ANOMALIES = f"""
+WITH m AS (SELECT *, month(obs_date) AS mo FROM ({_STATION_MERGED}) WHERE tmax IS NOT NULL),
+n AS (SELECT station, mo, avg(tmax) AS mu, stddev_samp(tmax) AS sd FROM m GROUP BY 1, 2)
+SELECT station, obs_date, tmax, (tmax - mu) / sd AS z
+FROM m JOIN n USING (station, mo)
+WHERE sd > 0 AND abs(tmax - mu) > 3 * sd
+"""
+
+YEARLY_TEMPERATURE_SUMMARY = f"""
+SELECT year, min(temp) AS min_temp, max(temp) AS max_temp, avg(temp) AS mean_temp, count(*) AS n
+FROM ({_YEAR_VALID}) GROUP BY year
+"""
+
+AVERAGE_SALARY = f"""
+SELECT dept AS key, avg(salary) AS avg_salary FROM ({SALARY_PAIRS}) GROUP BY dept
+"""
+
+SALARY_STATS_BY_DEPARTMENT = f"""
+SELECT dept, count(*) AS n, min(salary) AS min_salary, max(salary) AS max_salary,
+       avg(salary) AS avg_salary, stddev_samp(salary) AS stddev_salary
+FROM ({SALARY_PAIRS}) GROUP BY dept
+"""
+
+# Floating-point reports stated in SQL, by report name.
+WITHIN_TOLERANCE = {
+    "monthly_mean_temperature": MONTHLY_MEAN_TEMPERATURE,
+    "rolling_7day_tmax": ROLLING_7DAY_TMAX,
+    "temperature_anomalies": TEMPERATURE_ANOMALIES,
+    "yearly_temperature_summary": YEARLY_TEMPERATURE_SUMMARY,
+    "average_salary": AVERAGE_SALARY,
+    "salary_stats_by_department": SALARY_STATS_BY_DEPARTMENT,
+}

@@ -39,11 +39,14 @@ def _key(row):
     return tuple((0, round(v, 6)) if isinstance(v, float) else (1, repr(v)) for v in row)
 
 
+STATEMENTS = {**expected_sql.BY_REPORT, **expected_sql.WITHIN_TOLERANCE}
+
+
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", sorted(expected_sql.BY_REPORT))
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_report_matches_sql(spark, scale, name):
     con = _duck(scale)
-    rel = con.sql(expected_sql.BY_REPORT[name])
+    rel = con.sql(STATEMENTS[name])
     want = sorted(rel.fetchall(), key=_key)
     df = getattr(queries, name)(spark, data_dir(scale))
     got = sorted((tuple(r) for r in df.collect()), key=_key)
