@@ -9,13 +9,14 @@ with no shuffle, and both outputs come from one scan plan.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmill.functions import parse as P
-from sparkmill.functions.text import BLANK_RUN, strip_blanks, tokens
+from sparkmill.functions.text import strip_blanks, tokens
 
 KEYS = ["src_file", "byte_pos"]
 
@@ -129,7 +130,7 @@ def parse_key_value_pairs(lines: DataFrame, sep: str = " ") -> Parsed:
     Empty tokens are dropped; a line with an odd token count is rejected
     whole (``odd_tokens``).  Accepted rows: one per pair with ``pair_no``.
     """
-    t = F.filter(F.split(F.col("value"), _literal_pattern(sep), -1), lambda x: x != "")
+    t = F.filter(F.split(F.col("value"), re.escape(sep), -1), lambda x: x != "")
     df = lines.withColumn("_t", t)
     reason = P.first_reason((F.size("_t") % 2 == 1, "odd_tokens"))
     parsed = _split(df, reason, [*KEYS, F.inline(_pairs(F.col("_t")))])
@@ -157,11 +158,6 @@ def parse_salary_pairs(lines: DataFrame) -> Parsed:
     return Parsed(accepted, parsed.rejected)
 
 
-def _literal_pattern(sep: str) -> str:
-    import re
-    return re.escape(sep)
-
-
 # ---------------------------------------------------------------- delimited
 LISTEN_FIELDS = ["user_id", "track_id", "is_shared", "radio", "is_skipped"]
 
