@@ -42,7 +42,7 @@ def _evaluate_once(df: DataFrame) -> DataFrame:
 
     Catalyst pushes a filter below the projection that defines its columns by
     substituting their expressions, so a split or regular expression used by
-    several rules would run once per reference.  Passing the row through a
+    several rules would run once per use.  Passing the row through a
     one-element generator keeps the filter above it, and each parsed field
     is computed exactly once (about three times less CPU per line here).
     The line's own columns pass beside the generator, so unused ones are

@@ -152,7 +152,7 @@ def test_component_count_of_empty_graph_is_zero(spark):
     assert G.component_count(labels).first()[0] == 0
 
 
-def test_reference_sample_graph_has_four_components(spark):
+def test_ten_vertex_sample_graph_has_four_components(spark):
     lines = line_table(spark, ["0 9", "1 4 9", "2 7", "3 5 8", "4 1", "5 3", "6", "7 2", "8 3", "9 0 1"])
     acc = REC.parse_adjacency(lines).accepted
     labels = G.connected_components(G.vertex_ids(acc), G.adjacency_edges(acc))
