@@ -7,9 +7,10 @@ reaches one reducer as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmill.functions.parse import to_compact_date
 from sparkmill.operators.positions import running_before
 from sparkmill.sources.records import call_fields, is_long_distance, parse_call_log
 
@@ -143,9 +144,8 @@ def dedup_call_records(calls: DataFrame) -> DataFrame:
     return firsts.select(*CALL_IDENTITY, "first.src_file", "first.byte_pos", "copies")
 
 
-def file_date(src_file) -> F.Column:
+def file_date(src_file: Column) -> Column:
     """Date written ``yyyyMMdd`` as a file's name without extension, or NULL."""
-    from sparkmill.functions.parse import to_compact_date
     stem = F.regexp_extract(src_file, r"([^/]+?)(\.[^./]*)?$", 1)
     return to_compact_date(stem)
 

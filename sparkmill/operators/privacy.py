@@ -73,7 +73,7 @@ def encrypt_customer_columns(customers: DataFrame, key: bytes | str,
 
 
 def patient_records(lines: DataFrame) -> DataFrame:
-    """Typed patient records (``ingest`` table) without lineage columns removed."""
+    """Typed patient records with their ``src_file`` and ``byte_pos``."""
     return parse_patient_csv(lines).accepted
 
 
