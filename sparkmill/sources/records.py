@@ -258,3 +258,59 @@ def parse_adjacency(lines: DataFrame) -> Parsed:
     reason = P.first_reason((F.exists("_ids", lambda x: x.isNull()), "malformed"))
     return _split(df, reason, [*KEYS, F.get(F.col("_ids"), 0).alias("vertex"),
                                F.slice(F.col("_ids"), 2, F.size("_ids")).alias("neighbours")])
+
+
+# ---------------------------------------------------------------- generic readers
+# Field types a generic reader can produce, with the strict parser for each.
+_PARSERS = {
+    "string": lambda c: c,
+    "bigint": P.to_long,
+    "int": P.to_int,
+    "double": P.to_number_double,
+    "timestamp_ntz": P.to_wall_clock,
+    "date": P.to_compact_date,
+}
+
+
+def parse_delimited(lines: DataFrame, fields: list[tuple[str, str]], sep: str,
+                    arity: int | None = None, min_fields: int | None = None,
+                    header: bool = False, trim: bool = False) -> Parsed:
+    """Delimited lines to typed columns by position; no quoting.
+
+    ``fields`` lists ``(name, type)`` for the leading positions (types:
+    string, bigint, int, double, timestamp_ntz, date).  A line is rejected
+    with ``field_count`` unless it has exactly ``arity`` fields (or at least
+    ``min_fields``), and with the field's name when a value does not parse.
+    ``header`` skips each file's first line; ``trim`` strips blanks first.
+    """
+    source = lines.filter(F.col("byte_pos") != 0) if header else lines
+    df = source.withColumn("_f", F.split(F.col("value"), re.escape(sep), -1))
+    typed = []
+    for i, (name, kind) in enumerate(fields):
+        raw = F.get(F.col("_f"), i)
+        typed.append(_PARSERS[kind](strip_blanks(raw) if trim else raw).alias(name))
+    df = df.select(*KEYS, "value", F.size("_f").alias("_n"), *typed)
+    if arity is not None:
+        bad_count = F.col("_n") != arity
+    else:
+        bad_count = F.col("_n") < (min_fields if min_fields is not None else len(fields))
+    rules = [(bad_count, "field_count")] + [(F.col(name).isNull(), name) for name, _ in fields]
+    return _split(df, P.first_reason(*rules), [*KEYS, *[name for name, _ in fields]])
+
+
+def parse_fixed_width(lines: DataFrame, layout: list[tuple[str, int, int, str]],
+                      min_length: int | None = None) -> Parsed:
+    """Fixed-width lines to typed columns.
+
+    ``layout`` lists ``(name, start, end, type)`` with zero-based,
+    end-exclusive character ranges; values are trimmed of blanks before
+    parsing.  Lines shorter than ``min_length`` (default: the largest end)
+    are rejected as ``short``; a value that does not parse rejects the line
+    with the field's name.
+    """
+    need = min_length if min_length is not None else max(end for _, _, end, _ in layout)
+    typed = [_PARSERS[kind](strip_blanks(P.slice_chars(F.col("value"), start, end))).alias(name)
+             for name, start, end, kind in layout]
+    df = lines.select(*KEYS, "value", *typed)
+    rules = [(F.length("value") < need, "short")] + [(F.col(n).isNull(), n) for n, _, _, _ in layout]
+    return _split(df, P.first_reason(*rules), [*KEYS, *[n for n, _, _, _ in layout]])
