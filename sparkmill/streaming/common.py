@@ -39,17 +39,51 @@ def start(stream: DataFrame, writer: Callable[[DataFrame, int], None], checkpoin
     return w.start()
 
 
+def _newest_compaction(spark: SparkSession, result_dir: str) -> int | None:
+    try:
+        found = spark.read.parquet(f"{result_dir}.compacted").agg(F.max("upto")).first()[0]
+    except Exception:
+        return None
+    return None if found is None else int(found)
+
+
 def latest_by_key(spark: SparkSession, result_dir: str, keys: list[str], schema: str) -> DataFrame:
     """Current value of every key: the row from the highest ``batch_id``.
 
     Update-mode aggregations emit a key's full new value whenever it
-    changes, so the latest row per key is the result.  The choice is a
-    ``max_by`` aggregation with map-side reduction.
+    changes, so the latest row per key is the result.  When a compacted
+    snapshot exists (see :func:`compact`), only it and the batches after it
+    are read.  The choice is a ``max_by`` aggregation with map-side reduction.
     """
     try:
         rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(result_dir)
     except Exception:
         return spark.createDataFrame([], schema)
+    upto = _newest_compaction(spark, result_dir)
+    if upto is not None:
+        snapshot = (spark.read.schema(schema).parquet(f"{result_dir}.compacted/upto={upto}")
+                    .withColumn("batch_id", F.lit(upto).cast("bigint")))
+        rows = snapshot.unionByName(rows.filter(F.col("batch_id") > upto))
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     best = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return best.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, result_dir: str, keys: list[str], schema: str) -> int | None:
+    """Write the current result as ``<result_dir>.compacted/upto=<n>``.
+
+    ``n`` is the newest batch folded in; later reads start from this
+    snapshot and skip the batch folders up to it, so reads stay cheap as a
+    stream runs for long.  Nothing is deleted.  Returns ``n`` (None when no
+    batch has been written yet).
+    """
+    try:
+        upto = spark.read.schema(f"{schema}, batch_id bigint").parquet(result_dir).agg(
+            F.max("batch_id")).first()[0]
+    except Exception:
+        return None
+    if upto is None:
+        return None
+    current = latest_by_key(spark, result_dir, keys, schema)
+    current.write.mode("overwrite").parquet(f"{result_dir}.compacted/upto={int(upto)}")
+    return int(upto)

@@ -10,7 +10,7 @@ from sparkmill.operators import text as T
 from sparkmill.sources import records as REC
 from sparkmill.streaming import components as SC
 from sparkmill.streaming import reports as SR
-from sparkmill.streaming.common import read_line_stream
+from sparkmill.streaming.common import compact, read_line_stream
 
 
 def _deliver(spark, folder, lines, src_file):
@@ -35,6 +35,18 @@ def test_word_count_stream_survives_restart(spark, scratch):
     assert got == rows_of(T.word_count(line_table(spark, first + second)))
 
 
+def test_compacted_results_read_the_same(spark, scratch):
+    waves = [["a b", "c"], ["a a"], ["d b"]]
+    outs = (os.path.join(scratch, "result"), os.path.join(scratch, "ckpt"))
+    for i, wave in enumerate(waves):
+        _deliver(spark, scratch, wave, f"f{i}.txt")
+        _drain(SR.start_word_count, spark, scratch, *outs)
+        if i == 1:
+            assert compact(spark, outs[0], ["word"], "word string, n bigint") is not None
+    got = rows_of(SR.read_word_count(spark, outs[0]))
+    assert got == rows_of(T.word_count(line_table(spark, [x for w in waves for x in w])))
+
+
 def test_listeners_stream_ignores_resent_lines(spark, scratch):
     outs = (os.path.join(scratch, "result"), os.path.join(scratch, "ckpt"))
     _deliver(spark, scratch, ["1|7|0|0|0", "2|7|0|0|0", "bad"], "f1.log")
