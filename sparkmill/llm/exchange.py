@@ -39,7 +39,10 @@ def _unpack(data: bytes) -> np.ndarray:
 
 
 class Entries(NamedTuple):
-    """Keys with their places in a slice; places ``first[i]:first[i + 1]`` belong to ``owners[i]``."""
+    """Keys with their places in a slice; places ``first[i]:first[i + 1]`` belong to ``owners[i]``.
+
+    An owner is one 64-bit integer or a row of several.
+    """
 
     keys: np.ndarray
     places: np.ndarray
@@ -72,6 +75,7 @@ def entries(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         own, first = _unpack(p), _unpack(f)
         at = np.searchsorted(first, own, "right") - 1
         keys.append(np.frombuffer(k, np.uint64))
-        owners.append(np.frombuffer(o, np.int64)[at])
+        owner = np.frombuffer(o, np.int64)
+        owners.append((owner if len(owner) == len(first) else owner.reshape(len(first), -1))[at])
         places.append(own - first[at])
     return np.concatenate(keys), np.concatenate(owners), np.concatenate(places)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sparkmill.llm.decontamination import find_benchmark_text
 from sparkmill.llm.packing import pack_documents
 from sparkmill.llm.repeats import remove_repeats
+from sparkmill.llm.similar import similar_documents
 from sparkmill.llm.token_counts import token_counts
 from sparkmill.llm.vocabulary import tokenizer_file
 
@@ -41,3 +42,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages of 35 words or more that repeat in the corpus."""
     cut = remove_repeats(_table(spark, root, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's class of near-duplicates, named by its smallest id."""
+    return similar_documents(_table(spark, root, "documents").select("doc_id", "text"))

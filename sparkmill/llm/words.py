@@ -140,7 +140,7 @@ def windows(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds one text or at most ``limit`` bytes of text."""
+    """Cut record batches so that each holds one row or at most ``limit`` bytes of ``column``."""
     for batch in batches:
         if not batch.num_rows:
             continue
