@@ -5,15 +5,19 @@ Each report is a function of ``(spark, root)`` over ``<root>/<table>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmill.llm.decontamination import find_benchmark_text
+from sparkmill.llm.languages import identify_languages
 from sparkmill.llm.packing import pack_documents
+from sparkmill.llm.quality import score_quality
 from sparkmill.llm.repeats import remove_repeats
 from sparkmill.llm.similar import similar_documents
 from sparkmill.llm.token_counts import token_counts
+from sparkmill.llm.toxicity import score_toxicity
 from sparkmill.llm.vocabulary import tokenizer_file
+from sparkmill.llm.vectors import nearest
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -47,3 +51,38 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's class of near-duplicates, named by its smallest id."""
     return similar_documents(_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def _remainder(divisor: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the labelled ones."""
+    documents = _table(spark, root, "documents")
+    found = identify_languages(documents, documents.filter(_remainder(5) != 0))
+    return found.select("doc_id", (_remainder(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    labels = _table(spark, root, "labels").select("doc_id", "toxic").filter(_remainder(4) != 2)
+    found = score_toxicity(documents, documents.join(labels, "doc_id"))
+    return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector, in steps of 1/256."""
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = _table(spark, root, "embeddings").filter(F.col("vec_id").isNotNull() & finite).select("vec_id", scaled.alias("vector"))
+    return nearest(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document from its text, and its source, language and length."""
+    documents = _table(spark, root, "documents")
+    labels = _table(spark, root, "labels").select("doc_id", "quality")
+    facts = [F.col("source"), F.col("lang"), F.floor(2 * F.log2(F.col("n_chars") + 1)).cast("string")]
+    return score_quality(documents, documents.join(labels, "doc_id"), facts)

@@ -11,7 +11,7 @@ buffer and one multiplication by an inverse power give the hash of any span
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -118,13 +118,18 @@ def find_words(texts: pa.Array, inside: np.ndarray = SPACED, lower: bool = False
     return Words(data, starts, ends, span_hashes(data, starts, ends, values), np.searchsorted(starts, at))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-                values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
-    """Hash of each byte span of the buffer; equal spans get equal hashes."""
+def span_hasher(data: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from byte spans of the buffer to hashes; equal spans get equal hashes."""
     up, down = _byte_powers.upto(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * up[:-1], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    return lambda starts, ends: mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
+    """Hash of each byte span of the buffer."""
+    return span_hasher(data, values)(starts, ends)
 
 
 def windows(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
