@@ -23,8 +23,8 @@ from sparkmill.llm.words import SPACED, Words, find_words, slices, windows
 def _repeated_windows(rows: DataFrame, span: int) -> DataFrame:
     """``row, starts``: first words (packed 32-bit) of each row's windows that occur elsewhere.
 
-    ``rows`` has ``row`` (a hash of the row) and ``text``.  Several result rows
-    may belong to one ``row``.
+    ``rows`` has ``row`` (a hash of the row) and ``text``.  Verdicts travel in
+    packed parts, so the number of rows moved doesn't grow with the windows.
     """
     buckets = bucket_count(rows)
 
@@ -58,14 +58,27 @@ def _repeated_windows(rows: DataFrame, span: int) -> DataFrame:
                     row, place = row[twice], place[twice]
                 out.append((row, place))
         row, place = (np.concatenate(x) for x in zip(*out))
+        part = ((row.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        order = np.lexsort((place, row, part))
+        ids, begin = np.unique(part[order], return_index=True)
+        row, place = row[order], place[order].astype("<i4")
+        ends = [*begin[1:].tolist(), len(row)]
+        return pa.table({"part": pa.array(ids, pa.int64()), **{
+            name: pa.array([x[a:b].tobytes() for a, b in zip(begin.tolist(), ends)], pa.binary())
+            for name, x in (("rows", row), ("starts", place))}})
+
+    def collect(part: pa.Table) -> pa.Table:
+        row, place = (np.frombuffer(b"".join(part.column(c).to_pylist()), kind)
+                      for c, kind in (("rows", np.int64), ("starts", "<i4")))
         order = np.argsort(row, kind="stable")
         ids, begin = np.unique(row[order], return_index=True)
-        data = place[order].astype("<i4")
+        place = place[order]
         return pa.table({"row": pa.array(ids), "starts": pa.array(
-            [data[a:b].tobytes() for a, b in zip(begin, [*begin[1:], len(data)])], pa.binary())})
+            [place[a:b].tobytes() for a, b in zip(begin.tolist(), [*begin[1:].tolist(), len(place)])], pa.binary())})
 
     sent = rows.mapInArrow(send, SCHEMA)
-    return sent.groupBy("bucket").applyInArrow(judge, "row long, starts binary")
+    judged = sent.groupBy("bucket").applyInArrow(judge, "part long, rows binary, starts binary")
+    return judged.groupBy("part").applyInArrow(collect, "row long, starts binary")
 
 
 def _known(start: np.ndarray, owners: np.ndarray, first: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -102,13 +115,12 @@ def remove_repeats(documents: DataFrame, span: int = 35) -> DataFrame:
     """
     others = [c for c in documents.columns if c != "text"]
     rows = documents.select(F.struct(*others).alias("others"), "text", F.xxhash64("doc_id", "text").alias("row"))
-    found = (_repeated_windows(rows.select("row", "text"), span)
-             .groupBy("row").agg(F.collect_list("starts").alias("starts")))
+    found = _repeated_windows(rows.select("row", "text"), span)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = find_words(batch.column("text"))
-            starts = [np.frombuffer(b"".join(x or ()), "<i4") + a
+            starts = [np.frombuffer(x or b"", "<i4") + a
                       for x, a in zip(batch.column("starts").to_pylist(), words.first[:-1].tolist())]
             removed, kept = _kept(words, np.unique(np.concatenate(starts)).astype(np.int64), span)
             yield pa.RecordBatch.from_arrays(
