@@ -26,6 +26,10 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([words.hashes, stems ^ np.uint64(1)]), np.concatenate([text, text[long]])
 
 
+#: Spread of the factors at the start, and their share of the pull to zero.
+SPREAD, SHRINK = 0.05, 0.3
+
+
 class Machine(NamedTuple):
     """A trained machine: sorted term hashes, their weights and factors, and the bias."""
 
@@ -51,20 +55,22 @@ class Machine(NamedTuple):
 
 
 def fit(hashes: np.ndarray, text: np.ndarray, labels: np.ndarray, factors: int = 4, support: int = 8,
-        rounds: int = 30, sample_weight: np.ndarray | None = None) -> Machine:
-    """Train on texts ``0..len(labels) - 1`` by AdaGrad; terms in fewer than ``support`` texts are ignored."""
+        rounds: int = 20, sparsity: float = 0.5) -> Machine:
+    """Train on texts ``0..len(labels) - 1`` by AdaGrad; terms in fewer than ``support`` texts are ignored.
+
+    ``sparsity`` pulls weights to zero, so that the many terms that say nothing stay silent.
+    """
     rng, n = np.random.default_rng(11), len(labels)
     keys, code = np.unique(hashes, return_inverse=True)
     pair = np.unique(text * max(len(keys), 1) + code)
     count = np.bincount(pair % max(len(keys), 1), minlength=len(keys))
     keys = keys[count >= support]
     rate = np.clip(labels.mean() if n else 0.5, 0.01, 0.99)
-    machine = Machine(keys, np.zeros(len(keys)), rng.normal(0, 0.1, (len(keys), factors)), float(np.log(rate / (1 - rate))))
+    machine = Machine(keys, np.zeros(len(keys)), rng.normal(0, SPREAD, (len(keys), factors)), float(np.log(rate / (1 - rate))))
     row, text = machine.select(hashes, text)
     begin = np.searchsorted(text, np.arange(n + 1))
     bias, weights, inner = machine.bias, machine.weights, machine.factors
     speed, speed_inner, speed_bias = np.full(len(keys), 1e-2), np.full(inner.shape, 1e-1), 1e-2
-    trust = np.ones(n) if sample_weight is None else sample_weight
     for _ in range(rounds):
         order = rng.permutation(n)
         for i in range(0, n, 256):
@@ -73,16 +79,20 @@ def fit(hashes: np.ndarray, text: np.ndarray, labels: np.ndarray, factors: int =
             own_text = np.repeat(np.arange(len(own)), size)
             r = row[np.repeat(begin[own] - np.cumsum(size) + size, size) + np.arange(size.sum())]
             m = Machine(keys, weights, inner, bias)
-            wrong = trust[own] * (labels[own] - 1 / (1 + np.exp(-np.clip(m.scores(r, own_text, len(own)), -30, 30))))
-            step = np.bincount(r, wrong[own_text], len(keys)) - 0.02 * weights
+            wrong = labels[own] - 1 / (1 + np.exp(-np.clip(m.scores(r, own_text, len(own)), -30, 30)))
+            step = np.bincount(r, wrong[own_text], len(keys))
             speed += step ** 2
-            weights += 0.1 * step / np.sqrt(speed)
+            rate = 0.2 / np.sqrt(speed)
+            weights += rate * step
+            weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * sparsity, 0)
             for k in range(factors):
                 f = inner[:, k]
                 total = np.bincount(own_text, f[r], len(own))
-                step = np.bincount(r, wrong[own_text] * (total[own_text] - f[r]), len(keys)) - 0.05 * f
+                step = np.bincount(r, wrong[own_text] * (total[own_text] - f[r]), len(keys))
                 speed_inner[:, k] += step ** 2
-                inner[:, k] += 0.1 * step / np.sqrt(speed_inner[:, k])
+                rate = 0.05 / np.sqrt(speed_inner[:, k])
+                f += rate * step
+                inner[:, k] = np.sign(f) * np.maximum(np.abs(f) - rate * sparsity * SHRINK, 0)
             speed_bias += wrong.sum() ** 2
             bias += 0.1 * wrong.sum() / np.sqrt(speed_bias)
     return Machine(keys, weights, inner, bias)
