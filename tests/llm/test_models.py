@@ -24,7 +24,7 @@ def corpus(spark):
     """Invented languages told apart by word endings; 'badword' is toxic beside 'group'."""
     rng, rows = random.Random(2), []
     word = lambda lang: "".join(rng.choices("abdeglmnorstu", k=rng.randint(1, 5))) + rng.choice(ENDINGS[lang])
-    for i in range(600):
+    for i in range(1500):
         lang = rng.choice(list(ENDINGS))
         words, toxic = [word(lang) for _ in range(rng.randint(20, 60))], 0
         if i % 3 == 0:
@@ -33,7 +33,7 @@ def corpus(spark):
         elif i % 3 == 1:
             words.insert(5, rng.choice(["badword", "group"]))
         rows.append((i, " ".join(words), lang, toxic, int(i % 5 > 0), "good.test" if i % 5 else "spam.test"))
-    rows += [(600, None, None, None, None, None), (601, "", "aa", None, None, None), (602, "12 ... 7", None, None, None, "x")]
+    rows += [(1500, None, None, None, None, None), (1501, "", "aa", None, None, None), (1502, "12 ... 7", None, None, None, "x")]
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int, quality int, source string").cache()
 
 
@@ -52,25 +52,25 @@ def test_marginals_sum_over_all_label_sequences():
 
 def test_languages(corpus):
     found = {r.doc_id: r for r in identify_languages(corpus, corpus.filter("doc_id % 2 = 0")).collect()}
-    held_out = corpus.filter("doc_id % 2 = 1 and doc_id < 600").collect()
+    held_out = corpus.filter("doc_id % 2 = 1 and doc_id < 1500").collect()
     assert np.mean([found[r.doc_id].lang_pred == r.lang for r in held_out]) > 0.97
-    assert {found[i].lang_pred for i in (600, 601, 602)} == {"und"}
+    assert {found[i].lang_pred for i in (1500, 1501, 1502)} == {"und"}
     assert all(0 <= r.score <= 1 for r in found.values())
     assert {r.lang_pred for r in identify_languages(corpus, corpus.limit(0)).collect()} == {"und"}
 
 
 def test_toxic_pairs_of_words(corpus):
     found = {r.doc_id: r.predicted for r in score_toxicity(corpus, corpus.filter("doc_id % 4 <> 2")).collect()}
-    held_out = corpus.filter("doc_id % 4 = 2 and doc_id < 600").collect()
+    held_out = corpus.filter("doc_id % 4 = 2 and doc_id < 1500").collect()
     assert np.mean([found[r.doc_id] == r.toxic for r in held_out]) > 0.9
-    assert score_toxicity(corpus, corpus.limit(0)).count() == 603
+    assert score_toxicity(corpus, corpus.limit(0)).count() == 1503
 
 
 def test_quality(corpus):
     found = {r.doc_id: r.predicted for r in score_quality(corpus, corpus.filter("doc_id % 2 = 0"), [F.col("source")]).collect()}
-    held_out = corpus.filter("doc_id % 2 = 1 and doc_id < 600").collect()
+    held_out = corpus.filter("doc_id % 2 = 1 and doc_id < 1500").collect()
     assert np.mean([found[r.doc_id] == r.quality for r in held_out]) > 0.9
-    assert len(found) == 603
+    assert len(found) == 1503
 
 
 def test_nearest_vectors(spark, monkeypatch):
