@@ -18,7 +18,7 @@ DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 # Decimal number that may also carry an exponent, such as 3.865e3.
 NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Zero-padded wall-clock time yyyy-MM-dd HH:mm:ss.
-TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 # Calendar date written yyyyMMdd.
 COMPACT_DATE = r"\A[0-9]{8}\z"
 

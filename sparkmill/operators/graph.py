@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,11 +174,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def _last_round(spark: SparkSession, state_dir: str) -> int | None:
     try:
         found = spark.read.parquet(f"{state_dir}/rounds").agg(F.max("round")).first()[0]
-    except Exception:
+    except AnalysisException as error:  # no round was begun, or the first one was not finished
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     return None if found is None else int(found)
 
 
+def _fingerprint(edges: DataFrame) -> str:
+    """Names an edge set, whatever the order and direction of its rows."""
+    pair = F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst"))
+    pairs = edges.select(pair.alias("pair")).distinct()
+    n, total = pairs.agg(F.count("*"), F.sum(F.col("pair").cast("decimal(38,0)"))).first()
+    return f"{n}-{total or 0}"
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, state_dir: str | None = None,
                          max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
     """``id, component``: every vertex labelled with its component's smallest id.
@@ -185,12 +196,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, state_dir: str |
     ``edges`` may list a pair in either or both directions.  Ids may be any
     ordered type (integers or text).  The working edge set is snapshotted
     after each round under ``state_dir/rounds/round=N`` (default: a fresh folder in
-    the checkpoint directory); a rerun with the same ``state_dir`` resumes
-    from the last completed round.  Raises :class:`NotConverged` after
+    the checkpoint directory); a rerun with the same ``state_dir`` and the same
+    edges resumes from the last completed round, other edges start anew.  Raises :class:`NotConverged` after
     ``max_rounds`` rounds instead of returning unfinished labels.
     """
     spark = vertices.sparkSession
-    state_dir = state_dir or f"{checkpoint_root(spark)}/components-{uuid.uuid4().hex}"
+    state_dir = (f"{state_dir}/{_fingerprint(edges)}" if state_dir
+                 else f"{checkpoint_root(spark)}/components-{uuid.uuid4().hex}")
     done = _last_round(spark, state_dir)
     if done is None:
         done = 0

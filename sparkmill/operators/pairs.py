@@ -55,13 +55,13 @@ def salary_pairs(lines: DataFrame) -> DataFrame:
 def exact_mean(amount_text: Column, amount: Column) -> Column:
     """Mean whose sum does not depend on row order or partitioning.
 
-    Amounts are summed as exact decimals parsed from their text; only if a
-    group holds a value outside the decimal range does it fall back to a
-    floating-point sum.
+    Amounts are summed as exact decimals parsed from their text.  What a
+    decimal can't hold, very small digits or very large values, is summed as
+    double beside them.
     """
     exact = amount_text.try_cast(EXACT_SUM_TYPE)
-    return F.when(F.count_if(exact.isNull()) == 0,
-                  F.sum(exact).cast("double") / F.count(F.lit(1))).otherwise(F.avg(amount))
+    rest = amount - F.coalesce(exact.cast("double"), F.lit(0.0))
+    return (F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)) / F.count(F.lit(1))
 
 
 def cents_mean(amount: Column) -> Column:

@@ -10,6 +10,7 @@ Inputs are Parquet line tables (``src_file, byte_pos, value``).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -207,7 +208,9 @@ def run_ingest_patient_csv(spark: SparkSession, input_path: str, output_path: st
 def _latest_version(spark: SparkSession, table_path: str) -> tuple[DataFrame | None, int]:
     try:
         versions = spark.read.parquet(table_path)
-    except Exception:
+    except AnalysisException as error:  # only a missing table is an empty one
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None, 0
     last = versions.agg(F.max("version")).first()[0]
     return versions.filter(F.col("version") == last).drop("version"), int(last)

@@ -169,7 +169,7 @@ def parse_listen_log(lines: DataFrame) -> Parsed:
     has exactly five fields and 64-bit integer ids.  Flags stay text.
     Reasons: field_count, user_id, track_id.
     """
-    f = F.split(F.regexp_replace(F.col("value"), r"\|+$", ""), r"\|", -1)
+    f = F.split(F.regexp_replace(F.col("value"), r"\|+\z", ""), r"\|", -1)
     df = lines.withColumn("_f", f).select(
         *KEYS, "value", "_f",
         P.to_long(F.get(F.col("_f"), 0)).alias("user_id"),

@@ -90,7 +90,7 @@ def test_components_fail_at_round_limit_then_resume(spark, scratch):
     state = os.path.join(scratch, "state")
     with pytest.raises(NotConverged):
         jobs.run_component_count(spark, src, out, state_path=state, max_rounds=1)
-    assert os.path.isdir(os.path.join(state, "rounds", "round=1"))
+    assert glob.glob(os.path.join(state, "*", "rounds", "round=1"))
     jobs.run_component_count(spark, src, out, state_path=state)
     assert _text(out) == ["2"]
 
@@ -127,3 +127,25 @@ def test_merge_station_revisions_prefers_revision_files(spark, scratch):
 def test_deidentify_checks_key_before_reading(spark, scratch):
     with pytest.raises(ValueError):
         jobs.run_deidentify(spark, os.path.join(scratch, "missing"), os.path.join(scratch, "out"), b"bad")
+
+
+def test_components_of_a_changed_graph_start_anew(spark, scratch):
+    from sparkmill.operators.graph import connected_components
+
+    ids = spark.range(1, 7)
+    labels = lambda rows: sorted(r.component for r in connected_components(
+        ids, spark.createDataFrame(rows, "src long, dst long"), state_dir=f"{scratch}/state").collect())
+    assert labels([(1, 2), (3, 4)]) == [1, 1, 3, 3, 5, 6]
+    assert labels([(1, 2), (3, 4), (2, 3), (5, 6)]) == [1, 1, 1, 1, 5, 5]
+
+
+def test_strict_seconds_and_exact_small_means(spark):
+    from pyspark.sql import functions as F
+
+    from sparkmill.functions.parse import TIMESTAMP
+    from sparkmill.operators.pairs import exact_mean
+
+    row = spark.range(1).select(F.lit("2024-01-01 10:00:60").rlike(TIMESTAMP), F.lit("2024-01-01 10:00:59").rlike(TIMESTAMP))
+    assert tuple(row.first()) == (False, True)
+    small = spark.createDataFrame([("1e-12",), ("3e-12",)], "t string")
+    assert small.select(exact_mean(F.col("t"), F.col("t").cast("double"))).first()[0] == 2e-12
