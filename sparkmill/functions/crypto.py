@@ -7,20 +7,17 @@ Two modes are offered:
 * ``GCM`` draws a fresh random 12-byte nonce per value and appends a 16-byte
   authentication tag, so equal plaintexts are not linkable.
 
-The key is a literal of the query plan.  :func:`encrypt_columns` registers it
-with the session's redaction pattern so that ``explain`` output and event
-logs show a placeholder instead of the key bytes.
+The key reaches the executors as the result of a scalar subquery over a
+one-row table (:func:`secret`).  Plans, ``explain`` output and event logs name
+the subquery, never its value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 VALID_KEY_BYTES = (16, 24, 32)
-_REDACTION = "spark.sql.redaction.string.regex"
 
 
 def check_key(key: bytes | str) -> bytes:
@@ -31,20 +28,9 @@ def check_key(key: bytes | str) -> bytes:
     return raw
 
 
-def hide_key(spark: SparkSession, key: bytes) -> None:
-    """Add the key's renderings to the session's plan redaction pattern."""
-    hexed = key.hex()
-    parts = [hexed, hexed.upper()]
-    try:
-        parts.append(key.decode("ascii"))
-    except UnicodeDecodeError:
-        pass
-    import re
-    pattern = "|".join(re.escape(p) for p in parts)
-    current = spark.conf.get(_REDACTION, None)
-    if current and pattern in current:
-        return
-    spark.conf.set(_REDACTION, f"{current}|{pattern}" if current else pattern)
+def secret(spark: SparkSession, key: bytes | str) -> Column:
+    """The checked key as a column whose value no plan or log shows."""
+    return spark.createDataFrame([(check_key(key),)], "k binary").scalar()
 
 
 def base64_one_line(binary: Column) -> Column:
@@ -52,29 +38,17 @@ def base64_one_line(binary: Column) -> Column:
     return F.regexp_replace(F.base64(binary), r"[\r\n]", "")
 
 
-def encrypt_text(text: Column, key: bytes, mode: str = "ECB") -> Column:
-    """Base64 of AES over the text's UTF-8 bytes; NULL stays NULL."""
+def encrypt_text(text: Column, key: Column, mode: str = "ECB") -> Column:
+    """Base64 of AES over the text's UTF-8 bytes; NULL stays NULL.  ``key`` comes from :func:`secret`."""
     mode = mode.upper()
     padding = "PKCS" if mode == "ECB" else "DEFAULT"
-    cipher = F.aes_encrypt(F.encode(text, "UTF-8"), F.lit(key), F.lit(mode), F.lit(padding))
+    cipher = F.aes_encrypt(F.encode(text, "UTF-8"), key, F.lit(mode), F.lit(padding))
     return base64_one_line(cipher)
 
 
-def decrypt_text(text: Column, key: bytes, mode: str = "ECB") -> Column:
+def decrypt_text(text: Column, key: Column, mode: str = "ECB") -> Column:
     """Inverse of :func:`encrypt_text`; NULL when the value does not decrypt."""
     mode = mode.upper()
     padding = "PKCS" if mode == "ECB" else "DEFAULT"
-    plain = F.try_aes_decrypt(F.unbase64(text), F.lit(key), F.lit(mode), F.lit(padding))
+    plain = F.try_aes_decrypt(F.unbase64(text), key, F.lit(mode), F.lit(padding))
     return F.decode(plain, "UTF-8")
-
-
-def encrypt_columns(df: DataFrame, columns: Iterable[str], key: bytes | str,
-                    mode: str = "ECB") -> DataFrame:
-    """Replace the named string columns by their encrypted Base64 form.
-
-    The key is checked before the plan is built, and hidden from plan output.
-    No shuffle: the rewrite is a projection.
-    """
-    raw = check_key(key)
-    hide_key(df.sparkSession, raw)
-    return df.withColumns({c: encrypt_text(F.col(c).cast("string"), raw, mode) for c in columns})

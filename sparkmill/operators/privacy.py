@@ -1,7 +1,7 @@
 """Patient and customer records: de-identification, merges and disclosure checks.
 
 De-identification is a projection (no shuffle).  Keys are checked before
-any plan is built and hidden from plan output.
+any plan is built and never appear in plans or logs.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmill.functions.crypto import check_key, encrypt_text, hide_key
+from sparkmill.functions.crypto import encrypt_text, secret
 from sparkmill.functions.parse import NUMBER
 from sparkmill.functions.text import strip_blanks
 from sparkmill.sources.records import PATIENT_FIELDS, parse_patient_csv, patient_lines
@@ -52,9 +52,8 @@ def deidentify(lines: DataFrame, key: bytes | str, positions: Sequence[int] = PR
     ``ECB`` (default) is deterministic, so equal values stay joinable; ``GCM``
     uses a random nonce per value.  Empty fields are encrypted too.
     """
-    raw = check_key(key)
-    hide_key(lines.sparkSession, raw)
-    return _rewrite(lines, positions, lambda c: encrypt_text(c, raw, mode))
+    hidden = secret(lines.sparkSession, key)
+    return _rewrite(lines, positions, lambda c: encrypt_text(c, hidden, mode))
 
 
 def redact(lines: DataFrame, positions: Sequence[int] = PROTECTED_POSITIONS,
@@ -66,9 +65,8 @@ def redact(lines: DataFrame, positions: Sequence[int] = PROTECTED_POSITIONS,
 def encrypt_customer_columns(customers: DataFrame, key: bytes | str,
                              columns: Sequence[str] = ("c_name", "c_mktsegment")) -> DataFrame:
     """Customers with the named columns AES-ECB encrypted; NULL stays NULL."""
-    raw = check_key(key)
-    hide_key(customers.sparkSession, raw)
-    return customers.withColumns({c: encrypt_text(F.col(c), raw) for c in columns}).select(
+    hidden = secret(customers.sparkSession, key)
+    return customers.withColumns({c: encrypt_text(F.col(c), hidden) for c in columns}).select(
         "c_custkey", "c_name", "c_nationkey", "c_acctbal", "c_mktsegment")
 
 

@@ -206,14 +206,21 @@ def run_ingest_patient_csv(spark: SparkSession, input_path: str, output_path: st
 
 
 def _latest_version(spark: SparkSession, table_path: str) -> tuple[DataFrame | None, int]:
+    """The newest finished version and its number, as listed in ``<table>.versions``."""
     try:
-        versions = spark.read.parquet(table_path)
+        last = spark.read.schema("version int").parquet(f"{table_path}.versions").agg(F.max("version")).first()[0]
     except AnalysisException as error:  # only a missing table is an empty one
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None, 0
-    last = versions.agg(F.max("version")).first()[0]
-    return versions.filter(F.col("version") == last).drop("version"), int(last)
+        last = None
+    return (spark.read.parquet(f"{table_path}/version={last}"), last) if last else (None, 0)
+
+
+def _write_version(table: DataFrame, table_path: str, version: int) -> None:
+    """Write a version and only then list it, so a stopped write is never read."""
+    write_table(table, f"{table_path}/version={version}")
+    spark = table.sparkSession
+    spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{table_path}.versions")
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
@@ -237,7 +244,7 @@ def run_merge_station_revisions(spark: SparkSession, input_path: str, table_path
     current, version = _latest_version(spark, table_path)
     candidates = parsed.accepted.withColumn("revision", W.revision_of(F.col("src_file")))
     merged = W.merge_station_days(candidates, current)
-    write_table(merged, f"{table_path}/version={version + 1}")
+    _write_version(merged, table_path, version + 1)
     return {"rows": _rows(spark, f"{table_path}/version={version + 1}"), "version": version + 1,
             "rejected": _quarantine(parsed.rejected, table_path, quarantine_path)}
 
@@ -246,24 +253,21 @@ def run_merge_patient_exports(spark: SparkSession, input_path: str, table_path:
                               quarantine_path: str | None = None) -> dict:
     """Upsert patient exports into the versioned patient table at ``table_path``.
 
-    The export files already merged are listed next to each version
-    (``_applied/version=<n>``); their lines are skipped, so re-applying the
-    same exports leaves the rows and version counts unchanged.
+    ``<table>.applied/version=<n>`` lists the lines that each version added.
+    Lines listed for the current version or an earlier one are skipped, so any
+    batching of the exports gives the same table and a line delivered twice
+    counts once.  The list is written before
+    the version it belongs to; after a stop in between, it is written again.
     """
     lines = _open(spark, input_path, table_path)
     parsed = REC.parse_patient_csv(lines)
     current, version = _latest_version(spark, table_path)
-    records = parsed.accepted
-    applied = None
+    records, place = parsed.accepted.dropDuplicates(["src_file", "byte_pos"]), ["src_file", "byte_pos"]
     if current is not None:
-        applied = spark.read.parquet(f"{table_path}/_applied/version={version}")
-        records = records.join(applied, "src_file", "left_anti")
-    merged = PV.merge_patient_exports(records, current)
-    write_table(merged, f"{table_path}/version={version + 1}")
-    files = records.select("src_file").distinct()
-    if applied is not None:
-        files = files.unionByName(applied).distinct()
-    write_table(files, f"{table_path}/_applied/version={version + 1}")
+        applied = spark.read.parquet(*[f"{table_path}.applied/version={v}" for v in range(1, version + 1)])
+        records = records.join(applied, place, "left_anti")
+    write_table(records.select(place), f"{table_path}.applied/version={version + 1}")
+    _write_version(PV.merge_patient_exports(records, current), table_path, version + 1)
     return {"rows": _rows(spark, f"{table_path}/version={version + 1}"), "version": version + 1,
             "rejected": _quarantine(parsed.rejected, table_path, quarantine_path)}
 

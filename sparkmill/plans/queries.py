@@ -428,9 +428,7 @@ def deidentify_patients_gcm(spark: SparkSession, root: str, key: bytes | str) ->
 
 def customer_segment_encryption(spark: SparkSession, root: str, key: bytes | str) -> DataFrame:
     """Customers with name and market segment AES-ECB encrypted."""
-    from sparkmill.functions.crypto import check_key
-    raw = check_key(key)
-    return PV.encrypt_customer_columns(load(spark, root, "customer"), raw)
+    return PV.encrypt_customer_columns(load(spark, root, "customer"), key)
 
 
 def merge_patient_exports(spark: SparkSession, root: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import line_table, rows_of
+from sparkmill.functions.crypto import decrypt_text, secret
 from sparkmill.operators import calls as C
 from sparkmill.operators import graph as G
 from sparkmill.operators import listens as L
@@ -104,6 +106,19 @@ def test_long_values_encrypt_without_line_breaks(spark):
     assert "\n" not in value and "\r" not in value and len(value.split(",")) == 9
 
 
+@pytest.mark.parametrize("mode", ["ECB", "GCM"])
+def test_only_protected_fields_change_and_all_decrypt(spark, mode):
+    # A patient row and a key made up for the test.
+    key, row = b"0123456789abcdef", "1,Ann,01/02/1990,5550100,a@example.test,000000000,F,Flu,60"
+    value = PV.deidentify(line_table(spark, ["h", row]), key, mode=mode).first()["value"]
+    sent, got = row.split(","), value.split(",")
+    plain = spark.createDataFrame([(v,) for v in got], "v string").select(decrypt_text(F.col("v"), secret(spark, key), mode))
+    back = [r[0] for r in plain.collect()]
+    for i in range(9):
+        assert (back[i] if i + 1 in PV.PROTECTED_POSITIONS else got[i]) == sent[i]
+        assert (got[i] == sent[i]) == (i + 1 not in PV.PROTECTED_POSITIONS)
+
+
 def test_key_length_is_checked_before_reading(spark):
     lines = line_table(spark, ["h", "1,a,b,c,d,e,M,f,7"])
     with pytest.raises(ValueError):

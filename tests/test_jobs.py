@@ -149,3 +149,42 @@ def test_strict_seconds_and_exact_small_means(spark):
     assert tuple(row.first()) == (False, True)
     small = spark.createDataFrame([("1e-12",), ("3e-12",)], "t string")
     assert small.select(exact_mean(F.col("t"), F.col("t").cast("double"))).first()[0] == 2e-12
+
+
+def _patients(spark, path, rows):
+    spark.createDataFrame(rows, "src_file string, byte_pos long, value string").write.parquet(path)
+    return path
+
+
+def test_patient_file_may_arrive_in_parts_and_a_stopped_merge_is_repeated(spark, scratch, monkeypatch):
+    # Patient rows made up for the test.
+    row = lambda i, at: ("a.csv", at, f"{i},A,01/01/1990,5,e,9,F,flu,60")
+    one = _patients(spark, f"{scratch}/one", [("a.csv", 0, "header"), row(1, 7), row(2, 50)])
+    two = _patients(spark, f"{scratch}/two", [row(2, 50), row(3, 90), row(1, 130)])
+    table = f"{scratch}/patients"
+    jobs.run_merge_patient_exports(spark, one, table)
+
+    write, stopped = jobs.write_table, []
+    def stop(df, path):
+        if path == f"{table}/version=2" and not stopped:
+            stopped.append(path)
+            raise RuntimeError("stopped")
+        write(df, path)
+    monkeypatch.setattr(jobs, "write_table", stop)
+    with pytest.raises(RuntimeError):
+        jobs.run_merge_patient_exports(spark, two, table)
+    jobs.run_merge_patient_exports(spark, two, table)
+    got = jobs.read_current(spark, table).select("patient_id", "n_versions").collect()
+    assert sorted(map(tuple, got)) == [(1, 2), (2, 1), (3, 1)]
+
+
+def test_unreadable_table_stops_a_merge(spark, scratch):
+    source = _patients(spark, f"{scratch}/one", [("a.csv", 7, "1,A,01/01/1990,5,e,9,F,flu,60")])
+    table = f"{scratch}/patients"
+    jobs.run_merge_patient_exports(spark, source, table)
+    for part in glob.glob(f"{table}/version=1/*.parquet"):
+        with open(part, "wb") as fh:
+            fh.write(b"not a table")
+    with pytest.raises(Exception):
+        jobs.run_merge_patient_exports(spark, source, table)
+    assert spark.read.parquet(f"{table}.versions").count() == 1

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import contextlib
 import io
+import subprocess
+import sys
+from pathlib import Path
 
 from conftest import data_dir
 from sparkmill.plans import queries
@@ -59,3 +62,25 @@ def test_distinct_listeners_shuffle_on_track_and_user_first(spark):
 def test_patient_headers_are_filtered_at_the_scan(spark):
     text = _formatted(queries.ingest_patient_csv(spark, data_dir("sf0.01")))
     assert "PushedFilters: [IsNotNull(byte_pos), Not(EqualTo(byte_pos,0))]" in text
+
+
+def test_event_log_never_holds_the_key(scratch):
+    # Runs in a session of its own, since the event log is set when Spark starts.
+    code = """
+import sys
+from pyspark.sql import SparkSession
+from sparkmill.operators.privacy import deidentify
+spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+         .config("spark.eventLog.enabled", "true").config("spark.eventLog.compress", "false")
+         .config("spark.eventLog.dir", "file://" + sys.argv[1]).getOrCreate())
+lines = spark.createDataFrame([("f", 9, "1,a,b,c,d,e,F,f,7")], "src_file string, byte_pos long, value string")
+assert deidentify(lines, b"0123456789abcdef").count() == 1
+deidentify(lines, b"0123456789abcdef").write.parquet(sys.argv[1] + "/out")
+spark.stop()
+"""
+    subprocess.run([sys.executable, "-c", code, scratch], check=True, timeout=300, cwd=Path(__file__).parents[1])
+    logs = [f.read_text(errors="replace") for f in Path(scratch).rglob("*") if f.is_file() and "/out/" not in str(f)]
+    log = "".join(logs)
+    assert "aes_encrypt" in log.lower() or "aesencrypt" in log.lower()
+    for shown in ("0123456789abcdef", b"0123456789abcdef".hex(), "MDEyMzQ1Njc4OWFiY2RlZg"):
+        assert shown not in log.replace(" ", "").replace("\n", "")

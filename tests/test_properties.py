@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conftest import line_table, rows_of
-from sparkmill.functions.crypto import decrypt_text, encrypt_text
+from sparkmill.functions.crypto import decrypt_text, encrypt_text, secret
 from sparkmill.operators import calls as C
 from sparkmill.operators import graph as G
 from sparkmill.operators import listens as L
@@ -153,7 +153,7 @@ def test_listen_parser_partitions_every_line(spark, lines):
 @SLOW
 @given(st.lists(st.text(max_size=70), min_size=1, max_size=10), st.sampled_from(["ECB", "GCM"]))
 def test_encryption_round_trip(spark, values, mode):
-    key = b"0123456789abcdef0123456789abcdef"
+    key = secret(spark, b"0123456789abcdef0123456789abcdef")
     df = spark.createDataFrame([(v,) for v in values], "v string")
     enc = df.select("v", encrypt_text(F.col("v"), key, mode).alias("c"))
     back = enc.select("v", "c", decrypt_text(F.col("c"), key, mode).alias("d")).collect()
