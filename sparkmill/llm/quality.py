@@ -34,6 +34,17 @@ def text_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([text, np.repeat(np.arange(len(texts)), marks.counts())]))
 
 
+def _sample_terms(sample: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Text view of a whole sample, a slice at a time to keep memory small."""
+    keys, texts, before = [], [], 0
+    for batch in slices(iter(sample.to_batches())):
+        key, text = text_view(batch.column("text"))
+        keys.append(key)
+        texts.append(text + before)
+        before += batch.num_rows
+    return np.concatenate(keys or [np.zeros(0, np.uint64)]), np.concatenate(texts or [np.zeros(0, np.int64)])
+
+
 def page_view(facts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed facts of each page."""
     return (facts.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64),
@@ -89,7 +100,7 @@ def score_quality(documents: DataFrame, labelled: DataFrame, facts: list[Column]
     others = (documents.filter(F.octet_length("text").between(1, BYTES)).select("text", hashed, F.lit(None).cast("int").alias("quality"))
               .orderBy(F.xxhash64("text", F.lit(1)), "text").limit(UNLABELLED))
     sample = known.unionByName(others).toArrow()
-    views = [text_view(sample.column("text").combine_chunks()), page_view(sample.column("facts").combine_chunks())]
+    views = [_sample_terms(sample), page_view(sample.column("facts").combine_chunks())]
     model = documents.sparkSession.sparkContext.broadcast(
         co_train(views, sample.column("quality").cast(pa.float64()).to_numpy()))
 
