@@ -68,14 +68,25 @@ class Entries(NamedTuple):
             ["bucket", "keys", "places", "owners", "first"])
 
 
-def entries(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of a bucket, their owners, and their places counted from the owner's first."""
-    keys, owners, places = [], [], []
+def owned_entries(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of a bucket, the number of each one's owner, their places counted from the owner's first, and the owners.
+
+    Owners stand once for each slice, not once for each key, so wide ones take little memory.
+    """
+    keys, which, places, owners, known = [], [], [], [], 0
     for k, p, o, f in zip(*(bucket.column(c).to_pylist() for c in ("keys", "places", "owners", "first"))):
         own, first = _unpack(p), _unpack(f)
         at = np.searchsorted(first, own, "right") - 1
-        keys.append(np.frombuffer(k, np.uint64))
         owner = np.frombuffer(o, np.int64)
-        owners.append((owner if len(owner) == len(first) else owner.reshape(len(first), -1))[at])
+        keys.append(np.frombuffer(k, np.uint64))
+        which.append(at + known)
         places.append(own - first[at])
-    return np.concatenate(keys), np.concatenate(owners), np.concatenate(places)
+        owners.append(owner if len(owner) == len(first) else owner.reshape(len(first), -1))
+        known += len(first)
+    return np.concatenate(keys), np.concatenate(which), np.concatenate(places), np.concatenate(owners)
+
+
+def entries(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of a bucket, their owners, and their places counted from the owner's first."""
+    keys, which, places, owners = owned_entries(bucket)
+    return keys, owners[which], places
