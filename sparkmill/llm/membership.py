@@ -31,3 +31,8 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """False where a key is surely not in the table."""
     bit = (keys >> np.uint64(64 - BITS)).astype(np.int64)
     return (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+
+
+def coarse(keys: np.ndarray) -> np.ndarray:
+    """Keys without the bits that a filter ignores."""
+    return keys >> np.uint64(64 - BITS) << np.uint64(64 - BITS)
