@@ -10,8 +10,8 @@ after each round in the session's checkpoint directory (or a caller-given
 state folder, from which a stopped run resumes), so lineage stays short and
 a lost executor costs at most one round.
 
-Hub vertices make the join keys skewed; adaptive execution splits skewed
-join partitions, and all per-vertex minima are partial aggregations.
+All per-vertex minima are partial aggregations, but the joins on hub vertices
+are not split: one task handles the edges of a hub.
 """
 
 from __future__ import annotations
@@ -75,15 +75,15 @@ def graph_input_report(lines: DataFrame) -> DataFrame:
     """
     parsed = parse_adjacency(lines)
     acc = parsed.accepted
-    t = tokens("value")
-    malformed = F.exists(F.transform(t, lambda x: to_long(x)), lambda x: x.isNull())
-    self_loops = F.size(F.filter(F.transform(t, lambda x: to_long(x)),
-                                 lambda x, i: (i > 0) & (x == to_long(F.get(t, 0)))))
-    per_line = lines.select(
+    # The one-element generator splits and parses each line once, not once per neighbour.
+    ids = lines.select(F.explode(F.array(F.transform(tokens("value"), to_long))).alias("ids"))
+    malformed = F.exists("ids", lambda x: x.isNull())
+    self_loops = F.size(F.filter("ids", lambda x, i: (i > 0) & (x == F.get("ids", F.lit(0)))))
+    per_line = ids.select(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.size(t) == 0).alias("n_blank"),
-        F.count_if((F.size(t) > 0) & malformed).alias("n_malformed"),
-        F.sum(F.when((F.size(t) > 0) & ~malformed, self_loops).otherwise(0)).alias("n_self_loops"))
+        F.count_if(F.size("ids") == 0).alias("n_blank"),
+        F.count_if((F.size("ids") > 0) & malformed).alias("n_malformed"),
+        F.sum(F.when((F.size("ids") > 0) & ~malformed, self_loops).otherwise(0)).alias("n_self_loops"))
     pairs = acc.select(F.col("vertex").alias("a"), F.explode("neighbours").alias("b"))
     n_repeated = (acc.groupBy("vertex").agg(F.count(F.lit(1)).alias("c"))
                   .agg(F.count_if(F.col("c") >= 2))).scalar()

@@ -158,15 +158,17 @@ def run_component_count(spark: SparkSession, input_path: str, output_path: str,
 
 
 def run_component_labels(spark: SparkSession, input_path: str, output_path: str,
-                         state_path: str | None = None, max_rounds: int = G.DEFAULT_MAX_ROUNDS) -> dict:
-    """The ``id, component`` table as Parquet, resumable like :func:`run_component_count`."""
+                         state_path: str | None = None, max_rounds: int = G.DEFAULT_MAX_ROUNDS,
+                         quarantine_path: str | None = None) -> dict:
+    """The ``id, component`` table as Parquet, resumable like :func:`run_component_count`;
+    malformed lines are quarantined."""
     lines = _open(spark, input_path, output_path)
     parsed = REC.parse_adjacency(lines)
     labels = G.connected_components(G.vertex_ids(parsed.accepted), G.adjacency_edges(parsed.accepted),
                                     state_dir=state_path or f"{output_path}.state", max_rounds=max_rounds)
-    out = labels
-    write_table(out, output_path)
-    return {"rows": _rows(spark, output_path)}
+    write_table(labels, output_path)
+    return {"rows": _rows(spark, output_path),
+            "rejected": _quarantine(parsed.rejected, output_path, quarantine_path)}
 
 
 def _ingest(parsed: REC.Parsed, output_path: str, quarantine_path: str | None, cols: list[str]) -> dict:

@@ -95,6 +95,13 @@ def test_components_fail_at_round_limit_then_resume(spark, scratch):
     assert _text(out) == ["2"]
 
 
+def test_component_labels_set_malformed_lines_aside(spark, scratch):
+    src = _table(spark, scratch, ["1 2", "3 x", "3 4"])
+    out = os.path.join(scratch, "labels")
+    assert jobs.run_component_labels(spark, src, out) == {"rows": 4, "rejected": 1}
+    assert [r.value for r in spark.read.parquet(f"{out}.quarantine").collect()] == ["3 x"]
+
+
 def test_merge_patient_exports_is_idempotent(spark, scratch):
     # Patient rows made up for the test.
     src = _table(spark, scratch, ["header", "1,A,01/01/1990,5,e,9,F,flu,60", "1,A,01/01/1990,6,e,9,F,flu,61",
