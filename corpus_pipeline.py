@@ -18,16 +18,29 @@ from sparkmill.llm.store import saved
 from sparkmill.llm.vocabulary import tokenizer_file
 
 
+#: Key of each row.  Ids may be missing or repeated, so stages tell documents apart by this column.
+ROW = "corpus_row"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of each row, written down so that every read finds the same one."""
+    if ROW in docs.columns:
+        return docs
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognised."""
-    unknown = identify_languages(docs, docs).filter(F.col("lang_pred") == UNKNOWN)
-    return docs.join(unknown.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents in which no language is recognised, and give each other row its key."""
+    found = identify_languages(docs, docs, whole=True).filter(F.col("lang_pred") != UNKNOWN)
+    return found.select(*(c for c in docs.columns if c != ROW), F.monotonically_increasing_id().alias(ROW))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near-duplicates."""
-    copies = similar_documents(docs).filter("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of each class of near-duplicates; missing ids come last."""
+    docs = keyed(docs)
+    key = F.struct(F.when(F.col("doc_id").isNull(), 1).alias("missing"), "doc_id", ROW)
+    copies = similar_documents(docs.select(key.alias("doc_id"), "text")).filter("component_id <> doc_id")
+    return docs.join(copies.select(f"doc_id.{ROW}"), ROW, "left_anti").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +54,10 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten words or more of a benchmark item."""
-    hit = find_benchmark_text(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).filter("n_hit > 0")
-    return docs.join(hit.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    docs = keyed(docs)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    hit = find_benchmark_text(docs.select(F.col(ROW).alias("doc_id"), "text"), benchmark).filter("n_hit > 0")
+    return docs.join(hit.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

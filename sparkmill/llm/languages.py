@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from sparkmill.llm.words import ALPHANUMERIC, find_words, slices, span_hasher
 
@@ -117,8 +118,8 @@ def train(features: list[np.ndarray], labels: np.ndarray, n: int, rounds: int =
     return weights, moves
 
 
-def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every document.
+def identify_languages(documents: DataFrame, labelled: DataFrame, whole: bool = False) -> DataFrame:
+    """``doc_id, lang_pred, score`` for every document; if ``whole``, all columns of ``documents`` stay beside.
 
     ``labelled`` (``doc_id, text, lang``) teaches the languages; at most 300
     documents of each, of at most 20 kB, are read for that.  ``lang_pred`` is
@@ -149,9 +150,12 @@ def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
                 best = np.where(known, share.argmax(1), -1)
                 score = np.where(known, np.clip(share.max(1), 0, 1), 0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([names[k] if k >= 0 else UNKNOWN for k in best]), pa.array(score)],
-                ["doc_id", "lang_pred", "score"])
+                [*(batch.column(c) for c in kept), pa.array([names[k] if k >= 0 else UNKNOWN for k in best], pa.string()),
+                 pa.array(score)], [*kept, "lang_pred", "score"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
+    others = [c for c in documents.columns if c != "text"] if whole else ["doc_id"]
+    kept = ["others", "text"] if whole else ["others"]
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters")
-    return documents.select("doc_id", "text", letters).mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+    given = documents.select(F.struct(*others).alias("others"), "text", letters)
+    kind = StructType([*given.select(*kept).schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return given.mapInArrow(run, kind).select(*(F.col("others").getField(c).alias(c) for c in others), *kept[1:], "lang_pred", "score")
