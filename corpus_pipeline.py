@@ -30,8 +30,11 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognised, and give each other row its key."""
-    found = identify_languages(docs, docs, whole=True).filter(F.col("lang_pred") != UNKNOWN)
+    """Drop documents without any language, and give each other row its key.
+
+    Where the labels teach no language, every text gets ``und``; texts with letters stay even then.
+    """
+    found = identify_languages(docs, docs, whole=True).filter((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}"))
     return found.select(*(c for c in docs.columns if c != ROW), F.monotonically_increasing_id().alias(ROW))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -42,6 +43,11 @@ def test_languages_are_judged_by_row(spark, docs):
     assert left(pipeline.known_language(spark, docs, "")) == expected(8, 9)
 
 
+def test_documents_stay_where_no_language_is_labelled(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert left(pipeline.known_language(spark, unlabelled, "")) == expected(8, 9)
+
+
 def test_near_duplicates_are_dropped_by_row(spark, docs):
     assert left(pipeline.one_of_each(spark, docs, "")) == expected(7)
 
