@@ -59,6 +59,24 @@ def test_languages(corpus):
     assert {r.lang_pred for r in identify_languages(corpus, corpus.limit(0)).collect()} == {"und"}
 
 
+def test_languages_with_only_short_or_long_texts_and_without_spaces(spark):
+    """Invented languages: short texts only, long texts only, and two scripts whose runs differ only inside."""
+    rng = random.Random(5)
+    ending = lambda lang: "".join(rng.choices("abdeglmnorstu", k=rng.randint(1, 5))) + rng.choice(ENDINGS[lang])
+    inside = lambda own: "天地人" + "".join(rng.choices(own, k=30)) + "天地人"
+    made = {"aa": lambda: " ".join(ending("aa") for _ in range(40)), "bb": lambda: " ".join(ending("bb") for _ in range(9)),
+            "cc": lambda: " ".join(ending("cc") for _ in range(4000)), "dd": lambda: inside("山川田木水火"), "ee": lambda: inside("あいうえおか")}
+    count = {"aa": 300, "bb": 40, "cc": 4, "dd": 40, "ee": 40}
+    known = [(text(), lang) for lang, text in made.items() for _ in range(count[lang])]
+    assert min(len(t) for t, lang in known if lang == "cc") > 20_000
+    rows = [(i, made[lang](), lang) for i, lang in enumerate(sorted(made) * 10)]
+    found = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"),
+                               spark.createDataFrame(known, "text string, lang string"))
+    predicted = {r.doc_id: r.lang_pred for r in found.collect()}
+    for lang in made:
+        assert np.mean([predicted[i] == lang for i, _, own in rows if own == lang]) >= 0.9, lang
+
+
 def test_toxic_pairs_of_words(corpus):
     found = {r.doc_id: r.predicted for r in score_toxicity(corpus, corpus.filter("doc_id % 4 <> 2")).collect()}
     held_out = corpus.filter("doc_id % 4 = 2 and doc_id < 1500").collect()
