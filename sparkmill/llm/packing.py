@@ -9,7 +9,7 @@ places.  The plan's size depends on the capacity, not on the corpus.
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
 
@@ -23,8 +23,11 @@ from sparkmill.llm.vocabulary import lower_letters, vocabulary
 from sparkmill.llm.words import slices
 from sparkmill.operators.positions import running_before
 
-#: Steps that the search for one sequence's filling may take beyond best fit.
-SEARCH_STEPS = 3000
+#: Steps that the search for one sequence's fillings may take, and fillings without waste that end it.
+SEARCH_STEPS, ENOUGH = 3000, 8
+
+#: Sequences that the search may fill, tried ones included, beyond one for each length.
+TRIES = 2000
 
 #: Blocks that pieces of one length are numbered in, so that no task holds them all.
 BLOCKS = 1024
@@ -65,63 +68,99 @@ def best_fit(counts: dict[int, int], capacity: int) -> Plan:
     return [x for group in groups.values() for x in group]
 
 
-def _complete(room: int, lengths: list[int], left: Counter) -> tuple[int, ...]:
-    """The filling of ``room`` that wastes least, larger pieces first.
+def _fillings(room: int, lengths: list[int], left: Counter, spare: int) -> list[tuple[int, ...]]:
+    """Undominated fillings of ``room`` that waste at most ``spare``, least waste first.
 
-    Larger pieces dominate smaller ones that they could hold, so depth-first
-    search from the largest fitting length meets undominated fillings first.
-    Branches that can't beat the least waste so far are cut, and an exact
-    filling ends the search.
+    A filling is dominated if a free piece fits in its waste, or in place of a
+    smaller piece: swapping the two never costs a sequence.  Depth-first
+    search from the largest fitting length meets good fillings first.
     """
-    best, waste, steps = (), room, SEARCH_STEPS
-
-    def search(chosen: tuple[int, ...], room: int, top: int) -> None:
-        nonlocal best, waste, steps
-        if room < waste:
-            best, waste = chosen, room
-        if left[room] > chosen.count(room) and (not chosen or room <= chosen[-1]):
-            best, waste = (*chosen, room), 0
-        i = min(top, bisect_left(lengths, room + 1) - 1)
-        while i >= 0 and waste and steps > 0:
-            length = lengths[i]
-            steps -= 1
-            if left[length] > chosen.count(length):
-                search((*chosen, length), room - length, i)
-            i -= 1
-
-    search((), room, len(lengths) - 1)
-    return best
-
-
-def fill_sequences(counts: dict[int, int], capacity: int) -> Plan:
-    """Pack ``counts`` (length to number of pieces) into few sequences.
-
-    The best-fit packing is the incumbent.  Unless it already meets the lower
-    bound, bin completion builds sequences around the largest piece left, each
-    filled with least waste and repeated as often as the counts allow; it is
-    given up once its waste rules out a saving.
+    found: list[tuple[int, tuple[int, ...]]] = []
+    chosen: list[int] = []
+    rooms, at, exact = [room], [len(lengths)], 0
+
+    def dominated(waste: int) -> bool:
+        return any(left[k] > chosen.count(k) for x in {0, *chosen}
+                   for k in lengths[bisect_right(lengths, x):bisect_right(lengths, x + waste)])
+
+    for step in range(SEARCH_STEPS):
+        if at[-1] == len(lengths):  # reached for the first time
+            if rooms[-1] <= spare and not dominated(rooms[-1]):
+                found.append((rooms[-1], tuple(chosen)))
+                exact += not rooms[-1]
+            top = bisect_right(lengths, chosen[-1]) if chosen else len(lengths)
+            at[-1] = min(top, bisect_right(lengths, rooms[-1]))
+        at[-1] -= 1
+        if at[-1] < 0:
+            at.pop(), rooms.pop()
+            if not at or exact >= ENOUGH:
+                break
+            chosen.pop()
+        elif left[length := lengths[at[-1]]] > chosen.count(length):
+            chosen.append(length)
+            rooms.append(rooms[-1] - length)
+            at.append(len(lengths))
+    return [filling for _, filling in sorted(found, key=lambda x: x[0])]
+
+
+def _repacked(counts: dict[int, int], capacity: int, spare: int) -> Plan | None:
+    """A packing that wastes at most ``spare``, by bin completion, or None if none was found.
+
+    Sequences are built around the largest piece left.  Each filling is repeated
+    as often as the counts allow, or else used once; where the waste rules out
+    a saving, the last choice is taken back and the next one tried.
     """
-    incumbent = best_fit(counts, capacity)
-    n, total = sum(times for _, times in incumbent), sum(k * c for k, c in counts.items())
-    spare = (n - 1) * capacity - total
-    if spare < 0:
-        return incumbent
     left, lengths, plan = Counter(counts), sorted(counts), []
-    while lengths:
+
+    def choices() -> Iterator[tuple[Counter, int, int]]:
         largest = lengths[-1]
         left[largest] -= 1
-        filling = Counter((largest, *_complete(capacity - largest, lengths, left)))
+        found = [Counter((largest, *f)) for f in _fillings(capacity - largest, lengths, left, spare)]
         left[largest] += 1
-        times = min(left[k] // c for k, c in filling.items())
-        spare -= times * (capacity - sum(k * c for k, c in filling.items()))
-        if spare < 0 and sum(left[k] for k in lengths) > sum(filling.values()) * times:
-            return incumbent
-        plan.append((dict(filling), times))
+        most = [min(left[k] // c for k, c in f.items()) for f in found]
+        waste = [capacity - sum(k * c for k, c in f.items()) for f in found]
+        return iter([(f, times, times * w) for f, m, w in zip(found, most, waste)
+                     for times in sorted({m, 1}, reverse=True) if times * w <= spare])
+
+    def take(filling: Counter, times: int) -> None:
         for k, c in filling.items():
-            left[k] -= c * times
+            before, left[k] = left[k], left[k] - c * times
             if not left[k]:
                 del lengths[bisect_left(lengths, k)]
-    return min(incumbent, plan, key=lambda p: sum(times for _, times in p))
+            elif not before:
+                insort(lengths, k)
+
+    open_choices = [choices()]
+    for _ in range(TRIES + len(counts)):
+        while (choice := next(open_choices[-1], None)) is None:
+            open_choices.pop()
+            if not open_choices:
+                return None
+            filling, times, waste = plan.pop()
+            take(filling, -times)
+            spare += waste
+        plan.append(choice)
+        take(*choice[:2])
+        spare -= choice[2]
+        if not lengths:
+            return [(dict(filling), times) for filling, times, _ in plan]
+        open_choices.append(choices())
+    return None
+
+
+def fill_sequences(counts: dict[int, int], capacity: int) -> Plan:
+    """Pack ``counts`` (length to number of pieces) into few sequences.
+
+    The best-fit packing is the first incumbent.  Until it meets the lower
+    bound, a search tries to save a sequence, within a bounded number of tries.
+    """
+    incumbent, total = best_fit(counts, capacity), sum(k * c for k, c in counts.items())
+    while (spare := (sum(times for _, times in incumbent) - 1) * capacity - total) >= 0:
+        better = _repacked(counts, capacity, spare)
+        if not better:
+            break
+        incumbent = better
+    return incumbent
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:

@@ -89,3 +89,9 @@ def test_completion_beats_best_fit():
     """Best fit needs four sequences here; three hold all pieces."""
     counts = {6: 1, 5: 2, 4: 2, 3: 2}
     assert sum(t for _, t in fill_sequences(counts, 10)) == 3
+
+
+def test_search_takes_choices_back():
+    """The least waste around the largest piece leads to four sequences here; three suffice."""
+    counts = dict.fromkeys([400, 371, 359, 347, 330, 323, 310, 290, 270], 1)
+    assert sum(t for _, t in fill_sequences(counts, 1000)) == 3
