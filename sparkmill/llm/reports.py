@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from sparkmill.llm.decontamination import find_benchmark_text
 from sparkmill.llm.languages import identify_languages
+from sparkmill.llm.minhash import near_duplicate_classes
+from sparkmill.llm.negatives import mine_negatives
 from sparkmill.llm.packing import pack_documents
 from sparkmill.llm.quality import score_quality
 from sparkmill.llm.repeats import remove_repeats
@@ -53,6 +55,11 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return similar_documents(_table(spark, root, "documents").select("doc_id", "text"))
 
 
+def near_duplicates_by_minhash(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's class of near-duplicates in runs of two words, and the document to keep of each."""
+    return near_duplicate_classes(_table(spark, root, "documents"))
+
+
 def _remainder(divisor: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
 
@@ -72,14 +79,25 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", "predicted")
 
 
-def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """The five best inner products of every fiftieth vector, in steps of 1/256."""
+def in_steps(embeddings: DataFrame) -> DataFrame:
+    """Complete and finite embeddings as integer ``vector``, in steps of 1/256."""
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = _table(spark, root, "embeddings").filter(F.col("vec_id").isNotNull() & finite).select("vec_id", scaled.alias("vector"))
+    return embeddings.filter(F.col("vec_id").isNotNull() & finite).withColumn("vector", scaled)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector."""
+    vectors = in_steps(_table(spark, root, "embeddings")).select("vec_id", "vector")
     return nearest(vectors, vectors.filter("vec_id % 50 = 0"))
 
 
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Negatives close to the positives of every hundredth vector."""
+    vectors = in_steps(embeddings).filter("label is not null").select("vec_id", "label", "vector")
+    return mine_negatives(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document from its text, and its source, language and length."""
     documents = _table(spark, root, "documents")
