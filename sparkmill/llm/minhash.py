@@ -7,9 +7,10 @@ together, whole signatures sort out chance meetings, and the sets themselves
 confirm every link.  Links are joined into classes by alternating large-star
 and small-star steps.
 
-Sets meet in two passes.  First each one is compared with the least and the
-greatest set of its bands only, which connects large groups of copies by few
-comparisons.  Then sets that share a band but no class yet are compared.
+Large groups of copies are connected by few comparisons.  First each set is
+compared with the least and the greatest set of its bands.  Then sets look for
+the closest one of another class in their bands, as long as that links many.
+At last all sets that share a band but no class are compared.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ BANDS, ROWS = 64, 7
 #: Agreement of signatures below which a pair is not compared further: 6.5 standard deviations under the limit.
 MARGIN = 6.5
 
+#: Sets look for their closest partners again while at least this share of them finds a link.
+AGAIN = 0.02
+
 #: Sets of a band that are compared in one task.
 BLOCK = 1024
 
@@ -66,6 +70,27 @@ def _signature(least: np.ndarray) -> bytes:
     return ((least * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8).tobytes()
 
 
+def _parities(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of elements falls into each of about four parts per element.
+
+    Sets differ in at least as many elements as these bits.
+    """
+    parts = 1 << max(3, (4 * len(shingles) - 1).bit_length())
+    count = np.bincount((shingles & np.uint64(parts - 1)).astype(np.int64), minlength=parts)
+    return np.packbits((count & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def _differing(x: bytes, y: bytes) -> int:
+    """Elements in which two sets differ at least, by their parities."""
+    size, a, b = 8 * max(len(x), len(y)), int.from_bytes(x, "little"), int.from_bytes(y, "little")
+    if len(x) < len(y):
+        a, b = b, a
+    while size > 8 * min(len(x), len(y)):
+        size //= 2
+        a = (a >> size) ^ (a & ((1 << size) - 1))
+    return (a ^ b).bit_count()
+
+
 def _wanted(percent: int) -> float:
     """Share of equal signature bytes that pairs of ``percent`` similarity practically always reach."""
     s = percent / 100
@@ -93,9 +118,9 @@ def _name(shingles: np.ndarray) -> int:
 
 
 def _described(documents: DataFrame, words: int) -> DataFrame:
-    """``doc_id, node, n, keys, signature`` of every document.
+    """``doc_id, node, n, keys, signature, parities`` of every document.
 
-    Texts without words have no node.  Only the first of equal sets in a slice of documents carries keys and signature.
+    Texts without words have no node.  Only the first of equal sets in a slice of documents carries the last three.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=SLICE):
@@ -103,18 +128,18 @@ def _described(documents: DataFrame, words: int) -> DataFrame:
             for own in shingle_sets(batch.column("text"), words):
                 node = _name(own) if len(own) else None
                 if node is None or node in seen:
-                    rows.append((node, len(own), None, None))
+                    rows.append((node, len(own), None, None, None))
                     continue
                 seen.add(node)
                 least = minima(own)
-                rows.append((node, len(own), band_keys(least), _signature(least)))
-            kinds = pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()
+                rows.append((node, len(own), band_keys(least), _signature(least), _parities(own)))
+            kinds = pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary()
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],
-                                             ["doc_id", "node", "n", "keys", "signature"])
+                                             ["doc_id", "node", "n", "keys", "signature", "parities"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, node long, n long, keys array<long>, signature binary")
+        run, f"doc_id {kind}, node long, n long, keys array<long>, signature binary, parities binary")
 
 
 def _sets_of(documents: DataFrame, words: int, nodes: DataFrame) -> DataFrame:
@@ -174,11 +199,11 @@ def _labels(links: DataFrame) -> DataFrame:
     return saved(connected_components(ends, links).withColumnRenamed("id", "node"), "minhash-classes")
 
 
-def _across(members: DataFrame, percent: int) -> DataFrame:
+def _across(members: DataFrame, percent: int, closest: bool) -> DataFrame:
     """``a, b``: sets of different classes that share a band and agree well enough.
 
-    ``members`` has ``key, node, component, signature``.  A band that many sets share is split into
-    blocks, and pairs of blocks are spread over tasks.
+    ``members`` has ``key, node, n, component, signature, parities``.  With ``closest``, each set only meets the one that
+    agrees best.  A band that many sets share is split into blocks, and pairs of blocks are spread over tasks.
     """
     per_key = members.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("p"), F.max("component").alias("q"))
     mixed = saved(members.join(per_key.filter("p <> q").select("key", "size"), "key"), "mixed-bands")
@@ -186,26 +211,42 @@ def _across(members: DataFrame, percent: int) -> DataFrame:
     own, last = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)), F.ceil(F.col("size") / BLOCK) - 1
     meeting = F.transform(F.sequence(F.lit(0).cast("long"), last),
                           lambda x: F.struct(F.least(x, own).alias("low"), F.greatest(x, own).alias("high")))
-    placed = mixed.select("key", "node", "component", "signature", own.alias("own"), F.inline(meeting)).withColumn(
+    placed = mixed.select("key", "node", "n", "component", "signature", "parities", own.alias("own"), F.inline(meeting)).withColumn(
         "bucket", F.pmod(F.xxhash64("key", "low", "high"), F.lit(buckets)))
 
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(c, "ascending") for c in ("key", "low", "high")])
-        key, low, high, own, node, component = (rows.column(c).to_numpy() for c in ("key", "low", "high", "own", "node", "component"))
+        key, low, high, own, node, n, component = (
+            rows.column(c).to_numpy() for c in ("key", "low", "high", "own", "node", "n", "component"))
         signature = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(-1, len(_FACTORS))
+        parities = rows.column("parities").to_pylist()
         new = np.append(True, (key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1]))
-        end, found = np.append(np.flatnonzero(new)[1:], len(key))[np.cumsum(new) - 1], []
+        begin, end = np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(key))
+        group, found = np.cumsum(new) - 1, {}
         for i in range(len(key)):
-            rest = slice(i + 1, end[i])
+            first = begin[group[i]] if closest else i + 1
+            rest = slice(first, end[group[i]])
             # Pairs within a block are compared where the block meets itself.
-            other = np.flatnonzero((component[rest] != component[i]) & ((own[rest] != own[i]) | (low[i] == high[i]))) + i + 1
-            if len(other):
-                fit = other[(signature[other] == signature[i]).mean(1) >= _wanted(percent)]
-                found.append(np.stack([np.minimum(node[fit], node[i]), np.maximum(node[fit], node[i])], 1))
-        pairs = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *found]), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    return placed.groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
+            other = np.flatnonzero((component[rest] != component[i]) & ((own[rest] != own[i]) | (low[i] == high[i]))) + first
+            if not len(other):
+                continue
+            same = (signature[other] == signature[i]).mean(1)
+            if closest:
+                best = int(same.argmax())
+                if same[best] >= _wanted(percent):
+                    found[node[i]] = max(found.get(node[i], (0, 0)), (same[best], node[other[best]]))
+                continue
+            for j in other[same >= _wanted(percent)].tolist():
+                if (100 + percent) * _differing(parities[i], parities[j]) <= (100 - percent) * (n[i] + n[j]):
+                    found[min(node[i], node[j]), max(node[i], node[j])] = 1.0, 0
+        pairs = [(a, b, s) for a, (s, b) in found.items()] if closest else [(*pair, 1.0) for pair in found]
+        return pa.table({c: pa.array(v, k) for c, v, k in zip(
+            ("a", "b", "same"), zip(*pairs) if pairs else [[]] * 3, (pa.int64(), pa.int64(), pa.float64()))})
+
+    found = placed.groupBy("bucket").applyInArrow(compare, "a long, b long, same double")
+    if closest:
+        found = found.groupBy("a").agg(F.max_by("b", "same").alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return found.select("a", "b").distinct()
 
 
 def near_duplicate_classes(documents: DataFrame, words: int = 2, percent: int = 80) -> DataFrame:
@@ -225,18 +266,27 @@ def near_duplicate_classes(documents: DataFrame, words: int = 2, percent: int =
     banded = keyed.select("node", F.explode("keys").alias("key"))
     ends = banded.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("greatest")).filter("least <> greatest")
     shared = saved(banded.join(ends, "key").distinct(), "shared-bands")
-    signatures = saved(keyed.join(shared.select("node").distinct(), "node", "left_semi").select("node", "signature")
-                       .dropDuplicates(["node"]), "shared-signatures")
+    signatures = saved(keyed.join(shared.select("node").distinct(), "node", "left_semi")
+                       .select("node", "n", "signature", "parities").dropDuplicates(["node"]), "shared-signatures")
     sets = saved(_sets_of(documents, words, signatures.select("node")), "shared-sets")
-    first = (shared.select(F.col("node").alias("a"), F.explode(F.array("least", "greatest")).alias("b")).filter("a <> b")
+    pairs = (shared.select(F.col("node").alias("a"), F.explode(F.array("least", "greatest")).alias("b")).filter("a <> b")
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = saved(_linked(saved(_agreeing(first, signatures, percent), "agreeing-pairs"), sets, percent), "minhash-links")
-    labels = _labels(links)
-    classed = signatures.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rest = _across(shared.select("key", "node").join(classed, "node"), percent).join(first, ["a", "b"], "left_anti")
-    more = saved(_linked(saved(rest, "agreeing-pairs"), sets, percent), "minhash-links")
-    if not more.isEmpty():
-        labels = _labels(links.unionByName(more))
+    tested = saved(_agreeing(pairs, signatures, percent), "agreeing-pairs")
+    links = saved(_linked(tested, sets, percent), "minhash-links")
+    labels, closest, enough = _labels(links), True, AGAIN * signatures.count()
+    while True:
+        classed = signatures.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        across = _across(shared.select("key", "node").join(classed, "node"), percent, closest)
+        pairs = saved(across.join(tested, ["a", "b"], "left_anti"), "agreeing-pairs")
+        more = saved(_linked(pairs, sets, percent), "minhash-links")
+        found = more.count()
+        tested = tested.unionByName(pairs)
+        if found:
+            links = links.unionByName(more)
+            labels = _labels(links)
+        if not closest:
+            break
+        closest = found > enough
     return _with_least_ids(described.select("doc_id", "node", "n"), labels)
 
 

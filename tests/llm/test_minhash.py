@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from sparkmill.llm import minhash
-from sparkmill.llm.minhash import _across, _signature, minima, near_duplicate_classes
+from sparkmill.llm.minhash import _across, _differing, _parities, _signature, minima, near_duplicate_classes
 from sparkmill.llm.words import mix
 
 
@@ -60,9 +60,24 @@ def test_pairs_across_classes(spark, monkeypatch):
     rng = np.random.default_rng(3)
     common = mix(rng.integers(0, 1 << 62, 300, np.uint64))
     sets = [np.concatenate([common, mix(rng.integers(0, 1 << 62, 20, np.uint64))]) for _ in range(100)]
-    rows = [(7, i, i // 2, bytearray(_signature(minima(s)))) for i, s in enumerate(sets)]
-    found = _across(spark.createDataFrame(rows, "key long, node long, component long, signature binary"), 80)
-    assert {tuple(r) for r in found.collect()} == {(i, j) for j in range(100) for i in range(j) if i // 2 != j // 2}
+    rows = [(7, i, 320, i // 2, bytearray(_signature(minima(s))), bytearray(_parities(s))) for i, s in enumerate(sets)]
+    members = spark.createDataFrame(rows, "key long, node long, n long, component long, signature binary, parities binary")
+    every = {(i, j) for j in range(100) for i in range(j) if i // 2 != j // 2}
+    assert {tuple(r) for r in _across(members, 80, closest=False).collect()} == every
+    closest = {tuple(r) for r in _across(members, 80, closest=True).collect()}
+    assert closest <= every and {i for pair in closest for i in pair} == set(range(100)) and len(closest) <= 100
+
+
+def test_parities_never_overstate_a_difference():
+    rng = np.random.default_rng(5)
+    for size in [*range(1, 20), 100, 1000]:
+        for _ in range(20):
+            pool = np.unique(mix(rng.integers(0, 1 << 62, 2 * size, np.uint64)))
+            cut = int(rng.integers(0, size // 3 + 1))
+            x, y = pool[:size], pool[cut:size + int(rng.integers(0, size // 2 + 1))]
+            if len(y):
+                apart = len(np.setxor1d(x, y))
+                assert (0.7 * apart if size >= 100 else 0) <= _differing(_parities(x), _parities(y)) <= apart
 
 
 def test_no_documents(spark, documents):
