@@ -26,8 +26,8 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([words.hashes, stems ^ np.uint64(1)]), np.concatenate([text, text[long]])
 
 
-#: Spread of the factors at the start, and their share of the pull to zero.
-SPREAD, SHRINK = 0.05, 0.3
+#: Spread of the factors at the start, and their pull to zero as a multiple of that of weights.
+SPREAD, SHRINK = 0.02, 1.0
 
 
 class Machine(NamedTuple):
@@ -58,6 +58,8 @@ def fit(hashes: np.ndarray, text: np.ndarray, labels: np.ndarray, factors: int =
         rounds: int = 20, sparsity: float = 0.5) -> Machine:
     """Train on texts ``0..len(labels) - 1`` by AdaGrad; terms in fewer than ``support`` texts are ignored.
 
+    The first half of the rounds only learns weights, so that interactions explain what these leave open.
+
     ``sparsity`` pulls weights to zero, so that the many terms that say nothing stay silent.
     """
     rng, n = np.random.default_rng(11), len(labels)
@@ -71,21 +73,21 @@ def fit(hashes: np.ndarray, text: np.ndarray, labels: np.ndarray, factors: int =
     begin = np.searchsorted(text, np.arange(n + 1))
     bias, weights, inner = machine.bias, machine.weights, machine.factors
     speed, speed_inner, speed_bias = np.full(len(keys), 1e-2), np.full(inner.shape, 1e-1), 1e-2
-    for _ in range(rounds):
-        order = rng.permutation(n)
+    for turn in range(rounds):
+        order, paired = rng.permutation(n), factors if 2 * turn >= rounds else 0
         for i in range(0, n, 256):
             own = order[i:i + 256]
             size = begin[own + 1] - begin[own]
             own_text = np.repeat(np.arange(len(own)), size)
             r = row[np.repeat(begin[own] - np.cumsum(size) + size, size) + np.arange(size.sum())]
-            m = Machine(keys, weights, inner, bias)
+            m = Machine(keys, weights, inner[:, :paired], bias)
             wrong = labels[own] - 1 / (1 + np.exp(-np.clip(m.scores(r, own_text, len(own)), -30, 30)))
             step = np.bincount(r, wrong[own_text], len(keys))
             speed += step ** 2
             rate = 0.2 / np.sqrt(speed)
             weights += rate * step
             weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * sparsity, 0)
-            for k in range(factors):
+            for k in range(paired):
                 f = inner[:, k]
                 total = np.bincount(own_text, f[r], len(own))
                 step = np.bincount(r, wrong[own_text] * (total[own_text] - f[r]), len(keys))

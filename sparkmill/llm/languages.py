@@ -26,6 +26,9 @@ UNKNOWN = "und"
 #: Labelled documents per language that training reads, and the bytes it reads of each at most.
 DOCUMENTS, BYTES = 300, 20_000
 
+#: Bytes of text whose words are labelled at a time.
+SLICE = 1 << 20
+
 #: Slots for hashed features.
 SLOTS = 1 << 17
 
@@ -191,7 +194,7 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, whole: bool =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, moves = model.value
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             words = word_features(batch.column("text"))
             first = words.first
             best, score = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)

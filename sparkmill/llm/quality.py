@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmill.llm.factorization import Machine, fit, terms
-from sparkmill.llm.toxicity import BYTES, sample_by_label
+from sparkmill.llm.toxicity import chosen, sample_by_label, sample_terms, texts_of, with_text
 from sparkmill.llm.words import ALPHANUMERIC, SPACED, find_words, slices
 
 #: Labelled documents of each class, and unlabelled ones, that training reads.
@@ -34,17 +34,6 @@ def text_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([text, np.repeat(np.arange(len(texts)), marks.counts())]))
 
 
-def _sample_terms(sample: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Text view of a whole sample, a slice at a time to keep memory small."""
-    keys, texts, before = [], [], 0
-    for batch in slices(iter(sample.to_batches())):
-        key, text = text_view(batch.column("text"))
-        keys.append(key)
-        texts.append(text + before)
-        before += batch.num_rows
-    return np.concatenate(keys or [np.zeros(0, np.uint64)]), np.concatenate(texts or [np.zeros(0, np.int64)])
-
-
 def page_view(facts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed facts of each page."""
     return (facts.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64),
@@ -85,22 +74,24 @@ def co_train(views: list[tuple[np.ndarray, np.ndarray]], label: np.ndarray, roun
     return [(m, *_calibration(s[apart], label[apart])) for m, s in zip(machines, score)]
 
 
-def score_quality(documents: DataFrame, labelled: DataFrame, facts: list[Column]) -> DataFrame:
+def score_quality(documents: DataFrame, labels: DataFrame, facts: list[Column]) -> DataFrame:
     """``doc_id, score, predicted`` for every document.
 
-    ``labelled`` has the columns of ``documents`` and ``quality`` (1 or 0).
+    ``labels`` has ``doc_id`` and ``quality`` (1 or 0).
     ``facts`` are text expressions about the page, such as its source; null
     ones are left out.  Training reads at most 2,000 labelled documents of each
-    class and 4,000 others.  ``score`` is the probability of label 1; texts
+    class and 4,000 without a label, and of texts over 20 kB the first 5,000 characters.  ``score`` is the probability of label 1; texts
     without words are judged by their facts.  Repeated rows are scored each.
     """
     hashed = F.filter(F.array(*(F.when(f.isNotNull(), F.xxhash64(F.lit(i), f)) for i, f in enumerate(facts))),
                       lambda x: x.isNotNull()).alias("facts")
-    known = sample_by_label(labelled.select("text", hashed, F.col("quality").cast("int").alias("quality")), "quality", LABELLED)
-    others = (documents.filter(F.octet_length("text").between(1, BYTES)).select("text", hashed, F.lit(None).cast("int").alias("quality"))
-              .orderBy(F.xxhash64("text", F.lit(1)), "text").limit(UNLABELLED))
+    pages = documents.select("doc_id", "text", hashed)
+    quality = F.col("quality").cast("int").alias("quality")
+    known = sample_by_label(pages, labels.select("doc_id", quality), "quality", LABELLED)
+    unlabelled = chosen(with_text(pages).join(labels.filter(quality.isin(0, 1)), "doc_id", "left_anti"), UNLABELLED)
+    others = texts_of(pages, unlabelled, UNLABELLED).withColumn("quality", F.lit(None).cast("int"))
     sample = known.unionByName(others).toArrow()
-    views = [_sample_terms(sample), page_view(sample.column("facts").combine_chunks())]
+    views = [sample_terms(sample, text_view), page_view(sample.column("facts").combine_chunks())]
     model = documents.sparkSession.sparkContext.broadcast(
         co_train(views, sample.column("quality").cast(pa.float64()).to_numpy()))
 
@@ -113,5 +104,5 @@ def score_quality(documents: DataFrame, labelled: DataFrame, facts: list[Column]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score)], ["doc_id", "score"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    scored = documents.select("doc_id", "text", hashed).mapInArrow(run, f"doc_id {kind}, score double")
+    scored = pages.mapInArrow(run, f"doc_id {kind}, score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -75,7 +75,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labelled ones."""
     documents = _table(spark, root, "documents").select("doc_id", "text")
     labels = _table(spark, root, "labels").select("doc_id", "toxic").filter(_remainder(4) != 2)
-    found = score_toxicity(documents, documents.join(labels, "doc_id"))
+    found = score_toxicity(documents, labels)
     return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", "predicted")
 
 
@@ -103,4 +103,4 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     documents = _table(spark, root, "documents")
     labels = _table(spark, root, "labels").select("doc_id", "quality")
     facts = [F.col("source"), F.col("lang"), F.floor(2 * F.log2(F.col("n_chars") + 1)).cast("string")]
-    return score_quality(documents, documents.join(labels, "doc_id"), facts)
+    return score_quality(documents, labels, facts)
