@@ -29,13 +29,24 @@ def keyed(docs: DataFrame) -> DataFrame:
     return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
 
 
+def beside(docs: DataFrame) -> DataFrame:
+    """``document, doc_id, text``: other columns move into one, so that no name can clash with an operator's."""
+    return docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("document"), "doc_id", "text")
+
+
+def restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that :func:`beside` put away, and the text."""
+    return docs.select(*(F.col("text") if c == "text" else F.col("document").getField(c).alias(c) for c in columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any language, and give each other row its key.
 
     Where the labels teach no language, every text gets ``und``; texts with letters stay even then.
     """
-    found = identify_languages(docs, docs, whole=True).filter((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}"))
-    return found.select(*(c for c in docs.columns if c != ROW), F.monotonically_increasing_id().alias(ROW))
+    found = identify_languages(beside(docs).drop("doc_id"), docs, whole=True)
+    found = found.filter((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}"))
+    return restored(found, [c for c in docs.columns if c != ROW]).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,16 +58,17 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 35 words or more that several places share; other texts stay as they are."""
-    cut = remove_repeats(docs).withColumn(
-        "text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")))
-    return cut.select(docs.columns)
+    """Cut passages of 35 words or more that several places share; other texts, null and empty ones too, stay as they are."""
+    cut, shorter = remove_repeats(beside(docs)), F.col("n_removed") > 0
+    columns = {c: F.col("document").getField(c) for c in docs.columns if c != "text"}
+    columns["text"] = F.when(shorter, F.col("kept_text")).otherwise(F.col("text"))
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(shorter, F.length("kept_text")).otherwise(columns["n_chars"])
+    return cut.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten words or more of a benchmark item."""
+    """Drop documents that hold ten words or more of a benchmark item; null and empty texts stay."""
     docs = keyed(docs)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     hit = find_benchmark_text(docs.select(F.col(ROW).alias("doc_id"), "text"), benchmark).filter("n_hit > 0")
@@ -64,7 +76,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places of the remaining documents in sequences of 4096 tokens."""
+    """Places of the remaining documents in sequences of 4096 tokens; null and empty texts take one token."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
