@@ -62,3 +62,18 @@ def test_all_stages_keep_every_other_document(spark, docs, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     packed = pipeline.run(spark, scratch).collect()
     assert Counter(r.doc_id for r in packed) == Counter([None, None, 7, 7, 9])
+
+
+def test_stages_keep_columns_whose_names_operators_use(spark, docs, scratch):
+    """A made-up passage that two documents share is cut; every extra column stays as it was."""
+    shared = " ".join(f"shared{i}" for i in range(40))
+    before, after = (" ".join(f"{own}{i}" for i in range(40)) for own in ("before", "after"))
+    extra = [(20, f"{before} {shared}", "en"), (21, f"{shared} {after}", "en")]
+    names = ["score", "lang_pred", "n_words", "n_removed", "kept_text", "others", "document", "node", "row"]
+    table = docs.unionByName(spark.createDataFrame(extra, docs.schema)).select("*", *(F.lit(i).alias(n) for i, n in enumerate(names)))
+    spark.createDataFrame([("q1", LEAK)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for _, stage in pipeline.STAGES[:-1]:
+        table = stage(spark, table, scratch)
+    rows = table.drop(pipeline.ROW).collect()
+    assert {tuple(r)[3:] for r in rows} == {tuple(range(len(names)))}
+    assert {r.doc_id: r.text for r in rows if r.doc_id and r.doc_id > 9} == {20: before, 21: after}
