@@ -10,8 +10,9 @@ after each round in the session's checkpoint directory (or a caller-given
 state folder, from which a stopped run resumes), so lineage stays short and
 a lost executor costs at most one round.
 
-All per-vertex minima are partial aggregations, but the joins on hub vertices
-are not split: one task handles the edges of a hub.
+All per-vertex minima are partial aggregations.  Once a graph has more edges
+than one task should handle, joins on hub vertices are split as well: the edges
+of a hub stay where they are, and its minimum is sent to them.
 """
 
 from __future__ import annotations
@@ -24,9 +25,12 @@ from pyspark.sql import functions as F
 
 from sparkmill.functions.parse import to_long
 from sparkmill.functions.text import tokens
+from sparkmill.operators.skew import join_spread
 from sparkmill.sources.records import parse_adjacency
 
 DEFAULT_MAX_ROUNDS = 64
+# Graphs with more edges than this have their hubs split.
+SPLIT_EDGES = 1_000_000
 
 
 class NotConverged(RuntimeError):
@@ -118,10 +122,13 @@ def propagate_labels(state: DataFrame, edges: DataFrame) -> DataFrame:
     Active vertices send their label to every neighbour; a vertex whose
     smallest received label is strictly below its own adopts it and becomes
     active, every other vertex goes inactive.  Messages are reduced by a
-    partial aggregation before the shuffle to their receivers.
+    partial aggregation before the shuffle to their receivers.  The edges of a
+    hub are not gathered: its label goes to them.
     """
-    senders = state.filter("active").select(F.col("id").alias("src"), F.col("component").alias("label"))
-    messages = (edges.join(senders, "src")
+    edges = edges.checkpoint()
+    senders = (state.filter("active").select(F.col("id").alias("src"), F.col("component").alias("label"))
+               .join(edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")), "src"))
+    messages = (join_spread(edges, senders, "src")
                 .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("candidate")))
     joined = state.join(messages, "id", "left")
     improved = F.coalesce(F.col("candidate") < F.col("component"), F.lit(False))
@@ -130,14 +137,26 @@ def propagate_labels(state: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- components
-def _large_star(e: DataFrame) -> DataFrame:
+def _with_least(edges: DataFrame, least: DataFrame, key: str, store: str | None) -> DataFrame:
+    """Join edges with a value of the vertex in ``key``.
+
+    ``least`` has one row per vertex, and in ``n`` the number of its edges.  With a folder to
+    ``store`` it in, the edges of hubs are spread over tasks.
+    """
+    if store is None:
+        return edges.join(least.drop("n"), key)
+    least.write.mode("overwrite").parquet(store)
+    return join_spread(edges, edges.sparkSession.read.parquet(store), key)
+
+
+def _large_star(e: DataFrame, store: str | None) -> DataFrame:
     """Large-star step: every neighbour larger than ``u`` links to the
     smallest id around ``u``."""
-    both = _both_ways(e)
-    low = both.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
-    low = low.select("u", F.least("u", "m").alias("m"))
-    bigger = both.filter(F.col("lo") > F.col("hi")).select(F.col("hi").alias("u"), F.col("lo").alias("v"))
-    return bigger.join(low, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+    low = (_both_ways(e).groupBy(F.col("hi").alias("u"))
+           .agg(F.min("lo").alias("m"), F.count_if(F.col("lo") > F.col("hi")).alias("n")).filter("n > 0")
+           .select("u", F.least("u", "m").alias("m"), "n"))
+    bigger = e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
+    return _with_least(bigger, low, "u", store).select(F.col("v").alias("hi"), F.col("m").alias("lo"))
 
 
 def _both_ways(e: DataFrame) -> DataFrame:
@@ -155,9 +174,10 @@ def _unsettled(e: DataFrame) -> int:
     return per_vertex.agg(F.count_if(bad)).first()[0]
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    low = e.groupBy("hi").agg(F.min("lo").alias("m"))
-    moved = e.join(low, "hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+def _small_star(e: DataFrame, store: str | None) -> DataFrame:
+    """Small-star step: ``u`` and its smaller neighbours link to the smallest of them."""
+    low = e.groupBy("hi").agg(F.min("lo").alias("m"), F.count(F.lit(1)).alias("n"))
+    moved = _with_least(e, low, "hi", store).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     centre = low.select("hi", F.col("m").alias("lo"))
     out = moved.unionByName(centre).filter(F.col("hi") != F.col("lo"))
     return out.select(F.greatest("hi", "lo").alias("hi"), F.least("hi", "lo").alias("lo")).distinct()
@@ -171,14 +191,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def _last_round(spark: SparkSession, state_dir: str) -> int | None:
+def _last_round(spark: SparkSession, state_dir: str) -> int:
+    """The last round that was written as a whole; 0 before the first."""
     try:
-        found = spark.read.parquet(f"{state_dir}/rounds").agg(F.max("round")).first()[0]
-    except AnalysisException as error:  # no round was begun, or the first one was not finished
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        return spark.read.schema("round int").parquet(f"{state_dir}/finished").agg(F.max("round")).first()[0] or 0
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    return None if found is None else int(found)
+        return 0
 
 
 def _fingerprint(edges: DataFrame) -> str:
@@ -200,27 +220,29 @@ def connected_components(vertices: DataFrame, edges: DataFrame, state_dir: str |
     edges resumes from the last completed round, other edges start anew.  Raises :class:`NotConverged` after
     ``max_rounds`` rounds instead of returning unfinished labels.
     """
-    spark = vertices.sparkSession
-    state_dir = (f"{state_dir}/{_fingerprint(edges)}" if state_dir
+    spark, resumable = vertices.sparkSession, state_dir is not None
+    state_dir = (f"{state_dir}/{_fingerprint(edges)}" if resumable
                  else f"{checkpoint_root(spark)}/components-{uuid.uuid4().hex}")
-    done = _last_round(spark, state_dir)
-    if done is None:
-        done = 0
-        current = (edges.filter(F.col("src") != F.col("dst"))
-                   .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
-                   .distinct())
-    else:
+    done = _last_round(spark, state_dir) if resumable else 0
+    if done:
         current = spark.read.parquet(f"{state_dir}/rounds/round={done}")
+    else:
+        (edges.filter(F.col("src") != F.col("dst"))
+         .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+         .distinct().write.mode("overwrite").parquet(f"{state_dir}/edges"))
+        current = spark.read.parquet(f"{state_dir}/edges")
     while _unsettled(current) > 0:
         if done >= max_rounds:
             raise NotConverged(f"components still changing after {max_rounds} rounds")
         done += 1
-        # Small-star reads the large-star result three times, so it is
+        # Small-star reads the large-star result several times, so it is
         # materialised next to the round's snapshot instead of recomputed.
-        large_dir = f"{state_dir}/large/round={done}"
-        _large_star(current).write.mode("overwrite").parquet(large_dir)
-        _small_star(spark.read.parquet(large_dir)).write.mode("overwrite").parquet(
-            f"{state_dir}/rounds/round={done}")
+        large_dir, split = f"{state_dir}/large/round={done}", current.count() > SPLIT_EDGES
+        _large_star(current, f"{state_dir}/least/large={done}" if split else None).write.mode("overwrite").parquet(large_dir)
+        _small_star(spark.read.parquet(large_dir), f"{state_dir}/least/small={done}" if split else None).write.mode(
+            "overwrite").parquet(f"{state_dir}/rounds/round={done}")
+        if resumable:
+            spark.createDataFrame([(done,)], "round int").coalesce(1).write.mode("append").parquet(f"{state_dir}/finished")
         current = spark.read.parquet(f"{state_dir}/rounds/round={done}")
     leaves = current.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     return (vertices.select("id").join(leaves, "id", "left")

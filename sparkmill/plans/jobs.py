@@ -5,7 +5,9 @@ it before anything is written, writes rejected lines to a quarantine folder
 (``<output>.quarantine`` unless given), and returns a small summary of row
 counts read back from what was written (Parquet counts come from file
 metadata).
-Inputs are Parquet line tables (``src_file, byte_pos, value``).
+Inputs are Parquet line tables (``src_file, byte_pos, value``) or, with
+``input_format="text"``, folders of raw text files.  With ``on_error="fail"`` a
+rejected line stops the job before anything is written.
 """
 
 from __future__ import annotations
@@ -24,15 +26,30 @@ from sparkmill.operators import text as T
 from sparkmill.operators import weather as W
 from sparkmill.functions.crypto import check_key
 from sparkmill.sources import records as REC
-from sparkmill.sources.lines import read_line_table
+from sparkmill.sources.deliveries import FEEDS
+from sparkmill.sources.lines import read_line_table, read_text_files
 from sparkmill.sources.sinks import check_paths, write_key_value, write_lines, write_table
 
 
-def _open(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    check_paths(spark, input_path, output_path)
+class RejectedLine(ValueError):
+    """Raised for a line that a reader rejects, where a job was told to fail."""
+
+
+def _open(spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet") -> DataFrame:
+    check_paths(spark, input_path, output_path, input_format)
+    if input_format == "text":
+        return read_text_files(spark, input_path, input_path)
     return read_line_table(spark, input_path)
 
 
+def _check(rejected: DataFrame, on_error: str) -> None:
+    """Stop at a rejected line when told to; its text stays out of the message."""
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    if on_error == "fail" and (found := rejected.select("src_file", "byte_pos").head(1)):
+        raise RejectedLine(f"rejected line in {found[0].src_file} at byte {found[0].byte_pos}")
+
+
 def _quarantine(rejected: DataFrame, output_path: str, quarantine_path: str | None) -> int:
     """Write rejected lines and return their number (read from Parquet metadata)."""
     path = quarantine_path or f"{output_path}.quarantine"
@@ -44,27 +61,31 @@ def _rows(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
     return spark.read.format(fmt).load(path).count()
 
 
-def run_word_count(spark: SparkSession, input_path: str, output_path: str) -> dict:
+def run_word_count(spark: SparkSession, input_path: str, output_path: str,
+                   input_format: str = "parquet") -> dict:
     """Sorted ``word<TAB>n`` lines."""
-    lines = _open(spark, input_path, output_path)
+    lines = _open(spark, input_path, output_path, input_format)
     out = T.word_count(lines)
     write_key_value(out, output_path, "word", "n")
     return {"rows": _rows(spark, output_path, "text")}
 
 
-def run_word_length_histogram(spark: SparkSession, input_path: str, output_path: str) -> dict:
+def run_word_length_histogram(spark: SparkSession, input_path: str, output_path: str,
+                              input_format: str = "parquet") -> dict:
     """``word_length<TAB>n`` lines ascending by length."""
-    lines = _open(spark, input_path, output_path)
+    lines = _open(spark, input_path, output_path, input_format)
     out = T.word_length_histogram(lines)
     write_key_value(out, output_path, "word_length", "n")
     return {"rows": _rows(spark, output_path, "text")}
 
 
 def run_hot_cold_days(spark: SparkSession, input_path: str, output_path: str,
-                      quarantine_path: str | None = None) -> dict:
+                      quarantine_path: str | None = None,
+                      input_format: str = "parquet", on_error: str = "quarantine") -> dict:
     """``<label> <date><TAB><temp>`` lines; unreadable lines are quarantined."""
-    lines = _open(spark, input_path, output_path)
+    lines = _open(spark, input_path, output_path, input_format)
     parsed = REC.parse_station_days(lines, strict=False)
+    _check(parsed.rejected, on_error)
     days = W.hot_cold_from_readings(parsed.accepted)
     out = days.withColumn("k", F.concat_ws(" ", "label", "date"))
     write_key_value(out, output_path, "k", "temp")
@@ -73,10 +94,12 @@ def run_hot_cold_days(spark: SparkSession, input_path: str, output_path: str,
 
 
 def run_patent_count(spark: SparkSession, input_path: str, output_path: str,
-                     quarantine_path: str | None = None) -> dict:
+                     quarantine_path: str | None = None,
+                     input_format: str = "parquet", on_error: str = "quarantine") -> dict:
     """``key<TAB>n`` lines; odd lines are quarantined."""
-    lines = _open(spark, input_path, output_path)
+    lines = _open(spark, input_path, output_path, input_format)
     parsed = REC.parse_key_value_pairs(lines, " ")
+    _check(parsed.rejected, on_error)
     out = PR.entries_per_key(parsed.accepted, "key")
     write_key_value(out, output_path, "key", "n")
     return {"rows": _rows(spark, output_path, "text"),
@@ -84,10 +107,12 @@ def run_patent_count(spark: SparkSession, input_path: str, output_path: str,
 
 
 def run_max_temperature(spark: SparkSession, input_path: str, output_path: str,
-                        quarantine_path: str | None = None) -> dict:
+                        quarantine_path: str | None = None,
+                        input_format: str = "parquet", on_error: str = "quarantine") -> dict:
     """``year<TAB>max_temp`` lines; invalid lines are quarantined and counted."""
-    lines = _open(spark, input_path, output_path)
+    lines = _open(spark, input_path, output_path, input_format)
     parsed = REC.parse_year_readings(lines)
+    _check(parsed.rejected, on_error)
     out = R.max_per_year(parsed.accepted, "year", "temp")
     write_key_value(out, output_path, "year", "max_temp")
     return {"rows": _rows(spark, output_path, "text"),
@@ -95,25 +120,28 @@ def run_max_temperature(spark: SparkSession, input_path: str, output_path: str,
 
 
 def run_average_salary(spark: SparkSession, input_path: str, output_path: str,
-                       quarantine_path: str | None = None) -> dict:
+                       quarantine_path: str | None = None,
+                       input_format: str = "parquet", on_error: str = "quarantine") -> dict:
     """``key<TAB>avg_salary`` lines; rejected lines are quarantined."""
-    lines = _open(spark, input_path, output_path)
-    out = PR.average_salary(lines)
-    write_key_value(out, output_path, "key", "avg_salary")
+    lines = _open(spark, input_path, output_path, input_format)
     rejected = REC.parse_salary_pairs(lines).rejected
+    _check(rejected, on_error)
+    write_key_value(PR.average_salary(lines), output_path, "key", "avg_salary")
     return {"rows": _rows(spark, output_path, "text"),
             "rejected": _quarantine(rejected, output_path, quarantine_path)}
 
 
 def run_deidentify(spark: SparkSession, input_path: str, output_path: str, key: bytes | str,
-                   mode: str = "ECB", quarantine_path: str | None = None) -> dict:
+                   mode: str = "ECB", quarantine_path: str | None = None,
+                   input_format: str = "parquet", on_error: str = "quarantine") -> dict:
     """Comma-joined records with identifying fields encrypted.
 
     The key is checked before the input is touched.  Quarantined lines keep
     their text, so the quarantine folder is as sensitive as the input.
     """
     raw = check_key(key)
-    lines = _open(spark, input_path, output_path)
+    lines = _open(spark, input_path, output_path, input_format)
+    _check(PV.rejected_arity(lines), on_error)
     out = PV.deidentify(lines, raw, mode=mode)
     write_lines(out, output_path, ["value"])
     return {"rows": _rows(spark, output_path, "text"),
@@ -121,10 +149,12 @@ def run_deidentify(spark: SparkSession, input_path: str, output_path: str, key:
 
 
 def run_unique_listeners(spark: SparkSession, input_path: str, output_path: str,
-                         quarantine_path: str | None = None) -> dict:
+                         quarantine_path: str | None = None,
+                         input_format: str = "parquet", on_error: str = "quarantine") -> dict:
     """``track_id<TAB>listeners`` lines; returns the invalid record count."""
-    lines = _open(spark, input_path, output_path)
+    lines = _open(spark, input_path, output_path, input_format)
     parsed = REC.parse_listen_log(lines)
+    _check(parsed.rejected, on_error)
     out = L.unique_listeners(parsed.accepted)
     write_key_value(out, output_path, "track_id", "listeners")
     return {"rows": _rows(spark, output_path, "text"),
@@ -132,24 +162,28 @@ def run_unique_listeners(spark: SparkSession, input_path: str, output_path: str,
 
 
 def run_heavy_callers(spark: SparkSession, input_path: str, output_path: str,
-                      quarantine_path: str | None = None) -> dict:
+                      quarantine_path: str | None = None,
+                      input_format: str = "parquet", on_error: str = "quarantine") -> dict:
     """One caller per line, ascending; flagged lines with bad times are quarantined."""
-    lines = _open(spark, input_path, output_path)
+    lines = _open(spark, input_path, output_path, input_format)
     parsed = REC.parse_call_log(lines)
+    flagged = parsed.rejected.filter(F.col("is_std") & (F.col("reason") != "field_count"))
+    _check(flagged, on_error)
     out = C.heavy_callers(C.call_minutes(parsed.accepted))
     write_lines(out, output_path, ["caller"], sort_by=["caller"])
-    flagged = parsed.rejected.filter(F.col("is_std") & (F.col("reason") != "field_count"))
     return {"rows": _rows(spark, output_path, "text"),
             "rejected": _quarantine(flagged, output_path, quarantine_path)}
 
 
 def run_component_count(spark: SparkSession, input_path: str, output_path: str,
                         state_path: str | None = None, max_rounds: int = G.DEFAULT_MAX_ROUNDS,
-                        quarantine_path: str | None = None) -> dict:
+                        quarantine_path: str | None = None,
+                        input_format: str = "parquet", on_error: str = "quarantine") -> dict:
     """The number of components as one line; ``state_path`` keeps each round
     so that a rerun resumes from the last completed round."""
-    lines = _open(spark, input_path, output_path)
+    lines = _open(spark, input_path, output_path, input_format)
     parsed = REC.parse_adjacency(lines)
+    _check(parsed.rejected, on_error)
     labels = G.connected_components(G.vertex_ids(parsed.accepted), G.adjacency_edges(parsed.accepted),
                                     state_dir=state_path or f"{output_path}.state", max_rounds=max_rounds)
     count = G.component_count(labels)
@@ -159,11 +193,13 @@ def run_component_count(spark: SparkSession, input_path: str, output_path: str,
 
 def run_component_labels(spark: SparkSession, input_path: str, output_path: str,
                          state_path: str | None = None, max_rounds: int = G.DEFAULT_MAX_ROUNDS,
-                         quarantine_path: str | None = None) -> dict:
+                         quarantine_path: str | None = None,
+                         input_format: str = "parquet", on_error: str = "quarantine") -> dict:
     """The ``id, component`` table as Parquet, resumable like :func:`run_component_count`;
     malformed lines are quarantined."""
-    lines = _open(spark, input_path, output_path)
+    lines = _open(spark, input_path, output_path, input_format)
     parsed = REC.parse_adjacency(lines)
+    _check(parsed.rejected, on_error)
     labels = G.connected_components(G.vertex_ids(parsed.accepted), G.adjacency_edges(parsed.accepted),
                                     state_dir=state_path or f"{output_path}.state", max_rounds=max_rounds)
     write_table(labels, output_path)
@@ -288,3 +324,31 @@ def run_listen_log_dedup(spark: SparkSession, input_path: str, output_path: str)
     out = L.listen_log_dedup(lines)
     write_table(out, output_path)
     return {"rows": _rows(spark, output_path)}
+
+
+def run_raw_text_reports(spark: SparkSession, landing_path: str, output_path: str, key: bytes | str,
+                         on_error: str = "quarantine") -> dict:
+    """Run every report job straight from a landing folder of raw text files.
+
+    Each feed is read from its own folder (``corpus``, ``daily``, ``exports`` and so on); feeds without a folder and
+    folders of no feed are left out.  Reports go to ``<output>/<job>``.  Returns the summary of each job.
+    """
+    raw, folders = check_key(key), {table: folder for folder, table in FEEDS.items()}
+    done = {}
+    for name, table, job in (
+            ("word_count", "doc_lines", run_word_count), ("word_length_histogram", "doc_lines", run_word_length_histogram),
+            ("hot_cold_days", "station_days", run_hot_cold_days), ("patent_count", "inventor_lines", run_patent_count),
+            ("max_temperature", "year_readings", run_max_temperature), ("average_salary", "salary_lines", run_average_salary),
+            ("unique_listeners", "listen_log", run_unique_listeners), ("heavy_callers", "call_log", run_heavy_callers),
+            ("component_count", "adjacency_lines", run_component_count), ("deidentify_patients", "patient_csv", run_deidentify)):
+        feed = f"{landing_path.rstrip('/')}/{folders[table]}"
+        try:
+            spark.read.text(feed)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue
+        options = {} if table == "doc_lines" else {"on_error": on_error}
+        options |= {"key": raw} if job is run_deidentify else {}
+        done[name] = job(spark, feed, f"{output_path}/{name}", input_format="text", **options)
+    return done

@@ -7,6 +7,9 @@ nothing runs until the caller writes or collects the result.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,9 @@ from sparkmill.operators import readings as R
 from sparkmill.operators import text as T
 from sparkmill.operators import weather as W
 from sparkmill.plans.tables import load, load_lines
+from sparkmill.sources import deliveries as D
 from sparkmill.sources import records as REC
+from sparkmill.sources.lines import lines_of_files
 from sparkmill.sources.lines import numbered_lines as _numbered
 
 
@@ -513,3 +518,56 @@ def largest_components(spark: SparkSession, root: str) -> DataFrame:
     ranked = top_k(component_sizes(spark, root),
                    [F.col("n_vertices").desc(), F.col("component")], 10)
     return ranked.select(F.col("rank").cast("int"), "component", "n_vertices")
+
+
+# ------------------------------------------------------------------ delivered files
+def _line_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {table: load_lines(spark, root, table) for table in D.FEEDS.values()}
+
+
+def text_file_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the delivered files with their offsets, and whether a line table already holds them."""
+    lines = lines_of_files(load(spark, root, "text_files"))
+    held = None
+    for table in _line_tables(spark, root).values():
+        held = table if held is None else held.unionByName(table)
+    files = load(spark, root, "text_files").select("src_file").distinct()
+    held = held.join(files, "src_file", "left_semi").distinct().withColumn("loaded", F.lit(True))
+    return lines.join(held, ["src_file", "byte_pos", "value"], "left").select(
+        "src_file", "byte_pos", "value", F.coalesce("loaded", F.lit(False)).alias("loaded"))
+
+
+def load_delivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load the delivered files into a fresh store, and report what each one changed."""
+    store = f"{G.checkpoint_root(spark)}/deliveries-{uuid.uuid4().hex}"
+    return D.load_files(load(spark, root, "text_files"), _line_tables(spark, root), store)
+
+
+def raw_text_reports(spark: SparkSession, root: str) -> DataFrame:
+    """``report, key, value``: every row of the nine reports over the delivered files alone."""
+    lines = lines_of_files(load(spark, root, "text_files")).withColumn("feed", D.feed_of(F.col("src_file")))
+    path = f"{G.checkpoint_root(spark)}/delivered-lines-{uuid.uuid4().hex}"
+    lines.filter("feed is not null").write.partitionBy("feed").parquet(path)
+    stored = spark.read.schema("src_file string, byte_pos long, value string, feed string").parquet(path)
+    return report_rows({table: stored.filter(F.col("feed") == table).drop("feed") for table in D.FEEDS.values()})
+
+
+def report_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """``report, key, value`` of the nine reports over the given line tables."""
+    graph = REC.parse_adjacency(tables["adjacency_lines"]).accepted
+    labels = G.connected_components(G.vertex_ids(graph), G.adjacency_edges(graph))
+    days = W.hot_cold_days(tables["station_days"])
+    reports = [
+        ("word_count", T.word_count(tables["doc_lines"]), "word", "n"),
+        ("word_length_histogram", T.word_length_histogram(tables["doc_lines"]), "word_length", "n"),
+        ("hot_cold_days", days.withColumn("day", F.concat_ws(" ", "label", "date")), "day", "temp"),
+        ("patent_count", PR.patent_count(tables["inventor_lines"]), "key", "n"),
+        ("max_temperature", R.max_per_year(REC.parse_year_readings(tables["year_readings"]).accepted, "year", "temp"), "year", "max_temp"),
+        ("average_salary", PR.average_salary(tables["salary_lines"]), "key", "avg_salary"),
+        ("unique_listeners", L.unique_listeners(L.valid_plays(tables["listen_log"])), "track_id", "listeners"),
+        ("heavy_callers", C.heavy_callers(C.call_minutes(REC.parse_call_log(tables["call_log"]).accepted)), "caller", "total_minutes"),
+        ("component_count", G.component_count(labels).withColumn("all", F.lit("")), "all", "n_components"),
+    ]
+    rows = [table.select(F.lit(name).alias("report"), F.col(key).cast("string").alias("key"), F.col(value).cast("double").alias("value"))
+            for name, table, key, value in reports]
+    return reduce(DataFrame.unionByName, rows)

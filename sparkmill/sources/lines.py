@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmill.operators.positions import BLOCK_BYTES, running_before
 
+# Lines of a whole file whose offsets are summed together.
+BLOCK_LINES = 1 << 16
+
 LINE_SCHEMA = T.StructType([
     T.StructField("src_file", T.StringType(), False),
     T.StructField("byte_pos", T.LongType(), False),
@@ -28,8 +31,32 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("src_file", "byte_pos", "value")
 
 
+def _plain_path(uri: Column, root: str | None) -> Column:
+    """The path that a file URI names, without its escapes, relative to ``root`` when given."""
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    if root is None:
+        return path
+    folder = "/" + re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root).strip("/") + "/"
+    inside = F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?/*", "/")
+    return F.when(inside.startswith(folder), F.substring(inside, len(folder) + 1, 1 << 30)).otherwise(path)
+
+
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """Line table of whole files given as ``src_file, content``.
+
+    Only line feeds end a line.  Text after the last one is a line too, unless it is empty, so an empty
+    or null content gives no line.  Offsets are summed per block of lines, as in :func:`read_text_files`.
+    """
+    parts = files.select("src_file", F.posexplode(F.split("content", "\n", -1)).alias("_no", "value"),
+                         F.regexp_count("content", F.lit("\n")).alias("_last"))
+    lines = parts.filter((F.col("_no") < F.col("_last")) | (F.col("value") != ""))
+    out = running_before(lines, ["src_file"], F.floor(F.col("_no") / BLOCK_LINES), ["_no"],
+                         F.octet_length("value") + 1, "byte_pos")
+    return out.select("src_file", "byte_pos", "value")
+
+
 def read_text_files(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
-    """Read raw text files (``\\n``-terminated, UTF-8) into a line table.
+    """Read raw text files (``\\n``-terminated, UTF-8) of a folder and its subfolders into a line table.
 
     ``src_file`` is the file's path, relative to ``root`` when given.  A
     line's byte offset is the sum of the UTF-8 sizes (plus one terminator
@@ -38,15 +65,11 @@ def read_text_files(spark: SparkSession, path: str, root: str | None = None) ->
     per split by :func:`running_before`, so one large file is still spread
     over tasks.
     """
-    raw = (spark.read.option("lineSep", "\n").text(path)
+    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
            .select("value",
-                   F.col("_metadata.file_path").alias("src_file"),
+                   _plain_path(F.col("_metadata.file_path"), root).alias("src_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_seq")))
-    if root is not None:
-        prefix = root.rstrip("/").lstrip("/") + "/"
-        raw = raw.withColumn(
-            "src_file", F.regexp_replace("src_file", r"^(file:)?/*" + re.escape(prefix), ""))
     sizes = F.octet_length(F.encode("value", "UTF-8")) + 1
     out = running_before(raw, ["src_file"], F.col("_block"), ["_block", "_seq"], sizes, "byte_pos")
     return out.select("src_file", "byte_pos", "value")

@@ -5,6 +5,9 @@ Each ``parse_*`` function takes a line table (``src_file``, ``byte_pos``,
 rejected lines with the first rule they break.  Parsing is a projection and a
 filter over column expressions, so it runs inside whole-stage code generation
 with no shuffle, and both outputs come from one scan plan.
+
+With ``on_error="fail"`` reading the accepted rows stops with an error at the
+first rejected line, which names its file, offset and reason.
 """
 
 from __future__ import annotations
@@ -29,9 +32,16 @@ class Parsed(NamedTuple):
 
 
 def _split(df: DataFrame, reason: Column, accepted_cols: list[Column],
-           rejected_extra: list[Column] | None = None) -> Parsed:
+           rejected_extra: list[Column] | None = None, on_error: str = "quarantine") -> Parsed:
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
     tagged = _evaluate_once(df.withColumn("reason", reason))
-    accepted = tagged.filter(F.col("reason").isNull()).select(*accepted_cols)
+    good = F.col("reason").isNull()
+    if on_error == "fail":
+        # The line's text stays out of the message, since it may be sensitive.
+        place = F.format_string("rejected line (%s) in %s at byte %d", "reason", "src_file", "byte_pos")
+        good = F.when(good, True).otherwise(F.raise_error(place).cast("boolean"))
+    accepted = tagged.filter(good).select(*accepted_cols)
     rejected = tagged.filter(F.col("reason").isNotNull()).select(
         "src_file", "byte_pos", "value", "reason", *(rejected_extra or []))
     return Parsed(accepted, rejected)
@@ -64,7 +74,7 @@ MIN_STATION_LINE = 53
 MISSING_TEMPERATURE = -9999.0
 
 
-def parse_station_days(lines: DataFrame, strict: bool = True) -> Parsed:
+def parse_station_days(lines: DataFrame, strict: bool = True, on_error: str = "quarantine") -> Parsed:
     """Fixed-width daily weather lines to ``station, date, obs_date, tmax, tmin``.
 
     A line needs at least 53 characters and decimal tmax and tmin;
@@ -93,11 +103,11 @@ def parse_station_days(lines: DataFrame, strict: bool = True) -> Parsed:
     )
     missing = lambda c: F.when(F.col(c) != F.lit(MISSING_TEMPERATURE), F.col(c))
     return _split(df, reason, [*KEYS, "station", "date", "obs_date",
-                               missing("_tmax").alias("tmax"), missing("_tmin").alias("tmin")])
+                               missing("_tmax").alias("tmax"), missing("_tmin").alias("tmin")], on_error=on_error)
 
 
 # ---------------------------------------------------------------- whitespace
-def parse_year_readings(lines: DataFrame) -> Parsed:
+def parse_year_readings(lines: DataFrame, on_error: str = "quarantine") -> Parsed:
     """``<year> <temperature>`` lines; fields are runs of non-blank characters.
 
     Extra fields are ignored.  Reasons: blank, field_count, year, temperature.
@@ -112,7 +122,7 @@ def parse_year_readings(lines: DataFrame) -> Parsed:
         (F.col("year").isNull(), "year"),
         (F.col("temp").isNull(), "temperature"),
     )
-    return _split(df, reason, [*KEYS, "year", "temp"])
+    return _split(df, reason, [*KEYS, "year", "temp"], on_error=on_error)
 
 
 # ---------------------------------------------------------------- pairs
@@ -124,7 +134,7 @@ def _pairs(token_array: Column) -> Column:
                               F.get(token_array, i * 2 + 1).alias("value")))
 
 
-def parse_key_value_pairs(lines: DataFrame, sep: str = " ") -> Parsed:
+def parse_key_value_pairs(lines: DataFrame, sep: str = " ", on_error: str = "quarantine") -> Parsed:
     """Alternating key and value tokens split on one separator character.
 
     Empty tokens are dropped; a line with an odd token count is rejected
@@ -133,11 +143,11 @@ def parse_key_value_pairs(lines: DataFrame, sep: str = " ") -> Parsed:
     t = F.filter(F.split(F.col("value"), re.escape(sep), -1), lambda x: x != "")
     df = lines.withColumn("_t", t)
     reason = P.first_reason((F.size("_t") % 2 == 1, "odd_tokens"))
-    parsed = _split(df, reason, [*KEYS, F.inline(_pairs(F.col("_t")))])
+    parsed = _split(df, reason, [*KEYS, F.inline(_pairs(F.col("_t")))], on_error=on_error)
     return parsed
 
 
-def parse_salary_pairs(lines: DataFrame) -> Parsed:
+def parse_salary_pairs(lines: DataFrame, on_error: str = "quarantine") -> Parsed:
     """Comma-separated ``department,salary`` pairs, several per line.
 
     Empty tokens are dropped.  Reasons: ``odd_tokens``, then ``salary`` when
@@ -150,7 +160,7 @@ def parse_salary_pairs(lines: DataFrame) -> Parsed:
     salaries = F.filter(F.col("_t"), lambda x, i: i % 2 == 1)
     bad_salary = F.exists(salaries, lambda x: P.to_number_double(strip_blanks(x)).isNull())
     reason = P.first_reason((F.size("_t") % 2 == 1, "odd_tokens"), (bad_salary, "salary"))
-    parsed = _split(df, reason, [*KEYS, F.inline(_pairs(F.col("_t")))])
+    parsed = _split(df, reason, [*KEYS, F.inline(_pairs(F.col("_t")))], on_error=on_error)
     accepted = (parsed.accepted
                 .select(*KEYS, "pair_no", F.col("key").alias("dept"),
                         strip_blanks(F.col("value")).alias("salary_text"))
@@ -162,7 +172,7 @@ def parse_salary_pairs(lines: DataFrame) -> Parsed:
 LISTEN_FIELDS = ["user_id", "track_id", "is_shared", "radio", "is_skipped"]
 
 
-def parse_listen_log(lines: DataFrame) -> Parsed:
+def parse_listen_log(lines: DataFrame, on_error: str = "quarantine") -> Parsed:
     """``user_id|track_id|is_shared|radio|is_skipped`` records.
 
     Trailing ``|`` characters are removed before splitting; a valid record
@@ -182,7 +192,7 @@ def parse_listen_log(lines: DataFrame) -> Parsed:
         (F.col("user_id").isNull(), "user_id"),
         (F.col("track_id").isNull(), "track_id"),
     )
-    return _split(df, reason, [*KEYS, *LISTEN_FIELDS])
+    return _split(df, reason, [*KEYS, *LISTEN_FIELDS], on_error=on_error)
 
 
 def call_fields(lines: DataFrame) -> DataFrame:
@@ -195,7 +205,7 @@ def is_long_distance(flag: Column) -> Column:
     return F.coalesce(flag == F.lit("1"), F.lit(False))
 
 
-def parse_call_log(lines: DataFrame) -> Parsed:
+def parse_call_log(lines: DataFrame, on_error: str = "quarantine") -> Parsed:
     """``caller|callee|start|end|std_flag`` records with strict wall-clock times.
 
     At least five fields; extra fields are ignored.  Reasons: field_count,
@@ -216,7 +226,7 @@ def parse_call_log(lines: DataFrame) -> Parsed:
     is_std = F.when(F.col("_n") >= 5, is_long_distance(F.col("std_flag"))).otherwise(False)
     return _split(df, reason,
                   [*KEYS, "caller", "callee", "start_ts", "end_ts", "std_flag"],
-                  [is_std.alias("is_std")])
+                  [is_std.alias("is_std")], on_error=on_error)
 
 
 PATIENT_FIELDS = ["patient_id", "name", "dob", "phone", "email", "ssn", "gender",
@@ -228,7 +238,7 @@ def patient_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("byte_pos") != 0)
 
 
-def parse_patient_csv(lines: DataFrame) -> Parsed:
+def parse_patient_csv(lines: DataFrame, on_error: str = "quarantine") -> Parsed:
     """Positional patient CSV: nine comma-separated fields, no quoting.
 
     Headers are skipped.  Reasons: field_count, patient_id.  Accepted rows
@@ -241,11 +251,11 @@ def parse_patient_csv(lines: DataFrame) -> Parsed:
                             (F.col("_id").isNull(), "patient_id"))
     cols = [F.col("_id").alias("patient_id")] + [
         F.get(F.col("_f"), i).alias(name) for i, name in enumerate(PATIENT_FIELDS) if i > 0]
-    return _split(df, reason, [*KEYS, *cols])
+    return _split(df, reason, [*KEYS, *cols], on_error=on_error)
 
 
 # ---------------------------------------------------------------- adjacency
-def parse_adjacency(lines: DataFrame) -> Parsed:
+def parse_adjacency(lines: DataFrame, on_error: str = "quarantine") -> Parsed:
     """Adjacency-list lines ``<vertex> <neighbour> ...`` with 64-bit ids.
 
     Blank lines give nothing and are not rejected; a line with any field that
@@ -257,7 +267,7 @@ def parse_adjacency(lines: DataFrame) -> Parsed:
     df = df.filter(F.size("_t") > 0)
     reason = P.first_reason((F.exists("_ids", lambda x: x.isNull()), "malformed"))
     return _split(df, reason, [*KEYS, F.get(F.col("_ids"), 0).alias("vertex"),
-                               F.slice(F.col("_ids"), 2, F.size("_ids")).alias("neighbours")])
+                               F.slice(F.col("_ids"), 2, F.size("_ids")).alias("neighbours")], on_error=on_error)
 
 
 # ---------------------------------------------------------------- generic readers
@@ -274,7 +284,7 @@ _PARSERS = {
 
 def parse_delimited(lines: DataFrame, fields: list[tuple[str, str]], sep: str,
                     arity: int | None = None, min_fields: int | None = None,
-                    header: bool = False, trim: bool = False) -> Parsed:
+                    header: bool = False, trim: bool = False, on_error: str = "quarantine") -> Parsed:
     """Delimited lines to typed columns by position; no quoting.
 
     ``fields`` lists ``(name, type)`` for the leading positions (types:
@@ -295,11 +305,11 @@ def parse_delimited(lines: DataFrame, fields: list[tuple[str, str]], sep: str,
     else:
         bad_count = F.col("_n") < (min_fields if min_fields is not None else len(fields))
     rules = [(bad_count, "field_count")] + [(F.col(name).isNull(), name) for name, _ in fields]
-    return _split(df, P.first_reason(*rules), [*KEYS, *[name for name, _ in fields]])
+    return _split(df, P.first_reason(*rules), [*KEYS, *[name for name, _ in fields]], on_error=on_error)
 
 
 def parse_fixed_width(lines: DataFrame, layout: list[tuple[str, int, int, str]],
-                      min_length: int | None = None) -> Parsed:
+                      min_length: int | None = None, on_error: str = "quarantine") -> Parsed:
     """Fixed-width lines to typed columns.
 
     ``layout`` lists ``(name, start, end, type)`` with zero-based,
@@ -313,4 +323,4 @@ def parse_fixed_width(lines: DataFrame, layout: list[tuple[str, int, int, str]],
              for name, start, end, kind in layout]
     df = lines.select(*KEYS, "value", *typed)
     rules = [(F.length("value") < need, "short")] + [(F.col(n).isNull(), n) for n, _, _, _ in layout]
-    return _split(df, P.first_reason(*rules), [*KEYS, *[n for n, _, _, _ in layout]])
+    return _split(df, P.first_reason(*rules), [*KEYS, *[n for n, _, _, _ in layout]], on_error=on_error)
