@@ -176,3 +176,9 @@ def call_graph_edges(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def typed_calls(lines: DataFrame) -> DataFrame:
     """Accepted calls of :func:`sparkmill.sources.records.parse_call_log`."""
     return parse_call_log(lines).accepted
+
+
+def contacts(lines: DataFrame) -> DataFrame:
+    """``src, dst``: caller and callee of every line with five fields that names both; times are not checked."""
+    f = call_fields(lines).filter(F.size("_f") >= 5)
+    return f.select(F.get(F.col("_f"), 0).alias("src"), F.get(F.col("_f"), 1).alias("dst")).filter("src <> '' and dst <> ''")

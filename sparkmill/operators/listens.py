@@ -8,10 +8,11 @@ partial counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmill.operators.ranking import top_k
+from sparkmill.operators.skew import join_spread
 from sparkmill.sources.records import parse_listen_log
 
 # Relative standard deviation of the HyperLogLog++ listener estimate; the
@@ -115,6 +116,34 @@ def track_co_listening(plays: DataFrame, min_shared: int = CO_LISTENING_MIN_SHAR
             .filter(F.col("shared") >= min_shared))
 
 
+def track_recommendations(plays: DataFrame, k: int = 10, min_shared: int = CO_LISTENING_MIN_SHARED) -> DataFrame:
+    """``user_id, rank, track_id, score``: up to ``k`` tracks that each user never played.
+
+    A track scores by its largest similarity with a track that the user played: their common
+    listeners as a share of all listeners of either, if there are at least ``min_shared``.  Ties go to smaller ids.
+
+    Each played track only proposes its closest ``k`` plus as many as the user has played: further
+    ones always have ``k`` unplayed tracks before them.  A track's related tracks are few enough for one row, and are
+    sent to the listeners of very popular tracks, not the other way round.
+    """
+    listened = plays.select("user_id", "track_id").distinct().checkpoint()
+    listeners = listened.groupBy("track_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    pairs = track_co_listening(listened, min_shared)
+    both = (pairs.select(F.col("track_a").alias("track_id"), F.col("track_b").alias("other"), "shared")
+            .unionByName(pairs.select(F.col("track_b").alias("track_id"), F.col("track_a").alias("other"), "shared")))
+    sizes = listeners.select(F.col("track_id").alias("other"), F.col("n").alias("m"))
+    similarity = F.col("shared") / (F.col("n") + F.col("m") - F.col("shared"))
+    related = (both.join(listeners, "track_id").join(sizes, "other").groupBy("track_id", "n")
+               .agg(F.array_sort(F.collect_list(F.struct((-similarity).alias("less"), "other"))).alias("related")).checkpoint())
+    played = listened.join(listened.groupBy("user_id").agg(F.count(F.lit(1)).cast("int").alias("played")), "user_id").checkpoint()
+    near = F.inline(F.slice("related", F.lit(1), F.col("played") + k))
+    found = (join_spread(played, related, "track_id").select("user_id", near)
+             .groupBy("user_id", F.col("other").alias("track_id")).agg((-F.min("less")).alias("score"))
+             .join(listened, ["user_id", "track_id"], "left_anti"))
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "track_id"))
+    return found.select("user_id", rank.alias("rank"), "track_id", "score").filter(F.col("rank") <= k)
+
+
 def listen_log_dedup(lines: DataFrame) -> DataFrame:
     """``src_file, byte_pos, value, copies``: first delivery of each exact line."""
     firsts = lines.groupBy("value").agg(

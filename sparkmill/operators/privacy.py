@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sparkmill.functions.crypto import encrypt_text, secret
 from sparkmill.functions.parse import NUMBER
 from sparkmill.functions.text import strip_blanks
+from sparkmill.operators.skew import join_spread
 from sparkmill.sources.records import PATIENT_FIELDS, parse_patient_csv, patient_lines
 
 # 1-based positions of the identifying fields of a patient record:
@@ -119,3 +120,20 @@ def k_anonymity_report(patients: DataFrame, k: int = K_ANONYMITY) -> DataFrame:
     return (patients.groupBy(F.col("gender"), birth_year.alias("birth_year"), _disease().alias("disease"))
             .agg(F.count(F.lit(1)).alias("patients"))
             .filter(F.col("patients") < k))
+
+
+def research_release(patients: DataFrame, key: bytes | str, k: int = K_ANONYMITY) -> DataFrame:
+    """``patient_token, gender, birth_decade, disease, weight`` of patients who resemble at least ``k - 1`` others.
+
+    The token is the encrypted id, which only the holder of the key can trace back.  Patients alike in gender,
+    birth decade and disease form a group; groups smaller than ``k`` are withheld.
+    """
+    hidden, weight = secret(patients.sparkSession, key), strip_blanks("weight")
+    year = F.right(strip_blanks("dob"), F.lit(4))
+    decade = F.when(year.rlike(r"\A[0-9]{4}\z"), F.concat(F.left(year, F.lit(3)), F.lit("0"))).otherwise("")
+    rows = patients.select(
+        encrypt_text(F.col("patient_id").cast("string"), hidden).alias("patient_token"),
+        F.struct("gender", decade.alias("birth_decade"), _disease().alias("disease")).alias("alike"),
+        F.when(weight.rlike(NUMBER), weight.try_cast("double")).alias("weight")).checkpoint()
+    groups = rows.groupBy("alike").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= k)
+    return join_spread(rows, groups, "alike").select("patient_token", "alike.*", "weight")

@@ -166,3 +166,31 @@ def median_tmax_approx(merged: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> Da
     return (merged.filter(F.col("tmax").isNotNull())
             .groupBy("station", F.year("obs_date").alias("year"))
             .agg(F.percentile_approx("tmax", 0.5, accuracy).alias("median_est")))
+
+
+def _interpolated(reading: str) -> tuple[Column, Column]:
+    """A reading, or else the value on the line between its nearest neighbours in time, and whether it is the latter."""
+    days = Window.partitionBy("station").orderBy("obs_date")
+    known = F.when(F.col(reading).isNotNull(), F.struct("obs_date", F.col(reading).alias("t")))
+    before = F.last(known, ignorenulls=True).over(days.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.first(known, ignorenulls=True).over(days.rowsBetween(1, Window.unboundedFollowing))
+    share = F.datediff("obs_date", before["obs_date"]) / F.datediff(after["obs_date"], before["obs_date"])
+    line = before["t"] + (after["t"] - before["t"]) * share
+    # Rounding must not carry a value past its neighbours.
+    inside = F.greatest(F.least(line, F.greatest(before["t"], after["t"])), F.least(before["t"], after["t"]))
+    found = F.when(before.isNotNull() & after.isNotNull(), inside)
+    return F.coalesce(reading, found), F.col(reading).isNull() & found.isNotNull()
+
+
+def complete_station_series(merged: DataFrame) -> DataFrame:
+    """``station, obs_date, tmax, tmin, tmax_filled, tmin_filled`` for every date of a station's span.
+
+    Missing dates and readings are interpolated by days between the nearest observed ones on either side,
+    each reading for itself; those without one on both sides stay null.
+    """
+    span = merged.groupBy("station").agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
+    calendar = span.select("station", F.explode(F.sequence("first", "last")).alias("obs_date"))
+    days = calendar.join(merged.select("station", "obs_date", "tmax", "tmin"), ["station", "obs_date"], "left")
+    (tmax, high), (tmin, low) = _interpolated("tmax"), _interpolated("tmin")
+    return days.select("station", "obs_date", tmax.alias("tmax"), tmin.alias("tmin"),
+                       high.alias("tmax_filled"), low.alias("tmin_filled"))

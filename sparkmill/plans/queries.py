@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmill.functions.crypto import check_key
 from sparkmill.operators import calls as C
 from sparkmill.operators import graph as G
 from sparkmill.operators import listens as L
@@ -21,6 +22,7 @@ from sparkmill.operators import privacy as PV
 from sparkmill.operators import readings as R
 from sparkmill.operators import text as T
 from sparkmill.operators import weather as W
+from sparkmill.operators.influence import influence
 from sparkmill.plans.tables import load, load_lines
 from sparkmill.sources import deliveries as D
 from sparkmill.sources import records as REC
@@ -520,6 +522,28 @@ def largest_components(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "component", "n_vertices")
 
 
+# ------------------------------------------------------------------ further reports
+def complete_station_series(spark: SparkSession, root: str) -> DataFrame:
+    """Every station's daily temperatures without gaps."""
+    return W.complete_station_series(merge_station_revisions(spark, root))
+
+
+def track_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Up to ten tracks for each listener that they have not played."""
+    return L.track_recommendations(_plays(spark, root))
+
+
+def influential_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Standing of every phone number in the call network."""
+    return influence(C.contacts(load_lines(spark, root, "call_log"))).withColumnRenamed("id", "number")
+
+
+def patient_research_release(spark: SparkSession, root: str, key: bytes | str) -> DataFrame:
+    """Pseudonymous patient records in groups of five alike or more."""
+    check_key(key)
+    return PV.research_release(merge_patient_exports(spark, root), key)
+
+
 # ------------------------------------------------------------------ delivered files
 def _line_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {table: load_lines(spark, root, table) for table in D.FEEDS.values()}
