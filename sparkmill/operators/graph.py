@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from sparkmill.functions.parse import to_long
 from sparkmill.functions.text import tokens
 from sparkmill.operators.skew import join_spread
 from sparkmill.sources.records import parse_adjacency
+from sparkmill.sources.stored import read_stored
 
 DEFAULT_MAX_ROUNDS = 64
 # Graphs with more edges than this have their hubs split.
@@ -193,12 +193,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def _last_round(spark: SparkSession, state_dir: str) -> int:
     """The last round that was written as a whole; 0 before the first."""
-    try:
-        return spark.read.schema("round int").parquet(f"{state_dir}/finished").agg(F.max("round")).first()[0] or 0
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0
+    finished = read_stored(spark, f"{state_dir}/finished", "round int")
+    return 0 if finished is None else finished.agg(F.max("round")).first()[0] or 0
 
 
 def _fingerprint(edges: DataFrame) -> str:

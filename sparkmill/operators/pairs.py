@@ -16,6 +16,8 @@ from sparkmill.sources.records import parse_key_value_pairs, parse_salary_pairs
 MEDIAN_ACCURACY = 10000
 # Exact decimal type used to sum salaries independently of order.
 EXACT_SUM_TYPE = "decimal(38,10)"
+# Larger amounts are summed as double, so that sums stay within that type.
+EXACT_BELOW = 1e18
 
 
 def inventor_pairs(lines: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def exact_mean(amount_text: Column, amount: Column) -> Column:
     decimal can't hold, very small digits or very large values, is summed as
     double beside them.
     """
-    exact = amount_text.try_cast(EXACT_SUM_TYPE)
+    exact = F.when(F.abs(amount) < EXACT_BELOW, amount_text.try_cast(EXACT_SUM_TYPE))
     rest = amount - F.coalesce(exact.cast("double"), F.lit(0.0))
     return (F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)) / F.count(F.lit(1))
 

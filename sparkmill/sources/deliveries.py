@@ -13,11 +13,11 @@ of no known feed).  Loads into one store must not run at the same time.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmill.sources.lines import LINE_SCHEMA, lines_of_files
+from sparkmill.sources.stored import read_stored
 
 #: Line table of each landing folder.
 FEEDS = {
@@ -35,11 +35,8 @@ def feed_of(src_file: Column) -> Column:
 
 def _listed(spark: SparkSession, store: str) -> DataFrame | None:
     """``src_file, feed, load``: the last load of every file; None before the first load."""
-    try:
-        files = spark.read.schema("src_file string, feed string, load int").parquet(f"{store}/files")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    files = read_stored(spark, f"{store}/files", "src_file string, feed string, load int")
+    if files is None:
         return None
     return files.groupBy("src_file", "feed").agg(F.max("load").alias("load"))
 

@@ -47,9 +47,9 @@ def lines_of_files(files: DataFrame) -> DataFrame:
     Only line feeds end a line.  Text after the last one is a line too, unless it is empty, so an empty
     or null content gives no line.  Offsets are summed per block of lines, as in :func:`read_text_files`.
     """
-    parts = files.select("src_file", F.posexplode(F.split("content", "\n", -1)).alias("_no", "value"),
-                         F.regexp_count("content", F.lit("\n")).alias("_last"))
-    lines = parts.filter((F.col("_no") < F.col("_last")) | (F.col("value") != ""))
+    parts = F.split("content", "\n", -1)
+    whole = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    lines = files.select("src_file", F.posexplode(whole).alias("_no", "value"))
     out = running_before(lines, ["src_file"], F.floor(F.col("_no") / BLOCK_LINES), ["_no"],
                          F.octet_length("value") + 1, "byte_pos")
     return out.select("src_file", "byte_pos", "value")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkmill.sources.lines import LINE_SCHEMA
+from sparkmill.sources.stored import read_stored
 
 
 def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,11 +41,8 @@ def start(stream: DataFrame, writer: Callable[[DataFrame, int], None], checkpoin
 
 
 def _newest_compaction(spark: SparkSession, result_dir: str) -> int | None:
-    try:
-        found = spark.read.parquet(f"{result_dir}.compacted").agg(F.max("upto")).first()[0]
-    except Exception:
-        return None
-    return None if found is None else int(found)
+    snapshots = read_stored(spark, f"{result_dir}.compacted", "upto bigint")
+    return None if snapshots is None else snapshots.agg(F.max("upto")).first()[0]
 
 
 def latest_by_key(spark: SparkSession, result_dir: str, keys: list[str], schema: str) -> DataFrame:
@@ -55,9 +53,8 @@ def latest_by_key(spark: SparkSession, result_dir: str, keys: list[str], schema:
     snapshot exists (see :func:`compact`), only it and the batches after it
     are read.  The choice is a ``max_by`` aggregation with map-side reduction.
     """
-    try:
-        rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(result_dir)
-    except Exception:
+    rows = read_stored(spark, result_dir, f"{schema}, batch_id bigint")
+    if rows is None:
         return spark.createDataFrame([], schema)
     upto = _newest_compaction(spark, result_dir)
     if upto is not None:
@@ -77,11 +74,8 @@ def compact(spark: SparkSession, result_dir: str, keys: list[str], schema: str)
     stream runs for long.  Nothing is deleted.  Returns ``n`` (None when no
     batch has been written yet).
     """
-    try:
-        upto = spark.read.schema(f"{schema}, batch_id bigint").parquet(result_dir).agg(
-            F.max("batch_id")).first()[0]
-    except Exception:
-        return None
+    rows = read_stored(spark, result_dir, f"{schema}, batch_id bigint")
+    upto = None if rows is None else rows.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
     current = latest_by_key(spark, result_dir, keys, schema)

@@ -19,13 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkmill.operators.graph import adjacency_edges, connected_components, vertex_ids
 from sparkmill.sources.records import parse_adjacency
+from sparkmill.sources.stored import read_stored
 from sparkmill.streaming.common import start
 
 
 def _version_before(spark: SparkSession, labels_dir: str, batch_id: int) -> DataFrame | None:
-    try:
-        versions = spark.read.parquet(labels_dir)
-    except Exception:
+    versions = read_stored(spark, labels_dir, "id bigint, component bigint, batch_id bigint")
+    if versions is None:
         return None
     last = versions.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
     if last is None:
