@@ -199,14 +199,16 @@ def _labels(links: DataFrame) -> DataFrame:
     return saved(connected_components(ends, links).withColumnRenamed("id", "node"), "minhash-classes")
 
 
-def _across(members: DataFrame, percent: int, closest: bool) -> DataFrame:
+def _across(members: DataFrame, signatures: DataFrame, percent: int, closest: bool) -> DataFrame:
     """``a, b``: sets of different classes that share a band and agree well enough.
 
-    ``members`` has ``key, node, n, component, signature, parities``.  With ``closest``, each set only meets the one that
+    ``members`` has ``key, node, component``; ``signatures`` has ``node, n, signature, parities`` and only goes to bands
+    of several classes.  With ``closest``, each set only meets the one that
     agrees best.  A band that many sets share is split into blocks, and pairs of blocks are spread over tasks.
     """
     per_key = members.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("p"), F.max("component").alias("q"))
-    mixed = saved(members.join(per_key.filter("p <> q").select("key", "size"), "key"), "mixed-bands")
+    mixed = members.join(per_key.filter("p <> q").select("key", "size"), "key")
+    mixed = saved(mixed.join(signatures, "node"), "mixed-bands")
     buckets = max(1, mixed.count() // BLOCK)
     own, last = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)), F.ceil(F.col("size") / BLOCK) - 1
     meeting = F.transform(F.sequence(F.lit(0).cast("long"), last),
@@ -275,8 +277,9 @@ def near_duplicate_classes(documents: DataFrame, words: int = 2, percent: int =
     links = saved(_linked(tested, sets, percent), "minhash-links")
     labels, closest, enough = _labels(links), True, AGAIN * signatures.count()
     while True:
-        classed = signatures.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        across = _across(shared.select("key", "node").join(classed, "node"), percent, closest)
+        members = (shared.select("key", "node").join(labels, "node", "left")
+                   .withColumn("component", F.coalesce("component", "node")))
+        across = _across(members, signatures, percent, closest)
         pairs = saved(across.join(tested, ["a", "b"], "left_anti"), "agreeing-pairs")
         more = saved(_linked(pairs, sets, percent), "minhash-links")
         found = more.count()

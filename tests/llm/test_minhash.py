@@ -62,9 +62,10 @@ def test_pairs_across_classes(spark, monkeypatch):
     sets = [np.concatenate([common, mix(rng.integers(0, 1 << 62, 20, np.uint64))]) for _ in range(100)]
     rows = [(7, i, 320, i // 2, bytearray(_signature(minima(s))), bytearray(_parities(s))) for i, s in enumerate(sets)]
     members = spark.createDataFrame(rows, "key long, node long, n long, component long, signature binary, parities binary")
+    signatures, members = members.select("node", "n", "signature", "parities"), members.select("key", "node", "component")
     every = {(i, j) for j in range(100) for i in range(j) if i // 2 != j // 2}
-    assert {tuple(r) for r in _across(members, 80, closest=False).collect()} == every
-    closest = {tuple(r) for r in _across(members, 80, closest=True).collect()}
+    assert {tuple(r) for r in _across(members, signatures, 80, closest=False).collect()} == every
+    closest = {tuple(r) for r in _across(members, signatures, 80, closest=True).collect()}
     assert closest <= every and {i for pair in closest for i in pair} == set(range(100)) and len(closest) <= 100
 
 
