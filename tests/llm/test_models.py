@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmill.llm.languages import identify_languages, marginals
-from sparkmill.llm.quality import score_quality
+from sparkmill.llm.quality import PLACES, Classifier, page_view, places, score_quality, teach, text_view
 from sparkmill.llm.toxicity import score_toxicity
 from sparkmill.llm.url_filters import judge_captures
 from sparkmill.llm.vectors import nearest
@@ -89,6 +89,25 @@ def test_quality(corpus):
     held_out = corpus.filter("doc_id % 2 = 1 and doc_id < 1500").collect()
     assert np.mean([found[r.doc_id] == r.quality for r in held_out]) > 0.9
     assert len(found) == 1503
+    assert {r.score for r in score_quality(corpus, corpus.limit(0), [F.col("source")]).collect()} == {0.5}
+    assert score_quality(corpus.limit(0), corpus, [F.col("source")]).count() == 0
+
+
+def test_views_teach_each_other_from_every_unlabelled_document(spark):
+    """Made-up pages: the fact 1 means good, 2 bad, 3 nothing; the word 'fine' means good."""
+    texts = {1: "fine sea", 2: "sea sea wind", 3: "fine rain"}
+    rows = [(i, texts[i % 3 + 1], [i % 3 + 1]) for i in range(300)] + [(300, None, None), (None, "rain", [1])]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, facts array<long>").repartition(5)
+    place_of = lambda view: int(places(*view)[0][0])
+    word = lambda w: int(text_view(pa.array([w]))[0][0] % np.uint64(PLACES))
+    fact = lambda f: place_of(page_view(pa.array([[f]])))
+    by_text, by_page = np.zeros(PLACES), np.zeros(PLACES)
+    by_text[word("fine")], by_page[fact(1)], by_page[fact(2)] = 9, 9, -9
+    known = pa.array([0, 1, 2])
+    text, page = teach(pages, [Classifier(by_text, 0.0), Classifier(by_page, 0.0)], known)
+    assert text[:, -1].tolist() == [99, 100] and page[:, -1].tolist() == [0, 198]
+    assert [text[:, word(w)].tolist() for w in ("fine", "sea", "wind", "rain")] == [[0, 99], [99, 99], [99, 0], [0, 1]]
+    assert [page[1, fact(f)] for f in (1, 2, 3)] == [99, 0, 99]
 
 
 def test_nearest_vectors(spark, monkeypatch):
