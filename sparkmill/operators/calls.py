@@ -158,6 +158,20 @@ def late_call_report(calls: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("calls")))
 
 
+def late_files(calls: DataFrame) -> DataFrame:
+    """``src_file, file_date, calls, late_calls, late_share, max_delay_days`` of every call file with a date in its name.
+
+    Calls are late if they started on a day before that date.
+    """
+    dated = calls.withColumn("file_date", file_date(F.col("src_file"))).filter(F.col("file_date").isNotNull())
+    delay = F.datediff("file_date", F.to_date("start_ts"))
+    files = dated.groupBy("src_file", "file_date").agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if(delay > 0).alias("late_calls"),
+        F.greatest(F.max(delay), F.lit(0)).alias("max_delay_days"))
+    return files.select("src_file", "file_date", "calls", "late_calls",
+                        (F.col("late_calls") / F.col("calls")).alias("late_share"), "max_delay_days")
+
+
 def call_graph_edges(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(numbers(id), edges(src, dst))`` of the undirected call graph.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sparkmill.functions.crypto import encrypt_text, secret
 from sparkmill.functions.parse import NUMBER
 from sparkmill.functions.text import strip_blanks
+from sparkmill.operators.history import history
 from sparkmill.operators.skew import join_spread
 from sparkmill.sources.records import PATIENT_FIELDS, parse_patient_csv, patient_lines
 
@@ -96,6 +97,11 @@ def merge_patient_exports(records: DataFrame, current: DataFrame | None = None)
                        "w.src_file", "w.byte_pos", "n_versions")
 
 
+def patient_history(records: DataFrame) -> DataFrame:
+    """Every version of each patient's record, with the lines that began and ended it; as sensitive as the exports."""
+    return history(records, "patient_id", PATIENT_FIELDS[1:])
+
+
 def current_patients(lines: DataFrame) -> DataFrame:
     """The merged patient table without lineage columns."""
     merged = merge_patient_exports(parse_patient_csv(lines).accepted)

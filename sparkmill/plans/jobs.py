@@ -310,6 +310,26 @@ def run_merge_patient_exports(spark: SparkSession, input_path: str, table_path:
             "rejected": _quarantine(parsed.rejected, table_path, quarantine_path)}
 
 
+def run_merge_patient_history(spark: SparkSession, input_path: str, table_path: str,
+                              quarantine_path: str | None = None) -> dict:
+    """Merge patient exports into the versioned history table at ``table_path``.
+
+    ``<table>.records/version=<n>`` holds the records that each version added.  The history is made from all
+    of them, since an export may belong between two earlier ones, so exports may come in any order and
+    batches, or again.  All of these folders are as sensitive as the exports.
+    """
+    parsed, place = REC.parse_patient_csv(_open(spark, input_path, table_path)), ["src_file", "byte_pos"]
+    version = _latest_version(spark, table_path)[1]
+    paths = [f"{table_path}.records/version={v}" for v in range(1, version + 2)]
+    records = parsed.accepted.dropDuplicates(place)
+    if version:
+        records = records.join(spark.read.parquet(*paths[:-1]).select(place), place, "left_anti")
+    write_table(records, paths[-1])
+    _write_version(PV.patient_history(spark.read.parquet(*paths)), table_path, version + 1)
+    return {"rows": _rows(spark, f"{table_path}/version={version + 1}"), "version": version + 1,
+            "rejected": _quarantine(parsed.rejected, table_path, quarantine_path)}
+
+
 def run_dedup_call_records(spark: SparkSession, input_path: str, output_path: str) -> dict:
     """Write one row per distinct call from its earliest delivery."""
     lines = _open(spark, input_path, output_path)

@@ -23,6 +23,7 @@ from sparkmill.operators import readings as R
 from sparkmill.operators import text as T
 from sparkmill.operators import weather as W
 from sparkmill.operators.influence import influence
+from sparkmill.operators.paths import shortest_paths as _shortest_paths
 from sparkmill.plans.tables import load, load_lines
 from sparkmill.sources import deliveries as D
 from sparkmill.sources import records as REC
@@ -251,6 +252,11 @@ def salary_rejects(spark: SparkSession, root: str) -> DataFrame:
     return REC.parse_salary_pairs(_salary_lines(spark, root)).rejected
 
 
+def salary_rejects_count(spark: SparkSession, root: str) -> DataFrame:
+    """One row with the number of rejected payroll lines."""
+    return salary_rejects(spark, root).agg(F.count(F.lit(1)).alias("rejected"))
+
+
 def salary_stats_by_department(spark: SparkSession, root: str) -> DataFrame:
     """Count, extremes, mean and sample deviation of salaries per department."""
     return PR.salary_stats_by_department(_salary_lines(spark, root))
@@ -390,6 +396,11 @@ def late_call_report(spark: SparkSession, root: str) -> DataFrame:
     return C.late_call_report(_calls(spark, root))
 
 
+def call_log_late_files(spark: SparkSession, root: str) -> DataFrame:
+    """Share of late calls in every delivered call file."""
+    return C.late_files(_calls(spark, root))
+
+
 def call_duration_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile durations per flag."""
     return C.duration_quantiles(_calls(spark, root))
@@ -443,6 +454,11 @@ def merge_patient_exports(spark: SparkSession, root: str) -> DataFrame:
     return PV.current_patients(_patient_lines(spark, root))
 
 
+def patient_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each patient's record."""
+    return PV.patient_history(ingest_patient_csv(spark, root))
+
+
 def patients_per_disease(spark: SparkSession, root: str) -> DataFrame:
     """Current patients and mean weight per disease."""
     return PV.patients_per_disease(merge_patient_exports(spark, root))
@@ -458,6 +474,17 @@ def _adjacency(spark: SparkSession, root: str) -> DataFrame:
     return REC.parse_adjacency(load_lines(spark, root, "adjacency_lines")).accepted
 
 
+def adjacency_line_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Adjacency lines with a field that is no vertex id, with the reason."""
+    return REC.parse_adjacency(load_lines(spark, root, "adjacency_lines")).rejected
+
+
+def shortest_paths(spark: SparkSession, root: str, start: int = 1) -> DataFrame:
+    """Fewest steps from one vertex to all that it can reach, with the way back."""
+    accepted = _adjacency(spark, root)
+    return _shortest_paths(G.vertex_ids(accepted), G.adjacency_edges(accepted), start)
+
+
 def adjacency_edges(spark: SparkSession, root: str) -> DataFrame:
     """Clean symmetric edge table."""
     return G.adjacency_edges(_adjacency(spark, root))
@@ -549,6 +576,11 @@ def _line_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {table: load_lines(spark, root, table) for table in D.FEEDS.values()}
 
 
+def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and rejected lines of every file of all feeds."""
+    return reduce(DataFrame.unionByName, (REC.feed_quality(lines, feed) for feed, lines in _line_tables(spark, root).items()))
+
+
 def text_file_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the delivered files with their offsets, and whether a line table already holds them."""
     lines = lines_of_files(load(spark, root, "text_files"))

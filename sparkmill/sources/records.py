@@ -259,17 +259,40 @@ def parse_adjacency(lines: DataFrame, on_error: str = "quarantine") -> Parsed:
     """Adjacency-list lines ``<vertex> <neighbour> ...`` with 64-bit ids.
 
     Blank lines give nothing and are not rejected; a line with any field that
-    is not a signed 64-bit integer is rejected whole (``malformed``).
+    is not a signed 64-bit integer is rejected whole (``vertex`` if it is the
+    first one, else ``neighbour``).
     Accepted rows: ``vertex`` and ``neighbours`` (array, as listed).
     """
     df = lines.withColumn("_t", tokens("value")).withColumn(
         "_ids", F.transform("_t", lambda x: P.to_long(x)))
     df = df.filter(F.size("_t") > 0)
-    reason = P.first_reason((F.exists("_ids", lambda x: x.isNull()), "malformed"))
+    reason = P.first_reason((F.get(F.col("_ids"), 0).isNull(), "vertex"),
+                            (F.exists("_ids", lambda x: x.isNull()), "neighbour"))
     return _split(df, reason, [*KEYS, F.get(F.col("_ids"), 0).alias("vertex"),
                                F.slice(F.col("_ids"), 2, F.size("_ids")).alias("neighbours")], on_error=on_error)
 
 
+#: The reader of each line table whose lines can be rejected.
+READERS = {
+    "station_days": parse_station_days, "year_readings": parse_year_readings, "inventor_lines": parse_key_value_pairs,
+    "salary_lines": parse_salary_pairs, "patient_csv": parse_patient_csv, "listen_log": parse_listen_log,
+    "call_log": parse_call_log, "adjacency_lines": parse_adjacency,
+}
+
+
+def feed_quality(lines: DataFrame, feed: str) -> DataFrame:
+    """``feed, src_file, lines, rejected, reject_share``: how many lines of every delivered file its reader rejects.
+
+    Lines are counted without reading their text; feeds of free text reject nothing.
+    """
+    counted = lines.select("src_file", F.lit(0).alias("rejected"))
+    if feed in READERS:
+        counted = counted.unionByName(READERS[feed](lines).rejected.select("src_file", F.lit(1).alias("rejected")))
+    files = counted.groupBy("src_file").agg(F.count_if(F.col("rejected") == 0).alias("lines"), F.sum("rejected").alias("rejected"))
+    return files.select(F.lit(feed).alias("feed"), "src_file", "lines", "rejected",
+                        (F.col("rejected") / F.col("lines")).alias("reject_share"))
+
+
 # ---------------------------------------------------------------- generic readers
 # Field types a generic reader can produce, with the strict parser for each.
 _PARSERS = {
