@@ -608,6 +608,26 @@ def raw_text_reports(spark: SparkSession, root: str) -> DataFrame:
     return report_rows({table: stored.filter(F.col("feed") == table).drop("feed") for table in D.FEEDS.values()})
 
 
+def report_changes(spark: SparkSession, root: str) -> DataFrame:
+    """``report, key, value_before, value_after``: what loading the delivered files would change in the nine reports.
+
+    The files are loaded into a store of their own, so the line tables stay as they are.
+    """
+    tables, store = _line_tables(spark, root), f"{G.checkpoint_root(spark)}/trial-load-{uuid.uuid4().hex}"
+    D.load_files(load(spark, root, "text_files"), tables, store)
+    loaded = {feed: D.current_lines(spark, lines, feed, store) for feed, lines in tables.items()}
+    return changed_rows(report_rows(tables), report_rows(loaded))
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of ``report, key, value`` that one side lacks or that differ; means may differ by a part in a billion."""
+    old, new = F.col("value_before"), F.col("value_after")
+    slack = F.when(F.col("report") == "average_salary", 1e-9 * F.greatest(F.abs(old), F.abs(new))).otherwise(0.0)
+    both = before.withColumnRenamed("value", "value_before").join(
+        after.withColumnRenamed("value", "value_after"), ["report", "key"], "full")
+    return both.filter(old.isNull() | new.isNull() | (F.abs(old - new) > slack))
+
+
 def report_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """``report, key, value`` of the nine reports over the given line tables."""
     graph = REC.parse_adjacency(tables["adjacency_lines"]).accepted

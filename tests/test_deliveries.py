@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from sparkmill.plans import jobs, queries
 from sparkmill.sources import records
-from sparkmill.sources.deliveries import FEEDS, current_lines, load_files
+from sparkmill.sources.deliveries import FEEDS, current_lines, feed_of, load_files
 from sparkmill.sources.lines import LINE_SCHEMA, lines_of_files, read_text_files
 from tests.conftest import data_dir, line_table, rows_of
 
@@ -115,3 +116,24 @@ def test_reports_straight_from_a_landing_folder(spark, scratch):
     with pytest.raises(jobs.RejectedLine):
         jobs.run_average_salary(spark, str(landing / "payroll"), str(out / "average_salary"), input_format="text", on_error="fail")
     assert sorted((out / "average_salary").iterdir()) == before
+
+
+def test_changes_that_a_load_would_bring(spark):
+    root = data_dir("sf0.001")
+    tables = {feed: spark.read.parquet(f"{root}/{feed}.parquet") for feed in FEEDS.values()}
+    files = lines_of_files(spark.read.parquet(f"{root}/text_files.parquet"))
+    after = {feed: lines.join(files.select("src_file").distinct(), "src_file", "left_anti").unionByName(
+        files.filter(feed_of(F.col("src_file")) == feed).select(*lines.columns)) for feed, lines in tables.items()}
+    old, new = ({(r.report, r.key): r.value for r in queries.report_rows(side).collect()} for side in (tables, after))
+    expected = {k: (old.get(k), new.get(k)) for k in old.keys() | new.keys()
+                if k not in old or k not in new or abs(old[k] - new[k]) > 1e-9 * abs(old[k])}
+    found = queries.report_changes(spark, root).collect()
+    assert {(r.report, r.key): (r.value_before, r.value_after) for r in found} == expected and len(found) == len(expected) > 0
+
+
+def test_small_changes_of_means_do_not_count(spark):
+    table = lambda rows: spark.createDataFrame(rows, "report string, key string, value double")
+    before = table([("average_salary", "1", 1e6), ("average_salary", "2", 1e6), ("word_count", "a", 1.0), ("word_count", "b", 2.0)])
+    after = table([("average_salary", "1", 1e6 + 1e-4), ("average_salary", "2", 1e6 + 1e-2), ("word_count", "a", 1.0), ("word_count", "c", 2.0)])
+    found = {tuple(r) for r in queries.changed_rows(before, after).collect()}
+    assert found == {("average_salary", "2", 1e6, 1e6 + 1e-2), ("word_count", "b", 2.0, None), ("word_count", "c", None, 2.0)}
