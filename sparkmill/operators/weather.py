@@ -168,29 +168,43 @@ def median_tmax_approx(merged: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> Da
             .agg(F.percentile_approx("tmax", 0.5, accuracy).alias("median_est")))
 
 
-def _interpolated(reading: str) -> tuple[Column, Column]:
-    """A reading, or else the value on the line between its nearest neighbours in time, and whether it is the latter."""
-    days = Window.partitionBy("station").orderBy("obs_date")
+def _around(reading: str) -> tuple[Column, Column]:
+    """The nearest observed readings, with their dates, up to a row of a station and after it.
+
+    The later one is the last seen on the way back through time: frames that grow from their start
+    take one pass over a station, those that shrink towards its end would scan the rest at every row.
+    """
     known = F.when(F.col(reading).isNotNull(), F.struct("obs_date", F.col(reading).alias("t")))
-    before = F.last(known, ignorenulls=True).over(days.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.first(known, ignorenulls=True).over(days.rowsBetween(1, Window.unboundedFollowing))
-    share = F.datediff("obs_date", before["obs_date"]) / F.datediff(after["obs_date"], before["obs_date"])
+    forth = Window.partitionBy("station").orderBy("obs_date").rowsBetween(Window.unboundedPreceding, 0)
+    back = Window.partitionBy("station").orderBy(F.desc("obs_date")).rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(known, ignorenulls=True).over(forth), F.last(known, ignorenulls=True).over(back)
+
+
+def _interpolated(day: Column, before: Column, after: Column) -> tuple[Column, Column]:
+    """The reading observed on a day, or else the value on the line between its neighbours in time, and whether it is the latter."""
+    share = F.datediff(day, before["obs_date"]) / F.datediff(after["obs_date"], before["obs_date"])
     line = before["t"] + (after["t"] - before["t"]) * share
     # Rounding must not carry a value past its neighbours.
     inside = F.greatest(F.least(line, F.greatest(before["t"], after["t"])), F.least(before["t"], after["t"]))
-    found = F.when(before.isNotNull() & after.isNotNull(), inside)
-    return F.coalesce(reading, found), F.col(reading).isNull() & found.isNotNull()
+    observed = F.coalesce(before["obs_date"] == day, F.lit(False))
+    found = before.isNotNull() & after.isNotNull() & ~observed
+    return F.when(observed, before["t"]).when(found, inside), found
 
 
 def complete_station_series(merged: DataFrame) -> DataFrame:
     """``station, obs_date, tmax, tmin, tmax_filled, tmin_filled`` for every date of a station's span.
 
     Missing dates and readings are interpolated by days between the nearest observed ones on either side,
-    each reading for itself; those without one on both sides stay null.
+    each reading for itself; those without one on both sides stay null.  Neighbours are looked up among
+    the rows of ``merged``; each row then gives its own date and the missing ones up to the next row.
     """
-    span = merged.groupBy("station").agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
-    calendar = span.select("station", F.explode(F.sequence("first", "last")).alias("obs_date"))
-    days = calendar.join(merged.select("station", "obs_date", "tmax", "tmin"), ["station", "obs_date"], "left")
-    (tmax, high), (tmin, low) = _interpolated("tmax"), _interpolated("tmin")
-    return days.select("station", "obs_date", tmax.alias("tmax"), tmin.alias("tmin"),
-                       high.alias("tmax_filled"), low.alias("tmin_filled"))
+    (high, higher), (low, lower) = _around("tmax"), _around("tmin")
+    following = F.lead("obs_date").over(Window.partitionBy("station").orderBy("obs_date"))
+    until = F.coalesce(F.date_sub(following, 1), "obs_date")
+    observed = merged.select("station", "obs_date", until.alias("until"), high.alias("high"), higher.alias("higher"),
+                             low.alias("low"), lower.alias("lower"))
+    days = observed.withColumn("day", F.explode(F.sequence("obs_date", "until")))
+    (tmax, tmax_filled), (tmin, tmin_filled) = (_interpolated(F.col("day"), F.col(a), F.col(b))
+                                                for a, b in (("high", "higher"), ("low", "lower")))
+    return days.select("station", F.col("day").alias("obs_date"), tmax.alias("tmax"), tmin.alias("tmin"),
+                       tmax_filled.alias("tmax_filled"), tmin_filled.alias("tmin_filled"))

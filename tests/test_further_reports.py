@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -78,6 +78,17 @@ def test_station_series_without_gaps(spark):
     assert count == len(found) and any(f[2] for f in found.values())
 
 
+def test_station_series_passes_once_over_long_records(spark, capsys):
+    days = [date(1900, 1, 1) + timedelta(i) for i in range(0, 40_000, 2)]
+    merged = spark.createDataFrame([("10000", d, float(i), None) for i, d in enumerate(days)],
+                                   "station string, obs_date date, tmax double, tmin double")
+    series = complete_station_series(merged)
+    series.explain()
+    assert "unboundedfollowing" not in capsys.readouterr().out.lower()
+    found = series.agg({"*": "count", "tmax": "sum", "tmin": "count"}).first().asDict()
+    assert found == {"count(1)": 39_999, "sum(tmax)": sum(i / 2 for i in range(39_999)), "count(tmin)": 0}
+
+
 def test_recommended_tracks(spark):
     rng = np.random.default_rng(2)
     plays = [(int(u), int(t)) for u in range(120) for t in set(rng.zipf(1.4, 14) % 40)] * 2
