@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmill.operators.graph import NotConverged, checkpoint_root
+from sparkmill.operators.skew import by_shuffle
 
 # Share of a score that is passed on along links; the rest is dealt out evenly.
 DAMPING = 0.85
@@ -44,23 +45,28 @@ def influence(links: DataFrame, damping: float = DAMPING, tolerance: float = TOL
     n = ids.count()
     if not n:
         return ids.withColumn("score", F.lit(0.0))
-    members = stored(ids.join(sent, "id", "left").select("id", "sent", F.coalesce("parts", F.lit(1)).alias("parts")), "members")
+    members = stored(ids.join(by_shuffle(sent), "id", "left").select("id", "sent", F.coalesce("parts", F.lit(1)).alias("parts")), "members")
     part = F.pmod(F.xxhash64("dst"), F.col("parts")).alias("part")
-    shares = stored(weighted.filter("src <> dst").join(members.select(F.col("id").alias("src"), "sent", "parts"), "src")
+    shares = stored(weighted.filter("src <> dst").join(by_shuffle(members.select(F.col("id").alias("src"), "sent", "parts")), "src")
                     .select("src", "dst", part, (F.col("w") / F.col("sent")).alias("share")), "shares")
     scores = members.select("id", F.col("sent").isNull().alias("idle"), "parts", F.lit(1.0 / n).alias("score"))
     idle = scores.agg(F.sum(F.when(F.col("idle"), F.col("score")))).first()[0] or 0.0
     for turn in range(max_rounds):
-        senders = scores.filter("not idle").select(
-            F.col("id").alias("src"), "score", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-        passed = shares.join(senders, ["src", "part"]).groupBy(F.col("dst").alias("id")).agg(
-            F.sum(F.col("share") * F.col("score")).alias("passed"))
         even = (1 - damping) / n + damping * idle / n
-        scores = stored(scores.join(passed, "id", "left").select(
-            "id", "idle", "parts", (F.lit(even) + damping * F.coalesce("passed", F.lit(0.0))).alias("score"),
-            F.col("score").alias("before")), f"round={turn}")
+        scores = stored(_next_scores(scores, shares, even, damping), f"round={turn}")
         moved, idle = scores.agg(F.sum(F.abs(F.col("score") - F.col("before"))),
                                  F.coalesce(F.sum(F.when(F.col("idle"), F.col("score"))), F.lit(0.0))).first()
         if moved * damping / (1 - damping) <= tolerance * (1 - damping) / n:
             return scores.select("id", "score")
     raise NotConverged(f"scores still changing after {max_rounds} rounds")
+
+
+def _next_scores(scores: DataFrame, shares: DataFrame, even: float, damping: float) -> DataFrame:
+    """Scores after one round: ``even`` for everyone, and what others pass on.  ``before`` holds the old ones."""
+    senders = scores.filter("not idle").select(
+        F.col("id").alias("src"), "score", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    passed = shares.join(by_shuffle(senders), ["src", "part"]).groupBy(F.col("dst").alias("id")).agg(
+        F.sum(F.col("share") * F.col("score")).alias("passed"))
+    return scores.join(by_shuffle(passed), "id", "left").select(
+        "id", "idle", "parts", (F.lit(even) + damping * F.coalesce("passed", F.lit(0.0))).alias("score"),
+        F.col("score").alias("before"))

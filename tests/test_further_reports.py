@@ -121,3 +121,12 @@ def test_release_of_patient_records(spark):
     assert released.columns == ["patient_token", "gender", "birth_decade", "disease", "weight"]
     with pytest.raises(ValueError):
         queries.patient_research_release(spark, "/missing", b"short")
+
+
+def test_rounds_of_influence_broadcast_nothing(spark, capsys):
+    scores = spark.createDataFrame([("a", False, 1, 0.5), ("b", True, 1, 0.5)], "id string, idle boolean, parts long, score double")
+    shares = spark.createDataFrame([("a", "b", 0, 1.0)], "src string, dst string, part long, share double")
+    after = module._next_scores(scores, shares, 0.25, 0.5)
+    assert rows_of(after, "id", "score") == [("a", 0.25), ("b", 0.5)]
+    after.explain()
+    assert "Broadcast" not in capsys.readouterr().out
