@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkmill.operators.graph import adjacency_edges, connected_components, vertex_ids
+from sparkmill.operators.skew import by_shuffle
 from sparkmill.sources.records import parse_adjacency
 from sparkmill.sources.stored import read_stored
 from sparkmill.streaming.common import start
@@ -39,19 +40,19 @@ def merge_components(labels: DataFrame | None, accepted: DataFrame) -> DataFrame
     ids = vertex_ids(accepted)
     if labels is None:
         return connected_components(ids, edges)
-    mapped = (ids.join(labels, "id", "left")
+    mapped = (ids.join(by_shuffle(labels), "id", "left")
               .select("id", F.coalesce("component", "id").alias("c")))
     src = mapped.select(F.col("id").alias("src"), F.col("c").alias("cs"))
     dst = mapped.select(F.col("id").alias("dst"), F.col("c").alias("cd"))
-    component_edges = (edges.join(src, "src").join(dst, "dst")
+    component_edges = (edges.join(by_shuffle(src), "src").join(by_shuffle(dst), "dst")
                        .select(F.col("cs").alias("src"), F.col("cd").alias("dst"))
                        .filter(F.col("src") != F.col("dst")).distinct())
     component_ids = mapped.select(F.col("c").alias("id")).distinct()
     roots = connected_components(component_ids, component_edges).select(
         F.col("id").alias("component"), F.col("component").alias("root"))
-    fresh = mapped.join(labels, "id", "left_anti").select("id", F.col("c").alias("component"))
+    fresh = mapped.join(by_shuffle(labels), "id", "left_anti").select("id", F.col("c").alias("component"))
     everyone = labels.unionByName(fresh)
-    return (everyone.join(roots, "component", "left")
+    return (everyone.join(by_shuffle(roots), "component", "left")
             .select("id", F.coalesce("root", "component").alias("component")))
 
 

@@ -65,3 +65,10 @@ def test_a_half_written_round_is_not_resumed(spark, scratch):
     # As if the second round had stopped while its files were moved into place.
     spark.createDataFrame([(5, 4)], "hi long, lo long").write.parquet(f"{scratch}/{graph._fingerprint(edges)}/rounds/round=2")
     assert rows_of(graph.connected_components(ids, edges, scratch)) == [(v, 0) for v in range(61)]
+
+
+def test_rounds_of_components_broadcast_nothing(spark, capsys):
+    edges = spark.createDataFrame([(3, 1), (3, 2), (4, 3)], "hi long, lo long")
+    for step in (graph._large_star, graph._small_star):
+        step(edges, None).explain()
+        assert "Broadcast" not in capsys.readouterr().out
