@@ -8,6 +8,12 @@ partial counts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +29,9 @@ CO_LISTENING_MIN_SHARED = 25
 # A user's distinct tracks are cut into blocks of about this many tracks
 # before pairing, so one heavy user's pairs spread over many tasks.
 CO_LISTENING_BLOCK = 256
+# Pairs that one task forms or adds up, about, and those it counts at a time.
+CO_LISTENING_TASK_PAIRS = 8_000_000
+CO_LISTENING_CHUNK = 2_000_000
 
 
 def valid_plays(lines: DataFrame) -> DataFrame:
@@ -88,9 +97,9 @@ def track_co_listening(plays: DataFrame, min_shared: int = CO_LISTENING_MIN_SHAR
     Exact.  Only tracks with ``min_shared`` listeners can qualify, so others
     are dropped first.  Each user's distinct tracks are then split into
     ``ceil(d / block)`` hash blocks and pairs are formed block against block,
-    so a user with ``d`` tracks spreads ``d^2 / 2`` pairs over many tasks of
-    about ``block^2`` pairs each; every pair is produced exactly once and
-    counted with partial aggregation.
+    so a user with ``d`` tracks spreads ``d^2 / 2`` pairs over many tasks.
+    Pairs are counted where they are formed, and there are as many tasks as
+    keep the pairs of each, and so its memory, bounded.
     """
     # Every later step reads the distinct (user, track) table several times; a
     # reliable checkpoint in the shared checkpoint folder computes it once
@@ -99,21 +108,42 @@ def track_co_listening(plays: DataFrame, min_shared: int = CO_LISTENING_MIN_SHAR
     popular = (listened.groupBy("track_id").agg(F.count(F.lit(1)).alias("c"))
                .filter(F.col("c") >= min_shared).select("track_id"))
     kept = listened.join(popular, "track_id", "left_semi")
-    degree = kept.groupBy("user_id").agg(F.count(F.lit(1)).alias("d"))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("d") / F.lit(block))).cast("int")
-    tagged = (kept.join(degree, "user_id")
-              .withColumn("nb", blocks)
-              .withColumn("b", F.pmod(F.xxhash64("track_id"), F.col("nb")).cast("int")))
-    others = F.sequence(F.lit(0), F.col("nb") - 1)
-    left = tagged.select("user_id", F.col("track_id").alias("ta"), F.col("b").alias("bl"),
-                         F.explode(F.filter(others, lambda x: x >= F.col("b"))).alias("br"))
-    right = tagged.select("user_id", F.col("track_id").alias("tb"), F.col("b").alias("br"),
-                          F.explode(F.filter(others, lambda x: x <= F.col("b"))).alias("bl"))
-    pairs = (left.join(right, ["user_id", "bl", "br"])
-             .filter((F.col("bl") != F.col("br")) | (F.col("ta") < F.col("tb"))))
-    return (pairs.groupBy(F.least("ta", "tb").alias("track_a"), F.greatest("ta", "tb").alias("track_b"))
-            .agg(F.count(F.lit(1)).alias("shared"))
-            .filter(F.col("shared") >= min_shared))
+    degree = kept.groupBy("user_id").agg(F.count(F.lit(1)).alias("d")).checkpoint()
+    pairs = degree.agg(F.sum(F.col("d") * F.col("d") / 2)).first()[0] or 0
+    tasks = ceil(pairs / CO_LISTENING_TASK_PAIRS) or 1
+    nb = F.ceil(F.col("d") / F.lit(block))
+    blocks = (kept.join(degree, "user_id").groupBy("user_id", F.pmod(F.xxhash64("track_id"), nb).alias("b"))
+              .agg(F.collect_list("track_id").alias("tracks")))
+    others = blocks.select("user_id", F.col("b").alias("other"), F.col("tracks").alias("others"))
+    met = blocks.join(others, "user_id").filter(F.col("b") <= F.col("other")).repartition(tasks, "user_id", "b", "other")
+    counted = (met.select("tracks", "others", (F.col("b") != F.col("other")).alias("apart"))
+               .mapInArrow(_count_pairs, "track_a long, track_b long, n long"))
+    return (counted.repartition(tasks, "track_a", "track_b").groupBy("track_a", "track_b")
+            .agg(F.sum("n").alias("shared")).filter(F.col("shared") >= min_shared))
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``track_a, track_b, n``: in how many rows a track of ``tracks`` meets one of ``others``, some millions of pairs at a time.
+
+    Both hold the same tracks unless they are ``apart``.
+    """
+    for batch in batches:
+        left, right, apart = (batch.column(c) for c in ("tracks", "others", "apart"))
+        m, n = (pc.list_value_length(c).to_numpy().astype(np.int64) for c in (left, right))
+        ids, code = np.unique(np.concatenate([left.flatten().to_numpy(), right.flatten().to_numpy()]), return_inverse=True)
+        first, second, ends = np.cumsum(m) - m, m.sum() + np.cumsum(n) - n, np.cumsum(m * n)
+        apart, start = apart.to_numpy(zero_copy_only=False), 0
+        while start < len(m):
+            done = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, done + CO_LISTENING_CHUNK, "right")))
+            row = np.repeat(np.arange(start, stop), (m * n)[start:stop])
+            at = np.arange(done, ends[stop - 1]) - (ends - m * n)[row]
+            a, b = code[first[row] + at // n[row]], code[second[row] + at % n[row]]
+            once = apart[row] | (a < b)
+            pair, count = np.unique((np.minimum(a, b) * len(ids) + np.maximum(a, b))[once], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[pair // len(ids)]), pa.array(ids[pair % len(ids)]), pa.array(count)],
+                                             ["track_a", "track_b", "n"])
+            start = stop
 
 
 def track_recommendations(plays: DataFrame, k: int = 10, min_shared: int = CO_LISTENING_MIN_SHARED) -> DataFrame:
@@ -128,7 +158,7 @@ def track_recommendations(plays: DataFrame, k: int = 10, min_shared: int = CO_LI
     """
     listened = plays.select("user_id", "track_id").distinct().checkpoint()
     listeners = listened.groupBy("track_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    pairs = track_co_listening(listened, min_shared)
+    pairs = track_co_listening(listened, min_shared).checkpoint()
     both = (pairs.select(F.col("track_a").alias("track_id"), F.col("track_b").alias("other"), "shared")
             .unionByName(pairs.select(F.col("track_b").alias("track_id"), F.col("track_a").alias("other"), "shared")))
     sizes = listeners.select(F.col("track_id").alias("other"), F.col("n").alias("m"))

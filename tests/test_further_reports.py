@@ -13,6 +13,7 @@ from sparkmill.functions.crypto import decrypt_text, secret
 from sparkmill.operators.graph import NotConverged
 from sparkmill.operators.influence import influence
 from sparkmill.operators import influence as module
+from sparkmill.operators import listens
 from sparkmill.operators.listens import track_recommendations
 from sparkmill.operators.weather import complete_station_series
 from sparkmill.plans import queries
@@ -130,3 +131,13 @@ def test_rounds_of_influence_broadcast_nothing(spark, capsys):
     assert rows_of(after, "id", "score") == [("a", 0.25), ("b", 0.5)]
     after.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_pairs_of_heavy_listeners_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(listens, "CO_LISTENING_TASK_PAIRS", 100)
+    monkeypatch.setattr(listens, "CO_LISTENING_CHUNK", 30)
+    plays = [(u, t) for u in range(6) for t in range(40) if (u + t) % 5]
+    found = listens.track_co_listening(spark.createDataFrame(plays, "user_id long, track_id long"), 3, 8)
+    assert found.rdd.getNumPartitions() == 31
+    fans = {t: {u for u, other in plays if other == t} for t in range(40)}
+    assert rows_of(found) == [(a, b, len(fans[a] & fans[b])) for a in range(40) for b in range(a + 1, 40) if len(fans[a] & fans[b]) >= 3]
