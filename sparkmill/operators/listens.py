@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmill.operators.ranking import top_k
-from sparkmill.operators.skew import join_spread
 from sparkmill.sources.records import parse_listen_log
 
 # Relative standard deviation of the HyperLogLog++ listener estimate; the
@@ -26,12 +25,14 @@ from sparkmill.sources.records import parse_listen_log
 LISTENER_RSD = 0.01
 # Minimum shared listeners for a reported pair of tracks.
 CO_LISTENING_MIN_SHARED = 25
-# A user's distinct tracks are cut into blocks of about this many tracks
-# before pairing, so one heavy user's pairs spread over many tasks.
-CO_LISTENING_BLOCK = 256
-# Pairs that one task forms or adds up, about, and those it counts at a time.
+# Popular tracks are dealt into blocks of about this many; a task counts the pairs of two blocks in a table of 64 MB.
+CO_LISTENING_BLOCK = 4096
+# Pairs that one task forms, about, and those it counts at a time.
 CO_LISTENING_TASK_PAIRS = 8_000_000
 CO_LISTENING_CHUNK = 2_000_000
+# Played tracks and related tracks that meet in one task, about, when tracks are recommended.
+RECOMMEND_PLAYED = 12_000_000
+RECOMMEND_RELATED = 6_000_000
 
 
 def valid_plays(lines: DataFrame) -> DataFrame:
@@ -95,55 +96,75 @@ def track_co_listening(plays: DataFrame, min_shared: int = CO_LISTENING_MIN_SHAR
     common listeners (``track_a < track_b``).
 
     Exact.  Only tracks with ``min_shared`` listeners can qualify, so others
-    are dropped first.  Each user's distinct tracks are then split into
-    ``ceil(d / block)`` hash blocks and pairs are formed block against block,
-    so a user with ``d`` tracks spreads ``d^2 / 2`` pairs over many tasks.
-    Pairs are counted where they are formed, and there are as many tasks as
-    keep the pairs of each, and so its memory, bounded.
+    are dropped first.  The rest is dealt into blocks of about ``block`` tracks.
+    For every two blocks, one group receives what each user played of both and
+    counts all pairs, so lists of tracks are shuffled, never the far more
+    numerous pairs, and a group's counts take the same memory for any log.
     """
     # Every later step reads the distinct (user, track) table several times; a
     # reliable checkpoint in the shared checkpoint folder computes it once
     # instead of re-reading and re-parsing the whole log for each use.
-    listened = plays.select("user_id", "track_id").distinct().checkpoint()
+    return _co_listening(plays.select("user_id", "track_id").distinct().checkpoint(), min_shared, block)
+
+
+def _co_listening(listened: DataFrame, min_shared: int, block: int = CO_LISTENING_BLOCK) -> DataFrame:
+    """:func:`track_co_listening` of a stored table of distinct users and tracks."""
     popular = (listened.groupBy("track_id").agg(F.count(F.lit(1)).alias("c"))
-               .filter(F.col("c") >= min_shared).select("track_id"))
-    kept = listened.join(popular, "track_id", "left_semi")
-    degree = kept.groupBy("user_id").agg(F.count(F.lit(1)).alias("d")).checkpoint()
+               .filter(F.col("c") >= min_shared).select("track_id").checkpoint())
+    b = F.pmod(F.xxhash64("track_id"), F.lit(ceil(popular.count() / block) or 1)).cast("int")
+    place = F.row_number().over(Window.partitionBy("b").orderBy("track_id")) - 1
+    tracks = popular.select("track_id", b.alias("b")).withColumn("i", place).checkpoint()
+    side = 1 + (tracks.agg(F.max("i")).first()[0] or 0)
+    blocks = (listened.join(tracks, "track_id").groupBy("user_id", "b")
+              .agg(F.collect_list("i").alias("tracks")).checkpoint())
+    degree = blocks.groupBy("user_id").agg(F.sum(F.size("tracks")).alias("d"))
     pairs = degree.agg(F.sum(F.col("d") * F.col("d") / 2)).first()[0] or 0
-    tasks = ceil(pairs / CO_LISTENING_TASK_PAIRS) or 1
-    nb = F.ceil(F.col("d") / F.lit(block))
-    blocks = (kept.join(degree, "user_id").groupBy("user_id", F.pmod(F.xxhash64("track_id"), nb).alias("b"))
-              .agg(F.collect_list("track_id").alias("tracks")))
     others = blocks.select("user_id", F.col("b").alias("other"), F.col("tracks").alias("others"))
-    met = blocks.join(others, "user_id").filter(F.col("b") <= F.col("other")).repartition(tasks, "user_id", "b", "other")
-    counted = (met.select("tracks", "others", (F.col("b") != F.col("other")).alias("apart"))
-               .mapInArrow(_count_pairs, "track_a long, track_b long, n long"))
-    return (counted.repartition(tasks, "track_a", "track_b").groupBy("track_a", "track_b")
-            .agg(F.sum("n").alias("shared")).filter(F.col("shared") >= min_shared))
+    met = (blocks.join(others, "user_id").filter(F.col("b") <= F.col("other")).select("b", "other", "tracks", "others")
+           .repartition(ceil(pairs / CO_LISTENING_TASK_PAIRS) or 1, "b", "other"))
+    counted = met.groupBy("b", "other").applyInArrow(
+        _pair_counter(side, min_shared), "b int, i int, other int, j int, shared long")
+    first = tracks.select("b", "i", F.col("track_id").alias("x"))
+    second = tracks.select(F.col("b").alias("other"), F.col("i").alias("j"), F.col("track_id").alias("y"))
+    return (counted.join(first, ["b", "i"]).join(second, ["other", "j"])
+            .select(F.least("x", "y").alias("track_a"), F.greatest("x", "y").alias("track_b"), "shared"))
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``track_a, track_b, n``: in how many rows a track of ``tracks`` meets one of ``others``, some millions of pairs at a time.
+def _pair_counter(side: int, min_shared: int):
+    """A function that counts in how many rows a track of ``tracks`` meets one of ``others``.
 
-    Both hold the same tracks unless they are ``apart``.
+    Tracks are numbers below ``side``, each at most once in a list.
     """
-    for batch in batches:
-        left, right, apart = (batch.column(c) for c in ("tracks", "others", "apart"))
-        m, n = (pc.list_value_length(c).to_numpy().astype(np.int64) for c in (left, right))
-        ids, code = np.unique(np.concatenate([left.flatten().to_numpy(), right.flatten().to_numpy()]), return_inverse=True)
-        first, second, ends = np.cumsum(m) - m, m.sum() + np.cumsum(n) - n, np.cumsum(m * n)
-        apart, start = apart.to_numpy(zero_copy_only=False), 0
-        while start < len(m):
-            done = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, done + CO_LISTENING_CHUNK, "right")))
-            row = np.repeat(np.arange(start, stop), (m * n)[start:stop])
-            at = np.arange(done, ends[stop - 1]) - (ends - m * n)[row]
-            a, b = code[first[row] + at // n[row]], code[second[row] + at % n[row]]
-            once = apart[row] | (a < b)
-            pair, count = np.unique((np.minimum(a, b) * len(ids) + np.maximum(a, b))[once], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[pair // len(ids)]), pa.array(ids[pair % len(ids)]), pa.array(count)],
-                                             ["track_a", "track_b", "n"])
-            start = stop
+    def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        b, other = (k.as_py() for k in key)
+        shared = np.zeros((side, side), np.int32)
+        for batch in batches:
+            left, right = batch.column("tracks"), batch.column("others")
+            m, n = (pc.list_value_length(c).to_numpy().astype(np.int64) for c in (left, right))
+            left, right = left.flatten().to_numpy(), right.flatten().to_numpy()
+            first, second, size = np.cumsum(m) - m, np.cumsum(n) - n, m * n
+            long = size > 1024
+            for r in np.flatnonzero(long).tolist():
+                shared[left[first[r]:first[r] + m[r], None], right[second[r]:second[r] + n[r]]] += 1
+            first, second, n, size = (x[~long] for x in (first, second, n, size))
+            ends, start = np.cumsum(size), 0
+            while start < len(size):
+                done = ends[start - 1] if start else 0
+                stop = max(start + 1, int(np.searchsorted(ends, done + CO_LISTENING_CHUNK, "right")))
+                row = np.repeat(np.arange(start, stop), size[start:stop])
+                at = np.arange(done, ends[stop - 1]) - (ends - size)[row]
+                np.add.at(shared.reshape(-1), left[first[row] + at // n[row]].astype(np.int64) * side
+                          + right[second[row] + at % n[row]], 1)
+                start = stop
+        for start in range(0, side, 256):
+            i, j = np.nonzero(shared[start:start + 256] >= min_shared)
+            i += start
+            if b == other:  # both lists are the same, so each pair was counted in either order
+                i, j = i[i < j], j[i < j]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(i), b, np.int32)), pa.array(i.astype(np.int32)), pa.array(np.full(len(i), other, np.int32)),
+                 pa.array(j.astype(np.int32)), pa.array(shared[i, j].astype(np.int64))], ["b", "i", "other", "j", "shared"])
+    return count
 
 
 def track_recommendations(plays: DataFrame, k: int = 10, min_shared: int = CO_LISTENING_MIN_SHARED) -> DataFrame:
@@ -152,28 +173,92 @@ def track_recommendations(plays: DataFrame, k: int = 10, min_shared: int = CO_LI
     A track scores by its largest similarity with a track that the user played: their common
     listeners as a share of all listeners of either, if there are at least ``min_shared``.  Ties go to smaller ids.
 
-    Each played track only proposes its closest ``k`` plus as many as the user has played: further
-    ones always have ``k`` unplayed tracks before them.  A track's related tracks are few enough for one row, and are
-    sent to the listeners of very popular tracks, not the other way round.
+    Each played track proposes its closest ``k`` that the user never played; further ones have these before
+    them.  That is decided where a group of users meets a part of the related tracks, so proposals that
+    come to nothing are never shuffled.
     """
     listened = plays.select("user_id", "track_id").distinct().checkpoint()
     listeners = listened.groupBy("track_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    pairs = track_co_listening(listened, min_shared).checkpoint()
-    both = (pairs.select(F.col("track_a").alias("track_id"), F.col("track_b").alias("other"), "shared")
-            .unionByName(pairs.select(F.col("track_b").alias("track_id"), F.col("track_a").alias("other"), "shared")))
-    sizes = listeners.select(F.col("track_id").alias("other"), F.col("n").alias("m"))
     similarity = F.col("shared") / (F.col("n") + F.col("m") - F.col("shared"))
-    related = (both.join(listeners, "track_id").join(sizes, "other").groupBy("track_id", "n")
-               .agg(F.array_sort(F.collect_list(F.struct((-similarity).alias("less"), "other"))).alias("related")).checkpoint())
-    played = listened.join(listened.groupBy("user_id").agg(F.count(F.lit(1)).cast("int").alias("played")), "user_id").checkpoint()
-    near = F.inline(F.slice("related", F.lit(1), F.col("played") + k))
-    found = (join_spread(played, related, "track_id").select("user_id", near)
-             .groupBy("user_id", F.col("other").alias("track_id")).agg((-F.min("less")).alias("score"))
-             .join(listened, ["user_id", "track_id"], "left_anti"))
+    pairs = (_co_listening(listened, min_shared)
+             .join(listeners.withColumnRenamed("track_id", "track_a"), "track_a")
+             .join(listeners.select(F.col("track_id").alias("track_b"), F.col("n").alias("m")), "track_b")
+             .select("track_a", "track_b", (-similarity).alias("less")).checkpoint())
+    both = (pairs.select(F.col("track_a").alias("track_id"), F.col("track_b").alias("other"), "less")
+            .unionByName(pairs.select(F.col("track_b").alias("track_id"), F.col("track_a").alias("other"), "less")))
+    related = (both.groupBy("track_id").agg(F.array_sort(F.collect_list(F.struct("less", "other"))).alias("related"))
+               .select("track_id", "related.less", "related.other").checkpoint())
+    played = (listened.join(related.select("track_id"), "track_id", "left_semi")
+              .groupBy("user_id").agg(F.collect_list("track_id").alias("tracks")).checkpoint())
+    groups = _shares(played, "tracks", RECOMMEND_PLAYED)
+    parts = _shares(related, "other", RECOMMEND_RELATED)
+    wanted = F.array_distinct(F.transform("tracks", lambda t: F.pmod(F.xxhash64(t), F.lit(parts))))
+    users = played.select(F.pmod(F.xxhash64("user_id"), F.lit(groups)).alias("g"), F.explode(wanted).alias("p"), "user_id", "tracks")
+    near = related.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("g"),
+                          F.pmod(F.xxhash64("track_id"), F.lit(parts)).alias("p"), "track_id", "less", "other")
+    found = (users.groupBy("g", "p").cogroup(near.groupBy("g", "p"))
+             .applyInArrow(_proposer(k), "user_id long, track_id long, less double")
+             .repartition("user_id").groupBy("user_id", "track_id").agg((-F.min("less")).alias("score")))
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "track_id"))
     return found.select("user_id", rank.alias("rank"), "track_id", "score").filter(F.col("rank") <= k)
 
 
+def _shares(table: DataFrame, lists: str, size: int) -> int:
+    """How many parts of about ``size`` list elements a table has."""
+    return ceil((table.agg(F.sum(F.size(lists))).first()[0] or 0) / size) or 1
+
+
+def _proposer(k: int):
+    """A function that gives the ``k`` best tracks for each user, by some of the tracks they played at a time."""
+    def propose(users: pa.Table, near: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(users) and len(near):
+            d, m = (pc.list_value_length(c).to_numpy().astype(np.int64) for c in (users["tracks"], near["other"]))
+            own, less = pc.list_flatten(users["tracks"]).to_numpy(), pc.list_flatten(near["less"]).to_numpy()
+            ids, other = np.unique(pc.list_flatten(near["other"]).to_numpy(), return_inverse=True)
+            user, names = np.repeat(np.arange(len(d)), d), users["user_id"].to_numpy()
+            at, known = _places(ids, own)
+            played = np.append(np.sort(user[known] * len(ids) + at[known]), np.iinfo(np.int64).max)
+            tracks = near["track_id"].to_numpy()
+            order = np.argsort(tracks)
+            at, known = _places(tracks[order], own)
+            row, user = order[at[known]], user[known]
+            # Of the tracks a user played, no more can stand in a list than they played.
+            n, begin = np.minimum(m[row], d[user] + k), (np.cumsum(m) - m)[row]
+            ends, start = np.cumsum(n), 0
+            while start < len(n):
+                done = ends[start - 1] if start else 0
+                stop = max(start + 1, int(np.searchsorted(ends, done + CO_LISTENING_CHUNK, "right")))
+                size, first = n[start:stop], (ends - n)[start:stop] - done
+                at = np.arange(ends[stop - 1] - done) + np.repeat(begin[start:stop] - first, size)
+                pair = np.repeat(user[start:stop] * len(ids), size) + other[at]
+                new = played[np.searchsorted(played, pair)] != pair
+                nth = np.cumsum(new)
+                new &= nth - np.repeat((nth - new)[first], size) <= k
+                pair, score = pair[new], less[at[new]]
+                order = np.lexsort((score, pair))
+                order = order[_new_values(pair[order])]
+                order = order[np.lexsort((pair[order], score[order], pair[order] // len(ids)))]
+                who = pair[order] // len(ids)
+                begins = np.flatnonzero(_new_values(who))
+                best = np.arange(len(who)) - np.repeat(begins, np.diff(np.append(begins, len(who)))) < k
+                found.append((names[who[best]], ids[pair[order[best]] % len(ids)], score[order[best]]))
+                start = stop
+        return pa.table(dict(zip(("user_id", "track_id", "less"), map(np.concatenate, zip(*found)))))
+    return propose
+
+
+def _places(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number stands in sorted ``values``, and whether it does."""
+    at = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
+    return at, values[at] == wanted
+
+
+def _new_values(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before."""
+    return np.append(True, values[1:] != values[:-1])[:len(values)]
+
+
 def listen_log_dedup(lines: DataFrame) -> DataFrame:
     """``src_file, byte_pos, value, copies``: first delivery of each exact line."""
     firsts = lines.groupBy("value").agg(

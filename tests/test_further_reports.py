@@ -108,6 +108,21 @@ def test_recommended_tracks(spark):
     assert len(expected) > 100 and found == sorted(expected)
 
 
+def test_recommendations_where_tasks_share_the_work(spark, monkeypatch):
+    """Users and related tracks are dealt over several tasks; heavy listeners' long lists count like short ones."""
+    rng = np.random.default_rng(4)
+    plays = [(u, t) for u in range(60) for t in range(90) if rng.random() < (0.8 if u < 10 else 0.1)]
+    table = spark.createDataFrame(plays, "user_id long, track_id long")
+    whole = rows_of(track_recommendations(table, 3, 6))
+    monkeypatch.setattr(listens, "RECOMMEND_PLAYED", 400)
+    monkeypatch.setattr(listens, "RECOMMEND_RELATED", 1000)
+    monkeypatch.setattr(listens, "CO_LISTENING_CHUNK", 50)
+    assert len(whole) == 180 and rows_of(track_recommendations(table, 3, 6)) == whole
+    fans = {t: {u for u, other in plays if other == t} for t in range(90)}
+    assert rows_of(listens.track_co_listening(table, 6)) == [
+        (a, b, len(fans[a] & fans[b])) for a in range(90) for b in range(a + 1, 90) if len(fans[a] & fans[b]) >= 6]
+
+
 def test_release_of_patient_records(spark):
     root, key = data_dir("sf0.01"), b"0123456789abcdef"
     expected, groups = {}, Counter()
