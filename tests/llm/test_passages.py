@@ -3,10 +3,25 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from sparkmill.llm.decontamination import find_benchmark_text
+from sparkmill.llm.exchange import Entries, places_of, shared_keys
 from sparkmill.llm.repeats import remove_repeats
+from sparkmill.llm.words import find_words, mix
+
+
+def peak_bytes(work):
+    """Result of a function and the most memory that it took."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
 
 
 def test_benchmark_overlap(spark, documents):
@@ -53,3 +68,24 @@ def test_repeated_passages(spark, documents):
     assert sorted(map(tuple, found.collect()), key=lambda r: r[0]) == sorted(expected, key=lambda r: r[0])
     assert sum(r[5] > 0 for r in expected) > 10
     assert remove_repeats(documents.limit(0)).count() == 0
+
+
+def test_words_of_much_text_take_little_memory():
+    texts = pa.array([f"w{i} common words " * 2000 for i in range(100)] + ["x" * 600_000, None, "common"])
+    words, peak = peak_bytes(lambda: find_words(texts))
+    assert peak < 15 * texts.nbytes
+    alone = [find_words(texts.slice(i, 1)).hashes.tolist() for i in range(len(texts))]
+    assert words.hashes.tolist() == sum(alone, [])
+
+
+def test_shared_keys_of_a_bucket_take_little_memory():
+    n, slices = 100_000, 8
+    keys = mix(np.arange(n * slices, dtype=np.uint64) % np.uint64(n * slices - 1000))  # the last 1000 repeat the first
+    first = np.arange(0, n + 1, 100)
+    sent = [Entries(keys[i * n:(i + 1) * n], np.arange(n), np.arange(n // 100) + 1000 * i, first[:-1]).rows(1) for i in range(slices)]
+    bucket = pa.Table.from_batches(sent)
+    (owners, places), peak = peak_bytes(lambda: places_of(bucket, shared_keys(bucket)))
+    last = 1000 * (slices - 1) + n // 100
+    assert list(zip(owners.tolist(), places.tolist())) == [(o, p) for o in [*range(10), *range(last - 10, last)] for p in range(100)]
+    assert peak < 3 * keys.nbytes
+    assert len(places_of(bucket)[0]) == n * slices
