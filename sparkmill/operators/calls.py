@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkmill.functions.parse import to_compact_date
 from sparkmill.operators.positions import running_before
+from sparkmill.operators.states import figures_where, marks, summarize
 from sparkmill.sources.records import call_fields, is_long_distance, parse_call_log
 
 # Long-distance minutes a caller must exceed to be a heavy caller.
@@ -39,14 +40,14 @@ def with_durations(calls: DataFrame) -> DataFrame:
 def call_minutes(calls: DataFrame) -> DataFrame:
     """``src_file, byte_pos, caller, std_flag, duration_s, minutes`` per call."""
     return with_durations(calls).select("src_file", "byte_pos", "caller", "std_flag",
-                                        "duration_s", "minutes")
+                                        "duration_s", "minutes", *marks(calls))
 
 
 def heavy_callers(minutes: DataFrame, threshold: int = HEAVY_MINUTES) -> DataFrame:
     """``caller, total_minutes``: long-distance minutes strictly above ``threshold``."""
-    return (minutes.filter(is_long_distance(F.col("std_flag")))
-            .groupBy("caller").agg(F.sum("minutes").cast("bigint").alias("total_minutes"))
-            .filter(F.col("total_minutes") > threshold))
+    totals = summarize(minutes.filter(is_long_distance(F.col("std_flag"))), ["caller"],
+                       lambda own: F.sum(own(F.col("minutes"))).cast("bigint"), "total_minutes")
+    return figures_where(totals, "total_minutes", lambda total: total > threshold)
 
 
 def caller_minutes_summary(minutes: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmill.operators.ranking import top_k
+from sparkmill.operators.states import distinct_rows, marks, summarize
 from sparkmill.sources.records import parse_listen_log
 
 # Relative standard deviation of the HyperLogLog++ listener estimate; the
@@ -47,7 +48,10 @@ def invalid_record_count(lines: DataFrame) -> DataFrame:
 
 def unique_listeners(plays: DataFrame) -> DataFrame:
     """``track_id, listeners``: exact distinct users per track."""
-    return plays.groupBy("track_id").agg(F.count_distinct("user_id").alias("listeners"))
+    if not marks(plays):
+        return plays.groupBy("track_id").agg(F.count_distinct("user_id").alias("listeners"))
+    listeners = distinct_rows(plays, ["track_id", "user_id"])
+    return summarize(listeners, ["track_id"], lambda own: F.count(own(F.col("user_id"))), "listeners")
 
 
 def unique_listeners_approx(plays: DataFrame, rsd: float = LISTENER_RSD) -> DataFrame:

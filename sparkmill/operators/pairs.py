@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmill.operators.ranking import top_k
+from sparkmill.operators.states import marks, summarize
 from sparkmill.sources.records import parse_key_value_pairs, parse_salary_pairs
 
 MEDIAN_ACCURACY = 10000
@@ -32,7 +33,8 @@ def patent_count(lines: DataFrame) -> DataFrame:
 
 def entries_per_key(df: DataFrame, key: str) -> DataFrame:
     """``key, n``: rows per value of ``key`` rendered as text, repeats included."""
-    return df.groupBy(F.col(key).cast("string").alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    keys = df.select(F.col(key).cast("string").alias("key"), *marks(df))
+    return summarize(keys, ["key"], lambda own: F.count(own(F.lit(1))), "n")
 
 
 def distinct_patents_per_inventor(pairs: DataFrame) -> DataFrame:
@@ -59,11 +61,11 @@ def exact_mean(amount_text: Column, amount: Column) -> Column:
 
     Amounts are summed as exact decimals parsed from their text.  What a
     decimal can't hold, very small digits or very large values, is summed as
-    double beside them.
+    double beside them.  Null amounts don't count.
     """
     exact = F.when(F.abs(amount) < EXACT_BELOW, amount_text.try_cast(EXACT_SUM_TYPE))
     rest = amount - F.coalesce(exact.cast("double"), F.lit(0.0))
-    return (F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)) / F.count(F.lit(1))
+    return (F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)) / F.count(amount)
 
 
 def cents_mean(amount: Column) -> Column:
@@ -86,8 +88,8 @@ def mean_per_key(df: DataFrame, key: str, amount: str) -> DataFrame:
 def average_salary(lines: DataFrame) -> DataFrame:
     """``key, avg_salary``: the arithmetic mean per department, layout-free."""
     rows = parse_salary_pairs(lines).accepted
-    return rows.groupBy(F.col("dept").alias("key")).agg(
-        exact_mean(F.col("salary_text"), F.col("salary")).alias("avg_salary"))
+    return summarize(rows.withColumnRenamed("dept", "key"), ["key"],
+                     lambda own: exact_mean(own(F.col("salary_text")), own(F.col("salary"))), "avg_salary")
 
 
 def salary_stats_by_department(lines: DataFrame) -> DataFrame:

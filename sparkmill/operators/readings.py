@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmill.operators.states import marks, summarize
 from sparkmill.sources.records import parse_year_readings
 
 
@@ -15,7 +16,8 @@ def max_temperature(lines: DataFrame) -> DataFrame:
 
 def max_per_year(df: DataFrame, year: str, value: str) -> DataFrame:
     """``year, max_temp``: largest ``value`` per ``year`` (negative maxima kept)."""
-    return df.groupBy(F.col(year).alias("year")).agg(F.max(value).alias("max_temp"))
+    readings = df.select(F.col(year).alias("year"), F.col(value).alias("value"), *marks(df))
+    return summarize(readings, ["year"], lambda own: F.max(own(F.col("value"))), "max_temp")
 
 
 def yearly_temperature_summary(lines: DataFrame) -> DataFrame:

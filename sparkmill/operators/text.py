@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkmill.functions.text import code_points, has_token, normalize_word, parent_folder, tokens
 from sparkmill.operators.ranking import top_k_per_group
+from sparkmill.operators.states import marks, summarize
 
 # Share of all token occurrences above which a word is a heavy hitter.
 HEAVY_HITTER_SHARE = 0.001
@@ -33,14 +34,13 @@ def token_occurrences(lines: DataFrame) -> DataFrame:
 
 def word_count(df: DataFrame, text: str = "value") -> DataFrame:
     """``word, n``: occurrences of every distinct token."""
-    return explode_tokens(df, text).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return summarize(explode_tokens(df, text, marks(df)), ["word"], lambda own: F.count(own(F.lit(1))), "n")
 
 
 def word_length_histogram(df: DataFrame, text: str = "value") -> DataFrame:
     """``word_length, n``: token occurrences per length in code points."""
-    return (explode_tokens(df, text)
-            .groupBy(code_points("word").cast("int").alias("word_length"))
-            .agg(F.count(F.lit(1)).alias("n")))
+    lengths = explode_tokens(df, text, marks(df)).select(code_points("word").cast("int").alias("word_length"), *marks(df))
+    return summarize(lengths, ["word_length"], lambda own: F.count(own(F.lit(1))), "n")
 
 
 def grouped_word_count(df: DataFrame, group: str, text: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmill.operators.states import marks, summarize
 from sparkmill.sources.records import parse_station_days
 
 # Strict thresholds, in degrees Celsius, of the hot and cold day rules.
@@ -60,12 +61,9 @@ def hot_cold_from_readings(readings: DataFrame) -> DataFrame:
     Tags are reduced per (label, date) with partial max/min aggregates, so a
     date shared by many stations is combined map-side.
     """
-    tags = tag_thresholds(readings, threshold_rules(), ["date"])
-    return (tags.groupBy("label", "date")
-            .agg(F.max("value").alias("_hi"), F.min("value").alias("_lo"))
-            .select("label", "date",
-                    F.when(F.col("label") == HOT_LABEL, F.col("_hi")).otherwise(F.col("_lo"))
-                    .alias("temp")))
+    tags = tag_thresholds(readings, threshold_rules(), ["date", *marks(readings)])
+    return summarize(tags, ["label", "date"], lambda own: F.when(
+        F.col("label") == HOT_LABEL, F.max(own(F.col("value")))).otherwise(F.min(own(F.col("value")))), "temp")
 
 
 def revision_of(src_file: Column) -> Column:

@@ -24,6 +24,7 @@ from sparkmill.operators import text as T
 from sparkmill.operators import weather as W
 from sparkmill.operators.influence import influence
 from sparkmill.operators.paths import shortest_paths as _shortest_paths
+from sparkmill.operators.states import marks
 from sparkmill.plans.tables import load, load_lines
 from sparkmill.sources import deliveries as D
 from sparkmill.sources import records as REC
@@ -611,27 +612,37 @@ def raw_text_reports(spark: SparkSession, root: str) -> DataFrame:
 def report_changes(spark: SparkSession, root: str) -> DataFrame:
     """``report, key, value_before, value_after``: what loading the delivered files would change in the nine reports.
 
-    The files are loaded into a store of their own, so the line tables stay as they are.
+    The files are loaded into a store of their own, so the line tables stay as they are.  The reports then run
+    over both states at once, so lines of files that the load leaves alone are read and grouped once.
     """
     tables, store = _line_tables(spark, root), f"{G.checkpoint_root(spark)}/trial-load-{uuid.uuid4().hex}"
     D.load_files(load(spark, root, "text_files"), tables, store)
-    loaded = {feed: D.current_lines(spark, lines, feed, store) for feed, lines in tables.items()}
-    return changed_rows(report_rows(tables), report_rows(loaded))
+    both = {feed: D.lines_of_both_states(spark, lines, feed, store) for feed, lines in tables.items()}
+    return differing(report_rows(both).select(
+        "report", "key", F.col("value.before").alias("value_before"), F.col("value.after").alias("value_after")))
 
 
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows of ``report, key, value`` that one side lacks or that differ; means may differ by a part in a billion."""
+    return differing(before.withColumnRenamed("value", "value_before").join(
+        after.withColumnRenamed("value", "value_after"), ["report", "key"], "full"))
+
+
+def differing(both: DataFrame) -> DataFrame:
+    """Rows of ``report, key, value_before, value_after`` whose values differ, as in :func:`changed_rows`."""
     old, new = F.col("value_before"), F.col("value_after")
     slack = F.when(F.col("report") == "average_salary", 1e-9 * F.greatest(F.abs(old), F.abs(new))).otherwise(0.0)
-    both = before.withColumnRenamed("value", "value_before").join(
-        after.withColumnRenamed("value", "value_after"), ["report", "key"], "full")
     return both.filter(old.isNull() | new.isNull() | (F.abs(old - new) > slack))
 
 
 def report_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """``report, key, value`` of the nine reports over the given line tables."""
-    graph = REC.parse_adjacency(tables["adjacency_lines"]).accepted
-    labels = G.connected_components(G.vertex_ids(graph), G.adjacency_edges(graph))
+    """``report, key, value`` of the nine reports over the given line tables.
+
+    If the tables have the column ``states``, each value is a struct ``before, after``.
+    """
+    graph, both = REC.parse_adjacency(tables["adjacency_lines"]).accepted, bool(marks(tables["adjacency_lines"]))
+    labels = (G.components_by_state if both else G.connected_components)(G.vertex_ids(graph), G.adjacency_edges(graph))
+    kind = "struct<before: double, after: double>" if both else "double"
     days = W.hot_cold_days(tables["station_days"])
     reports = [
         ("word_count", T.word_count(tables["doc_lines"]), "word", "n"),
@@ -644,6 +655,6 @@ def report_rows(tables: dict[str, DataFrame]) -> DataFrame:
         ("heavy_callers", C.heavy_callers(C.call_minutes(REC.parse_call_log(tables["call_log"]).accepted)), "caller", "total_minutes"),
         ("component_count", G.component_count(labels).withColumn("all", F.lit("")), "all", "n_components"),
     ]
-    rows = [table.select(F.lit(name).alias("report"), F.col(key).cast("string").alias("key"), F.col(value).cast("double").alias("value"))
+    rows = [table.select(F.lit(name).alias("report"), F.col(key).cast("string").alias("key"), F.col(value).cast(kind).alias("value"))
             for name, table, key, value in reports]
     return reduce(DataFrame.unionByName, rows)

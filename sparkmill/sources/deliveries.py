@@ -7,8 +7,8 @@ table, so a load that was stopped leaves no trace and a file is never half
 replaced.
 
 Layout of a store: ``lines/load=<n>/feed=<table>`` (``src_file, byte_pos,
-value``), ``files/load=<n>`` (``src_file, feed``) and ``unknown/load=<n>`` (files
-of no known feed).  Loads into one store must not run at the same time.
+value``), ``files/load=<n>`` (``src_file, feed``), ``delivered/load=<n>`` (the same
+for all files delivered) and ``unknown/load=<n>`` (files of no known feed).  Loads into one store must not run at the same time.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmill.operators.states import in_states
 from sparkmill.sources.lines import LINE_SCHEMA, lines_of_files
 from sparkmill.sources.stored import read_stored
 
@@ -47,9 +48,28 @@ def current_lines(spark: SparkSession, original: DataFrame, feed: str, store: st
     if listed is None:
         return original.select(names)
     own = listed.filter(F.col("feed") == feed).drop("feed")
-    loaded = spark.read.schema("src_file string, byte_pos long, value string, load int, feed string").parquet(f"{store}/lines")
     return (original.select(names).join(own, "src_file", "left_anti")
-            .unionByName(loaded.filter(F.col("feed") == feed).join(own, ["src_file", "load"], "left_semi").select(names)))
+            .unionByName(_loaded_lines(spark, own, feed, store).select(names)))
+
+
+def lines_of_both_states(spark: SparkSession, original: DataFrame, feed: str, store: str) -> DataFrame:
+    """The lines of a feed before and after all finished loads, in one table with the column ``states``.
+
+    Lines of files that no load replaced are in it once, for both states.
+    """
+    listed, names, always, never = _listed(spark, store), LINE_SCHEMA.fieldNames(), F.lit(True), F.lit(False)
+    if listed is None:
+        return original.select(*names, in_states(always, always))
+    own = listed.filter(F.col("feed") == feed).drop("feed")
+    before = original.select(names).join(own.select("src_file", F.lit(True).alias("_replaced")), "src_file", "left")
+    return (before.select(*names, in_states(always, F.col("_replaced").isNull()))
+            .unionByName(_loaded_lines(spark, own, feed, store).select(*names, in_states(never, always))))
+
+
+def _loaded_lines(spark: SparkSession, own: DataFrame, feed: str, store: str) -> DataFrame:
+    """The lines of the files in ``own``, each file's from the load named there."""
+    loaded = spark.read.schema("src_file string, byte_pos long, value string, load int, feed string").parquet(f"{store}/lines")
+    return loaded.filter(F.col("feed") == feed).join(own, ["src_file", "load"], "left_semi")
 
 
 def compare_deliveries(files: DataFrame, delivered: DataFrame, current: DataFrame) -> DataFrame:
@@ -84,8 +104,10 @@ def load_files(files: DataFrame, originals: dict[str, DataFrame], store: str) ->
     listed = _listed(spark, store)
     load = 1 + ((listed.agg(F.max("load")).first()[0] or 0) if listed is not None else 0)
     tagged = files.withColumn("feed", feed_of(F.col("src_file")))
-    known = tagged.filter("feed is not null")
-    delivered = lines_of_files(known).withColumn("feed", feed_of(F.col("src_file")))
+    # The names alone are a small table, so that Spark need not shuffle the lines of all feeds to pick those of these files.
+    tagged.filter("feed is not null").select("src_file", "feed").write.mode("overwrite").parquet(f"{store}/delivered/load={load}")
+    known = spark.read.parquet(f"{store}/delivered/load={load}")
+    delivered = lines_of_files(tagged.filter("feed is not null")).withColumn("feed", feed_of(F.col("src_file")))
     current = None
     for feed, table in originals.items():
         own = current_lines(spark, table, feed, store).withColumn("feed", F.lit(feed))

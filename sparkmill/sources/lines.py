@@ -9,14 +9,22 @@ or as raw text files; both readers return the same shape.
 from __future__ import annotations
 
 import re
+import sys
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmill.operators.positions import BLOCK_BYTES, running_before
 
-# Lines of a whole file whose offsets are summed together.
+# Python workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Lines of a whole file that are passed on together.
 BLOCK_LINES = 1 << 16
 
 LINE_SCHEMA = T.StructType([
@@ -45,14 +53,29 @@ def lines_of_files(files: DataFrame) -> DataFrame:
     """Line table of whole files given as ``src_file, content``.
 
     Only line feeds end a line.  Text after the last one is a line too, unless it is empty, so an empty
-    or null content gives no line.  Offsets are summed per block of lines, as in :func:`read_text_files`.
+    or null content gives no line.  A file is one row here, so its lines are cut where it is, with no shuffle.
     """
-    parts = F.split("content", "\n", -1)
-    whole = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    lines = files.select("src_file", F.posexplode(whole).alias("_no", "value"))
-    out = running_before(lines, ["src_file"], F.floor(F.col("_no") / BLOCK_LINES), ["_no"],
-                         F.octet_length("value") + 1, "byte_pos")
-    return out.select("src_file", "byte_pos", "value")
+    return files.select("src_file", "content").mapInArrow(_cut_lines, LINE_SCHEMA)
+
+
+def _cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines of the files in Arrow batches of ``src_file, content``."""
+    for batch in batches:
+        for name, content in zip(batch.column(0), batch.column(1)):
+            text = np.frombuffer(content.as_buffer() or b"", np.uint8)
+            ends = np.flatnonzero(text == ord("\n"))
+            starts = np.append(0, ends + 1)
+            if starts[-1] == len(text):
+                starts = starts[:-1]
+            else:
+                ends = np.append(ends, len(text))
+            for first in range(0, len(starts), BLOCK_LINES):
+                start, end = starts[first:first + BLOCK_LINES], ends[first:first + BLOCK_LINES]
+                part = text[start[0]:end[-1]]
+                bounds = np.append(0, np.cumsum(end - start)).astype(np.int32)
+                values = pa.StringArray.from_buffers(len(start), pa.py_buffer(bounds), pa.py_buffer(part[part != ord("\n")]))
+                yield pa.RecordBatch.from_arrays([pa.repeat(name.as_py(), len(start)), pa.array(start, pa.int64()), values],
+                                                 ["src_file", "byte_pos", "value"])
 
 
 def read_text_files(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:

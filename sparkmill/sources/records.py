@@ -8,6 +8,9 @@ with no shuffle, and both outputs come from one scan plan.
 
 With ``on_error="fail"`` reading the accepted rows stops with an error at the
 first rejected line, which names its file, offset and reason.
+
+Accepted rows keep the column ``states`` of a line table that has it (see
+:mod:`sparkmill.operators.states`).
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from sparkmill.functions import parse as P
 from sparkmill.functions.text import strip_blanks, tokens
+from sparkmill.operators.states import marks
 
 KEYS = ["src_file", "byte_pos"]
 
@@ -41,7 +45,7 @@ def _split(df: DataFrame, reason: Column, accepted_cols: list[Column],
         # The line's text stays out of the message, since it may be sensitive.
         place = F.format_string("rejected line (%s) in %s at byte %d", "reason", "src_file", "byte_pos")
         good = F.when(good, True).otherwise(F.raise_error(place).cast("boolean"))
-    accepted = tagged.filter(good).select(*accepted_cols)
+    accepted = tagged.filter(good).select(*accepted_cols, *marks(df))
     rejected = tagged.filter(F.col("reason").isNotNull()).select(
         "src_file", "byte_pos", "value", "reason", *(rejected_extra or []))
     return Parsed(accepted, rejected)
@@ -58,7 +62,7 @@ def _evaluate_once(df: DataFrame) -> DataFrame:
     The line's own columns pass beside the generator, so unused ones are
     still pruned from the scan.
     """
-    passed = [c for c in df.columns if c in ("src_file", "byte_pos", "value")]
+    passed = [c for c in df.columns if c in ("src_file", "byte_pos", "value", "states")]
     computed = [c for c in df.columns if c not in passed]
     return df.select(*passed, F.inline(F.array(F.struct(*computed))))
 
@@ -87,7 +91,7 @@ def parse_station_days(lines: DataFrame, strict: bool = True, on_error: str = "q
     date_text = P.slice_chars(v, *DATE_RANGE)
     tmax_raw = P.to_decimal_double(strip_blanks(P.slice_chars(v, *TMAX_RANGE)))
     tmin_raw = P.to_decimal_double(strip_blanks(P.slice_chars(v, *TMIN_RANGE)))
-    df = lines.select(*KEYS, "value",
+    df = lines.select(*KEYS, "value", *marks(lines),
                       station.alias("station"), date_text.alias("date"),
                       P.to_compact_date(date_text).alias("obs_date"),
                       tmax_raw.alias("_tmax"), tmin_raw.alias("_tmin"))
@@ -162,7 +166,7 @@ def parse_salary_pairs(lines: DataFrame, on_error: str = "quarantine") -> Parsed
     reason = P.first_reason((F.size("_t") % 2 == 1, "odd_tokens"), (bad_salary, "salary"))
     parsed = _split(df, reason, [*KEYS, F.inline(_pairs(F.col("_t")))], on_error=on_error)
     accepted = (parsed.accepted
-                .select(*KEYS, "pair_no", F.col("key").alias("dept"),
+                .select(*KEYS, *marks(lines), "pair_no", F.col("key").alias("dept"),
                         strip_blanks(F.col("value")).alias("salary_text"))
                 .withColumn("salary", P.to_number_double(F.col("salary_text"))))
     return Parsed(accepted, parsed.rejected)
@@ -179,9 +183,10 @@ def parse_listen_log(lines: DataFrame, on_error: str = "quarantine") -> Parsed:
     has exactly five fields and 64-bit integer ids.  Flags stay text.
     Reasons: field_count, user_id, track_id.
     """
-    f = F.split(F.regexp_replace(F.col("value"), r"\|+\z", ""), r"\|", -1)
+    v = F.col("value")
+    f = F.split(F.when(v.endswith("|"), F.regexp_replace(v, r"\|+\z", "")).otherwise(v), r"\|", -1)
     df = lines.withColumn("_f", f).select(
-        *KEYS, "value", "_f",
+        *KEYS, "value", *marks(lines), "_f",
         P.to_long(F.get(F.col("_f"), 0)).alias("user_id"),
         P.to_long(F.get(F.col("_f"), 1)).alias("track_id"),
         F.get(F.col("_f"), 2).alias("is_shared"),
@@ -212,7 +217,7 @@ def parse_call_log(lines: DataFrame, on_error: str = "quarantine") -> Parsed:
     start, end.  Rejected rows also carry ``is_std``.
     """
     df = call_fields(lines).select(
-        *KEYS, "value", F.size("_f").alias("_n"),
+        *KEYS, "value", *marks(lines), F.size("_f").alias("_n"),
         F.get(F.col("_f"), 0).alias("caller"),
         F.get(F.col("_f"), 1).alias("callee"),
         P.to_wall_clock(F.get(F.col("_f"), 2)).alias("start_ts"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkmill.plans import jobs, queries
 from sparkmill.sources import records
-from sparkmill.sources.deliveries import FEEDS, current_lines, feed_of, load_files
+from sparkmill.sources.deliveries import FEEDS, current_lines, feed_of, lines_of_both_states, load_files
 from sparkmill.sources.lines import LINE_SCHEMA, lines_of_files, read_text_files
 from tests.conftest import data_dir, line_table, rows_of
 
@@ -137,3 +137,24 @@ def test_small_changes_of_means_do_not_count(spark):
     after = table([("average_salary", "1", 1e6 + 1e-4), ("average_salary", "2", 1e6 + 1e-2), ("word_count", "a", 1.0), ("word_count", "c", 2.0)])
     found = {tuple(r) for r in queries.changed_rows(before, after).collect()}
     assert found == {("average_salary", "2", 1e6, 1e6 + 1e-2), ("word_count", "b", 2.0, None), ("word_count", "c", None, 2.0)}
+
+
+def test_two_states_are_read_and_reported_in_one_pass(spark, scratch):
+    """Figures of both states equal those of each state alone, and lines that a load leaves alone are held once."""
+    old = {"corpus/kept.txt": "a b\nb é\n", "corpus/changed.txt": "a\nc\n", "payroll/kept.csv": "1,2.5,2,4\n", "payroll/gone.csv": "3,1\n",
+           "cdr/kept.cdr": "x|y|2024-01-01 00:00:00|2024-01-01 01:00:00|1\nz|y|2024-01-01 00:00:00|2024-01-01 02:00:00|1\n",
+           "listens/kept.log": "1|7|0|0|0\n2|7|0|0|0\n", "annual/kept.txt": "1999 -3\n", "patents/kept.txt": "k 1 k 2\n",
+           "graph/kept.txt": "1 2\n3 4\n5\n", "graph/changed.txt": "2 3\n8 9\n"}
+    new = {"corpus/changed.txt": "a\nd", "payroll/gone.csv": "", "listens/new.log": "2|7|0|0|0\n3|7|0|0|0\n3|8|0|0|0\n",
+           "cdr/new.cdr": "x|y|2024-01-02 00:00:00|2024-01-02 00:01:00|1\n", "annual/new.txt": "1999 -1\n2000 5\n",
+           "patents/new.txt": "k 3\n", "graph/changed.txt": "8 9\n9 5\n2 1\n"}
+    table = lambda files, feed: lines_of_files(file_table(spark, files)).filter(feed_of(F.col("src_file")) == feed)
+    before = {feed: table(old, feed) for feed in FEEDS.values()}
+    load_files(file_table(spark, new), before, scratch)
+    both = {feed: lines_of_both_states(spark, lines, feed, scratch) for feed, lines in before.items()}
+    assert rows_of(both["doc_lines"].filter("src_file = 'corpus/kept.txt'").select("byte_pos", "states.*")) == [(0, True, True), (4, True, True)]
+    after = {feed: table(old | new, feed) for feed in FEEDS.values()}
+    alone = [{(r.report, r.key): r.value for r in queries.report_rows(side).collect()} for side in (before, after)]
+    found = {(r.report, r.key): tuple(r.value) for r in queries.report_rows(both).collect()}
+    assert found == {k: (alone[0].get(k), alone[1].get(k)) for k in alone[0].keys() | alone[1].keys()}
+    assert found["component_count", ""] == (3.0, 3.0) and found["heavy_callers", "x"] == (None, 61.0)
