@@ -72,3 +72,25 @@ def test_rounds_of_components_broadcast_nothing(spark, capsys):
     for step in (graph._large_star, graph._small_star):
         step(edges, None).explain()
         assert "Broadcast" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("step, scans", [(graph._large_star, 2), (graph._small_star, 1)])
+def test_a_round_of_components_reads_the_edges_seldom(spark, scratch, step, scans):
+    spark.createDataFrame([(3, 1), (3, 2), (4, 3)], "hi long, lo long").write.parquet(f"{scratch}/edges")
+    found = step(spark.read.parquet(f"{scratch}/edges"), None)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("FileScan parquet") == scans
+
+
+def test_small_star_links_to_the_least_neighbour(spark):
+    edges = spark.createDataFrame([(5, 1), (5, 2), (5, 4), (4, 2), (9, 8), (9, 8)], "hi long, lo long")
+    for store in (None, f"{graph.checkpoint_root(spark)}/small-star-test"):
+        assert rows_of(graph._small_star(edges, store), "hi", "lo") == [(2, 1), (4, 1), (4, 2), (5, 1), (9, 8)]
+
+
+def test_components_keep_lone_vertices_and_repeated_or_missing_ends(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (1, 2), (3, 3), (None, 4), (5, None)], "src long, dst long")
+    ids = spark.createDataFrame([(v,) for v in range(1, 6)], "id long")
+    assert rows_of(graph.connected_components(ids, edges)) == [(1, 1), (2, 1), (3, 3), (4, 4), (5, 5)]
+    assert graph._unsettled(spark.createDataFrame([], "hi long, lo long")) == (0, 0)
