tfidf_top_terms: count the words of each file once

Symptom: tfidf_top_terms took 3,799 CPU seconds per GB of text, 1,696 of them in Python.
Evidence: the plan cut and counted the lines four times, and ran the Python normalisation on every occurrence of a word, because Spark had moved the filter for empty words below the counting.
Fix: the counts per file are stored once and read by all later steps, normalisation is marked so that it runs after counting, and words in plain ASCII skip the Unicode steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 966 -> 472 s, shuffle 0.82 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.19 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 4178 -> 1386 s, shuffle 4.93 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 1.34 GB, longest task 96 -> 26 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 948 -> 470 s, shuffle 0.82 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.19 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 236 -> 236 MB.

@@ -51,7 +51,12 @@ def parent_folder(path: Column | str) -> Column:
     return F.regexp_extract(c, r"([^/]+)/[^/]*$", 1)
 
 
+_ASCII_PUNCTUATION = "".join(c for c in map(chr, range(128)) if unicodedata.category(c).startswith("P"))
+
+
 def _normalize_one(word: str) -> str:
+    if word.isascii():
+        return word.lower().strip(_ASCII_PUNCTUATION)
     composed = unicodedata.normalize("NFC", word).lower()
     start, end = 0, len(composed)
     while start < end and unicodedata.category(composed[start]).startswith("P"):
@@ -70,3 +75,7 @@ def normalize_word(words: pd.Series) -> pd.Series:
     helper.  Callers apply it to distinct tokens, never to every occurrence.
     """
     return words.map(lambda w: None if w is None else _normalize_one(w))
+
+
+# Spark moves a filter on the result of a deterministic function below the counting of tokens, to every occurrence.
+normalize_word = normalize_word.asNondeterministic()

@@ -9,10 +9,13 @@ as raw occurrences.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmill.functions.text import code_points, has_token, normalize_word, parent_folder, tokens
+from sparkmill.operators.graph import checkpoint_root
 from sparkmill.operators.ranking import top_k_per_group
 from sparkmill.operators.states import marks, summarize
 
@@ -130,9 +133,14 @@ def tfidf_top_terms(lines: DataFrame, k: int = 5) -> DataFrame:
     """``src_file, rank, word, score``: each file's top words by tf-idf.
 
     tf is the word's share of the file's normalised tokens, idf is
-    ``ln(N / df)`` with ``N`` the number of files holding a token.
+    ``ln(N / df)`` with ``N`` the number of files holding a token.  The words
+    of each file are counted once and stored under ``spark.checkpoint.dir``,
+    since four steps read them.
     """
-    per_file = normalize_counts(grouped_word_count(lines, "src_file", "value"), ["src_file"])
+    spark = lines.sparkSession
+    path = f"{checkpoint_root(spark)}/words-per-file-{uuid.uuid4().hex}"
+    normalize_counts(grouped_word_count(lines, "src_file", "value"), ["src_file"]).write.parquet(path)
+    per_file = spark.read.schema("src_file string, word string, n long").parquet(path)
     file_tokens = per_file.groupBy("src_file").agg(F.sum("n").alias("file_n"))
     doc_freq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_files = file_tokens.agg(F.count(F.lit(1))).scalar()

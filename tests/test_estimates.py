@@ -12,6 +12,8 @@ import duckdb
 import pytest
 
 from conftest import data_dir
+from sparkmill.functions.text import _normalize_one
+from sparkmill.operators.text import tfidf_top_terms
 from sparkmill.plans import expected_sql as X
 from sparkmill.plans import queries
 
@@ -142,3 +144,22 @@ def test_tfidf_brute_force(spark, duck):
     for k, (w, s) in want.items():
         assert math.isclose(got[k][1], s, rel_tol=1e-9, abs_tol=1e-12)
         assert got[k][0] == w
+
+
+def test_tfidf_reads_the_lines_once(spark):
+    """The ranking itself starts from stored counts; files without a name and repeated lines count as they stand."""
+    lines = spark.createDataFrame([("a", 0, "Sun sun, moon"), ("a", 0, "Sun sun, moon"), ("b", 0, "moon -- (star)"), ("b", 9, None),
+                                   (None, 0, "star"), ("c", 0, " ... ")], "src_file string, byte_pos long, value string")
+    found = tfidf_top_terms(lines)
+    plan = found._jdf.queryExecution().toString()
+    assert "EvalPython" not in plan and "regexp_extract_all" not in plan
+    want = {("a", 1, "sun"): 4 / 6 * math.log(3), ("a", 2, "moon"): 2 / 6 * math.log(1.5),
+            ("b", 1, "moon"): 0.5 * math.log(1.5), ("b", 2, "star"): 0.5 * math.log(1.5)}
+    got = {(r["src_file"], r["rank"], r["word"]): r["score"] for r in found.collect()}
+    assert got.keys() == want.keys() and all(math.isclose(got[k], want[k]) for k in want)
+
+
+def test_plain_words_are_normalised_like_others():
+    """A letter outside ASCII takes the general path, so both must agree on what stands around it."""
+    for c in map(chr, range(128)):
+        assert _normalize_one(f"{c}{c}Aa{c}B{c}") == _normalize_one(f"{c}{c}Aä{c}B{c}").replace("ä", "a")

@@ -33,6 +33,12 @@ def test_word_count_stays_in_the_jvm_and_aggregates_partially(spark):
     assert "partial_count" in plan
 
 
+def test_words_are_normalised_after_they_are_counted(spark):
+    plan = _plan(queries.normalized_word_count(spark, data_dir("sf0.01")))
+    assert plan.count("ArrowEvalPython") == 1
+    assert "partial_count" in plan.partition("ArrowEvalPython")[2]
+
+
 def test_parsers_read_only_the_columns_they_need(spark):
     text = _formatted(queries.patent_count(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<value:string>" in text
