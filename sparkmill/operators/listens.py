track_recommendations: shuffle pairs and listeners' lists less often

Symptom: track_recommendations shuffled 171 MB for a listening log of 2.4 million lines.
Evidence: all related pairs were joined twice more to fetch the listeners of their tracks, each user's lists were shuffled twice to meet each other, and listeners were counted twice.
Fix: the table that names the tracks of a pair brings their listeners along, both sides of the join of lists share one shuffle, and listeners are counted once.
Effect: at 1 GB of input CPU 1168 -> 847 s, shuffle 2.92 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 7577 -> 5845 s, shuffle 32.86 -> 31.17 GB, spill 15.63 -> 15.67 GB, read 1.04 -> 1.04 GB, longest task 46 -> 34 s, peak JVM execution memory of a task 1913 -> 2215 MB; with hot keys, at 1 GB of input CPU 1142 -> 1085 s, shuffle 2.92 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -108,30 +108,39 @@ def track_co_listening(plays: DataFrame, min_shared: int = CO_LISTENING_MIN_SHAR
     # Every later step reads the distinct (user, track) table several times; a
     # reliable checkpoint in the shared checkpoint folder computes it once
     # instead of re-reading and re-parsing the whole log for each use.
-    return _co_listening(plays.select("user_id", "track_id").distinct().checkpoint(), min_shared, block)
+    listened = plays.select("user_id", "track_id").distinct().checkpoint()
+    return _co_listening(listened, _listeners(listened), min_shared, block).select("track_a", "track_b", "shared")
+
+
+def _listeners(listened: DataFrame) -> DataFrame:
+    """``track_id, n``: users per track in a table of distinct users and tracks."""
+    return listened.groupBy("track_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _co_listening(listened: DataFrame, min_shared: int, block: int = CO_LISTENING_BLOCK) -> DataFrame:
-    """:func:`track_co_listening` of a stored table of distinct users and tracks."""
-    popular = (listened.groupBy("track_id").agg(F.count(F.lit(1)).alias("c"))
-               .filter(F.col("c") >= min_shared).select("track_id").checkpoint())
+def _co_listening(listened: DataFrame, listeners: DataFrame, min_shared: int, block: int = CO_LISTENING_BLOCK) -> DataFrame:
+    """:func:`track_co_listening` of a stored table of distinct users and tracks, and its :func:`_listeners`.
+
+    Each pair also has ``n`` and ``m``, the listeners of either track.
+    """
+    popular = listeners.filter(F.col("n") >= min_shared).checkpoint()
     b = F.pmod(F.xxhash64("track_id"), F.lit(ceil(popular.count() / block) or 1)).cast("int")
     place = F.row_number().over(Window.partitionBy("b").orderBy("track_id")) - 1
-    tracks = popular.select("track_id", b.alias("b")).withColumn("i", place).checkpoint()
+    tracks = popular.select("track_id", "n", b.alias("b")).withColumn("i", place).checkpoint()
     side = 1 + (tracks.agg(F.max("i")).first()[0] or 0)
     blocks = (listened.join(tracks, "track_id").groupBy("user_id", "b")
               .agg(F.collect_list("i").alias("tracks")).checkpoint())
     degree = blocks.groupBy("user_id").agg(F.sum(F.size("tracks")).alias("d"))
     pairs = degree.agg(F.sum(F.col("d") * F.col("d") / 2)).first()[0] or 0
-    others = blocks.select("user_id", F.col("b").alias("other"), F.col("tracks").alias("others"))
-    met = (blocks.join(others, "user_id").filter(F.col("b") <= F.col("other")).select("b", "other", "tracks", "others")
+    by_user = blocks.repartition("user_id")  # Both sides of the join share this shuffle.
+    others = by_user.select("user_id", F.col("b").alias("other"), F.col("tracks").alias("others"))
+    met = (by_user.join(others, "user_id").filter(F.col("b") <= F.col("other")).select("b", "other", "tracks", "others")
            .repartition(ceil(pairs / CO_LISTENING_TASK_PAIRS) or 1, "b", "other"))
     counted = met.groupBy("b", "other").applyInArrow(
         _pair_counter(side, min_shared), "b int, i int, other int, j int, shared long")
-    first = tracks.select("b", "i", F.col("track_id").alias("x"))
-    second = tracks.select(F.col("b").alias("other"), F.col("i").alias("j"), F.col("track_id").alias("y"))
+    first = tracks.select("b", "i", F.col("track_id").alias("x"), "n")
+    second = tracks.select(F.col("b").alias("other"), F.col("i").alias("j"), F.col("track_id").alias("y"), F.col("n").alias("m"))
     return (counted.join(first, ["b", "i"]).join(second, ["other", "j"])
-            .select(F.least("x", "y").alias("track_a"), F.greatest("x", "y").alias("track_b"), "shared"))
+            .select(F.least("x", "y").alias("track_a"), F.greatest("x", "y").alias("track_b"), "shared", "n", "m"))
 
 
 def _pair_counter(side: int, min_shared: int):
@@ -182,11 +191,8 @@ def track_recommendations(plays: DataFrame, k: int = 10, min_shared: int = CO_LI
     come to nothing are never shuffled.
     """
     listened = plays.select("user_id", "track_id").distinct().checkpoint()
-    listeners = listened.groupBy("track_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     similarity = F.col("shared") / (F.col("n") + F.col("m") - F.col("shared"))
-    pairs = (_co_listening(listened, min_shared)
-             .join(listeners.withColumnRenamed("track_id", "track_a"), "track_a")
-             .join(listeners.select(F.col("track_id").alias("track_b"), F.col("n").alias("m")), "track_b")
+    pairs = (_co_listening(listened, _listeners(listened), min_shared)
              .select("track_a", "track_b", (-similarity).alias("less")).checkpoint())
     both = (pairs.select(F.col("track_a").alias("track_id"), F.col("track_b").alias("other"), "less")
             .unionByName(pairs.select(F.col("track_b").alias("track_id"), F.col("track_a").alias("other"), "less")))

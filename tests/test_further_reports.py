@@ -108,6 +108,24 @@ def test_recommended_tracks(spark):
     assert len(expected) > 100 and found == sorted(expected)
 
 
+def test_recommendations_with_replays_and_unknown_tracks(spark):
+    plays = [(u, t) for u in range(6) for t in (1, 2)] * 2 + [(6, 1), (7, 2), (7, 2), (6, None), (8, None)]
+    found = rows_of(track_recommendations(spark.createDataFrame(plays, "user_id long, track_id long"), 3, 6))
+    assert found == [(6, 1, 2, 0.75), (7, 1, 1, 0.75)]
+
+
+def test_related_tracks_come_with_their_listeners(spark):
+    """Users' lists are shuffled once to meet each other, and pairs need no further join for the listeners of their tracks."""
+    plays = [(u, t) for u in range(6) for t in (1, 2)] + [(6, 1), (7, 1)]
+    listened = spark.createDataFrame(plays, "user_id long, track_id long").checkpoint()
+    pairs = listens._co_listening(listened, listens._listeners(listened), 6)
+    row = pairs.first()
+    assert (row["track_a"], row["track_b"], row["shared"], {row["n"], row["m"]}) == (1, 2, 6, {8, 6})
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "ReusedExchange" in plan
+
+
 def test_recommendations_where_tasks_share_the_work(spark, monkeypatch):
     """Users and related tracks are dealt over several tasks; heavy listeners' long lists count like short ones."""
     rng = np.random.default_rng(4)
